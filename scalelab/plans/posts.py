@@ -346,11 +346,12 @@ FROM forum_posts WHERE open_status IS NOT NULL GROUP BY open_status
 # ---------------------------------------------------------------------------
 
 
-def sequence_rows(posts: DataFrame) -> DataFrame:
-    """Rows with title and body, their text (title, body, merged tags) and tokens."""
+def sequence_rows(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with title and body: key, ``keep`` columns, text (title, body, merged tags), tokens."""
     rows = posts.where(F.col("title").isNotNull() & F.col("body_markdown").isNotNull())
-    text = concat_text([F.col("title"), F.col("body_markdown"), merge_tags(list(TAG_COLS))])
-    return rows.select("post_id", text.alias("text")).withColumn("tokens", tokens_for_sequences("text"))
+    return rows.select("post_id", *keep, post_text_with_tags().alias("text")).withColumn(
+        "tokens", tokens_for_sequences("text")
+    )
 
 
 def post_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
