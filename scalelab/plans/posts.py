@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from scalelab.functions.text import concat_text, fill_tag, merge_tags, trim_spaces, wrap_array
 from scalelab.operators.clean import STATUS_CODES, drop_header_rows, map_labels
@@ -41,8 +42,8 @@ from scalelab.operators.profile import (
     pivot_counts,
     ranked_counts,
 )
-from scalelab.session import fresh_path
-from scalelab.sources.files import read_parquet, sql_query, write_parquet
+from scalelab.session import default_parallelism, fresh_path
+from scalelab.sources.files import read_csv_multiline, read_parquet, sql_query, write_parquet
 
 TEXT_COLS = ("title", "body_markdown")
 TAG_COLS = ("tag1", "tag2", "tag3", "tag4", "tag5")
@@ -50,10 +51,43 @@ STATUS_LEVELS = tuple(STATUS_CODES)
 HEADER_STATUS = "OpenStatus"
 
 
+# The export's fixed schema: read exports with it instead of inferring types.
+POSTS_SCHEMA = StructType(
+    [
+        StructField("post_id", LongType()),
+        StructField("post_creation_date", TimestampNTZType()),
+        StructField("owner_user_id", LongType()),
+        StructField("owner_creation_date", TimestampNTZType()),
+        StructField("reputation_at_post_creation", LongType()),
+        StructField("owner_undeleted_answer_count", LongType()),
+        StructField("title", StringType()),
+        StructField("body_markdown", StringType()),
+        *[StructField(t, StringType()) for t in TAG_COLS],
+        StructField("post_closed_date", TimestampNTZType()),
+        StructField("open_status", StringType()),
+    ]
+)
+
+
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/forum_posts.parquet")
 
 
+def stage_posts(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Stage a headered multiline CSV export as Parquet for later jobs.
+
+    The export is read with the fixed :data:`POSTS_SCHEMA`; header lines read
+    as data (and rows without a status) are dropped; the rows are written to
+    ``out_path`` as Parquet, failing if it exists, and read back from there.
+    A multiline CSV file is read by one task, so the rows are spread over the
+    session's shuffle partitions before the write.
+    """
+    export = read_csv_multiline(spark, csv_path, schema=POSTS_SCHEMA, header=True)
+    kept = drop_header_rows(export, "open_status", HEADER_STATUS)
+    write_parquet(kept.repartition(default_parallelism(spark)), out_path)
+    return read_parquet(spark, out_path)
+
+
 # ---------------------------------------------------------------------------
 # Flagship: prepared text with frequency-coded labels
 # ---------------------------------------------------------------------------

@@ -1,13 +1,15 @@
 """Session-level helpers: where jobs may write intermediate and staged data.
 
-Jobs never write to a machine-local temporary folder.  Everything they stage
+On a cluster, jobs never write to a machine-local temporary folder.  Everything they stage
 (checkpoints, Parquet outputs, saved models) goes below the shared folder the
 cluster names in ``spark.checkpoint.dir``; each job takes a fresh sub-folder so
-that reruns never collide and nothing written earlier is touched.
+that reruns never collide and nothing written earlier is touched.  Only a
+``local[...]`` session without the setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="scalelab-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
         "(for example on HDFS or object storage) before running scalelab jobs"

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Options that make a CSV export round-trip exactly: quote with double quotes,
 # escape a quote by doubling it, keep surrounding spaces, and tell an empty
@@ -23,10 +23,15 @@ CSV_EXACT_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": None,
-    "emptyValue": '""',
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# The CSV reader returns an unquoted empty field and a quoted empty string ("")
+# alike as null.  Reading quoted empties as this marker and mapping it back to
+# "" keeps the two apart.
+EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
+
 
 def read_csv(
     spark: SparkSession,
@@ -62,13 +67,16 @@ def read_csv_multiline(
     should stage the result as Parquet (see :func:`write_parquet`) before heavy
     work.
     """
-    reader = spark.read.option("header", header).option("multiLine", True)
+    reader = spark.read.option("header", header).option("multiLine", True).option("emptyValue", EMPTY_MARKER)
     for key, value in CSV_EXACT_OPTIONS.items():
-        if value is not None:
-            reader = reader.option(key, value)
+        reader = reader.option(key, value)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns(
+        {c: F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)) for c in strings}
+    )
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
@@ -76,9 +84,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("error").option("header", header)
     for key, value in CSV_EXACT_OPTIONS.items():
-        if value is not None:
-            writer = writer.option(key, value)
-    writer.option("lineSep", "\n").csv(path)
+        writer = writer.option(key, value)
+    writer.csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
