@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from scalelab.functions.arrays import pad_left
 from scalelab.functions.text import sequence_tokens
@@ -106,24 +109,33 @@ def fit_vocabulary(
     return ranked.select(word, count, (F.col("_r") + 1).alias(rank))
 
 
-def vocabulary_lookup(vocab: DataFrame, num_words: int, word: str = "word", rank: str = "rank") -> Column:
-    """A literal map from word to rank for the ranks below ``num_words``.
+def vocabulary_lookup(vocab: DataFrame, num_words: int, word: str = "word", rank: str = "rank"):
+    """A column function mapping a token array to the ranks of its known tokens, in order.
 
-    The map holds at most ``num_words - 1`` entries, a bound fixed by the
-    parameter, so it can ride along in the plan and be applied in a narrow
-    projection without shuffling the token stream.
+    Only ranks below ``num_words`` are kept, so the lookup table holds at most
+    ``num_words - 1`` entries - a bound fixed by the parameter, not by the
+    data - and is broadcast once to every executor.  Spark's map lookup scans
+    keys one by one, so the table is applied as a hashed dictionary inside an
+    Arrow-batched pandas UDF: a narrow step, with no shuffle of the tokens.
     """
+    spark = vocab.sparkSession
     rows = vocab.where(F.col(rank) < F.lit(num_words)).select(word, rank).collect()
-    words = [r[word] for r in rows]
-    ranks = [int(r[rank]) for r in rows]
-    return F.map_from_arrays(F.lit(words).cast("array<string>"), F.lit(ranks).cast("array<int>"))
+    table = spark.sparkContext.broadcast({r[word]: int(r[rank]) for r in rows})
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def known_ranks(tokens: pd.Series) -> pd.Series:
+        lookup = table.value
+        return pd.Series(
+            [None if ts is None else [lookup[t] for t in ts if t in lookup] for ts in tokens]
+        )
+
+    return known_ranks
 
 
-def encode_sequences(tokens: str | Column, lookup: Column, maxlen: int) -> Column:
+def encode_sequences(tokens: str | Column, lookup, maxlen: int) -> Column:
     """Replace tokens by their ranks, drop unknown ones, keep the last ``maxlen``, pad left with 0."""
     t = F.col(tokens) if isinstance(tokens, str) else tokens
-    ranks = F.filter(F.transform(t, lambda w: F.try_element_at(lookup, w)), lambda r: r.isNotNull())
-    return pad_left(ranks, maxlen, 0)
+    return pad_left(lookup(t), maxlen, 0)
 
 
 def tokens_for_sequences(text: str | Column) -> Column:
