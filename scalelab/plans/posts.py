@@ -308,6 +308,20 @@ def post_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_info(load_posts(spark, data_dir))
 
 
+# Spark's names for the export's column types, as DuckDB reports them.
+_TYPE_NAMES = "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END"
+
+POST_COLUMN_INFO_SQL = (
+    "WITH counts AS (SELECT "
+    + ", ".join(f"count({c.name}) AS {c.name}" for c in POSTS_SCHEMA.fields)
+    + " FROM forum_posts), info AS (SELECT column_name, CAST(ordinal_position AS INT) AS position, "
+    + f"{_TYPE_NAMES} AS data_type FROM information_schema.columns WHERE table_name = 'forum_posts') "
+    + "SELECT i.column_name, i.position, i.data_type, CASE i.column_name "
+    + " ".join(f"WHEN '{c.name}' THEN c.{c.name}" for c in POSTS_SCHEMA.fields)
+    + " END AS non_null FROM info i, counts c"
+)
+
+
 def post_owner_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-null owners (HyperLogLog++, about 1% relative error)."""
     posts = load_posts(spark, data_dir)
