@@ -19,6 +19,16 @@ WORD_SEPARATORS = r"[ \t\n\r\f]+"
 # the apostrophe, plus tab and line feed.
 SEQUENCE_FILTERS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\t\n"
 
+# Characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, the en quad to hair space range, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Whitespace for embedding words: runs of ASCII whitespace.
 EMBED_SEPARATORS = r"\s+"
 
@@ -43,9 +53,15 @@ def trim_spaces(c: str | Column) -> Column:
 
 
 def strip_whitespace(c: str | Column, side: str = "both") -> Column:
-    """Remove any Unicode white space from the left, right or both ends."""
-    patterns = {"left": r"(?U)^\s+", "right": r"(?U)\s+\z", "both": r"(?U)^\s+|\s+\z"}
-    return F.regexp_replace(_col(c), patterns[side], "")
+    """Remove any Unicode white space from the left, right or both ends.
+
+    A character-set trim, linear in the length of the text (a regular
+    expression anchored at the end backtracks over every inner run of
+    spaces).
+    """
+    chars = F.lit(UNICODE_WHITESPACE)
+    trim = {"left": F.ltrim, "right": F.rtrim, "both": F.btrim}[side]
+    return trim(_col(c), chars)
 
 
 def lowercase(c: str | Column) -> Column:

@@ -19,7 +19,7 @@ from scalelab.operators.models import linear_regression, load_pipeline, save_mod
 from scalelab.operators.ordering import random_split
 from scalelab.operators.profile import describe
 from scalelab.session import fresh_path
-from scalelab.sources.files import read_parquet
+from scalelab.sources.files import read_table
 
 NUMERIC = ("mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin")
 BASE_FEATURES = ("cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year")
@@ -28,7 +28,7 @@ SPLIT_SEED = 42
 
 
 def load_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/car_specs.parquet")
+    return read_table(spark, f"{data_dir}/car_specs.parquet")
 
 
 def origin_codes(cars: DataFrame) -> DataFrame:

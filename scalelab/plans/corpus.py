@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from scalelab.functions.text import split_words
 from scalelab.operators.profile import approx_distinct, word_count
-from scalelab.sources.files import read_counts, read_parquet, read_text, write_counts
+from scalelab.sources.files import read_counts, read_table, read_text, write_counts
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/corpus_lines.parquet")
+    return read_table(spark, f"{data_dir}/corpus_lines.parquet")
 
 
 def count_words_in_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

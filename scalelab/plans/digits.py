@@ -19,7 +19,7 @@ from scalelab.operators.metrics import accuracy, log_loss
 from scalelab.operators.models import perceptron_scorer, save_model, tensor_classifier
 from scalelab.operators.ordering import resample
 from scalelab.session import fresh_path
-from scalelab.sources.files import read_parquet
+from scalelab.sources.files import read_table
 
 SIDE = 28
 N_PIXELS = SIDE * SIDE
@@ -27,7 +27,7 @@ N_CLASSES = 10
 
 
 def load_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/digit_images.parquet")
+    return read_table(spark, f"{data_dir}/digit_images.parquet")
 
 
 def tensor_sets(images: DataFrame) -> tuple[DataFrame, DataFrame]:

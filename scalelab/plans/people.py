@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scalelab.sources.files import read_json, read_parquet
+from scalelab.sources.files import read_json, read_table
 
 COLUMNS = ("person_id", "name", "age")
 
 
 def load_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/people.parquet")
+    return read_table(spark, f"{data_dir}/people.parquet")
 
 
 def read_people_json(spark: SparkSession, path: str) -> DataFrame:

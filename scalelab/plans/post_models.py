@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,23 +102,33 @@ def post_word_vectors(spark: SparkSession, data_dir: str, seed: int = 1) -> Data
     """100-dimensional skip-gram vectors over all prepared text, averaged per question."""
     prepared = prepare_posts(load_posts(spark, data_dir)).where(F.col("text").isNotNull())
     words = prepared.select("post_id", split_whitespace("text").alias("words"))
-    model = fit_word_vectors(
-        words, "words", size=100, min_count=0, seed=seed, partitions=word_vector_partitions(spark)
-    )
+    partitions, _ = word_vector_plan(spark, words)
+    model = fit_word_vectors(words, "words", size=100, min_count=0, seed=seed, partitions=partitions)
     return model.transform(words).select("post_id", to_array("_w2v").alias("embedding"))
 
 
-def word_vector_partitions(spark: SparkSession) -> int:
-    """Partitions for word-vector training: one per eight shuffle partitions.
+WORDS_PER_PARTITION = 200_000
+WORDS_TO_SEE = 2_000_000
+MAX_EPOCHS = 5
+
+
+def word_vector_plan(spark: SparkSession, words: DataFrame, column: str = "words") -> tuple[int, int]:
+    """(partitions, epochs) for word-vector training, sized from the number of words.
 
-    More partitions train faster but each sees fewer sentences per update;
-    the ratio keeps small inputs on one partition and spreads large ones.
+    Each partition trains on its own share of sentences and the results are
+    averaged, so a partition needs enough words to learn from: one partition
+    per ``WORDS_PER_PARTITION`` words, at most one per shuffle partition.
+    Small inputs get extra passes until about ``WORDS_TO_SEE`` words have
+    been seen, at most ``MAX_EPOCHS``.
     """
-    return max(1, default_parallelism(spark) // 8)
+    n_words = words.agg(F.sum(F.size(column))).first()[0] or 0
+    partitions = max(1, min(default_parallelism(spark), n_words // WORDS_PER_PARTITION))
+    epochs = max(1, min(MAX_EPOCHS, math.ceil(WORDS_TO_SEE / max(n_words, 1))))
+    return partitions, epochs
 
 
 def classify_posts_embedding_tree(
-    spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, min_count: int = 5, epochs: int = 5
+    spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, min_count: int = 5
 ) -> DataFrame:
     """Word vectors and a depth-5 tree fitted on ~70% of prepared questions; held-out error."""
     prepared = prepare_posts(load_posts(spark, data_dir)).where(F.col("text").isNotNull())
@@ -125,9 +137,9 @@ def classify_posts_embedding_tree(
         [0.7, 0.3], ["post_id"], seed,
     ).checkpoint(eager=True)
     train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+    partitions, epochs = word_vector_plan(spark, train)
     vectors = fit_word_vectors(
-        train, "words", size=100, min_count=min_count, seed=1,
-        partitions=word_vector_partitions(spark), max_iter=epochs,
+        train, "words", size=100, min_count=min_count, seed=1, partitions=partitions, max_iter=epochs
     )
     tree = decision_tree("_w2v", "open_status_cat", depth=5, seed=1).fit(vectors.transform(train))
     scored = tree.transform(vectors.transform(test))

@@ -43,7 +43,7 @@ from scalelab.operators.profile import (
     ranked_counts,
 )
 from scalelab.session import default_parallelism, fresh_path
-from scalelab.sources.files import read_csv_multiline, read_parquet, sql_query, write_parquet
+from scalelab.sources.files import read_csv_multiline, read_parquet, read_table, sql_query, write_parquet
 
 TEXT_COLS = ("title", "body_markdown")
 TAG_COLS = ("tag1", "tag2", "tag3", "tag4", "tag5")
@@ -70,7 +70,7 @@ POSTS_SCHEMA = StructType(
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/forum_posts.parquet")
+    return read_table(spark, f"{data_dir}/forum_posts.parquet")
 
 
 def stage_posts(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scalelab.operators.clean import fill_numeric
 from scalelab.operators.features import standard_scale, to_vector
 from scalelab.operators.models import kmeans, kmeans_cost_sweep, kmeans_silhouette_sweep
-from scalelab.sources.files import read_parquet
+from scalelab.sources.files import read_table
 
 MEASURES = (
     "air_pressure", "air_temp", "avg_wind_direction", "avg_wind_speed", "max_wind_direction", "max_wind_speed",
@@ -29,7 +29,7 @@ MEASURES = (
 
 
 def load_readings(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path)
+    return read_table(spark, path)
 
 
 def zero_filled(readings: DataFrame) -> DataFrame:
