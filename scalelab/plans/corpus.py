@@ -14,8 +14,8 @@ from scalelab.operators.profile import approx_distinct, word_count
 from scalelab.sources.files import read_counts, read_table, read_text, write_counts
 
 
-def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/corpus_lines.parquet")
+def load_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, f"{data_dir}/corpus_lines.parquet", spread)
 
 
 def count_words_in_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def count_words_in_folder(spark: SparkSession, input_dir: str, output_dir: str)
 
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts straight from the line table."""
-    return word_count(load_lines(spark, data_dir), "value")
+    return word_count(load_lines(spark, data_dir, spread=True), "value")
 
 
 def corpus_distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct tokens (HyperLogLog++, about 1% relative error)."""
-    tokens = load_lines(spark, data_dir).select(F.explode(split_words("value")).alias("word"))
+    tokens = load_lines(spark, data_dir, spread=True).select(F.explode(split_words("value")).alias("word"))
     return tokens.agg(approx_distinct("word", rsd=0.01).cast("bigint").alias("distinct_words"))
 
 

@@ -26,8 +26,8 @@ N_PIXELS = SIDE * SIDE
 N_CLASSES = 10
 
 
-def load_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/digit_images.parquet")
+def load_images(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, f"{data_dir}/digit_images.parquet", spread)
 
 
 def tensor_sets(images: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +106,7 @@ def trained_model_path(spark: SparkSession, data_dir: str) -> str:
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _TRAINED:
         path = fresh_path(spark, "digit_model")
-        train_digit_model(spark, load_images(spark, data_dir), path)
+        train_digit_model(spark, load_images(spark, data_dir, spread=True), path)
         _TRAINED[key] = path
     return _TRAINED[key]
 
@@ -114,7 +114,7 @@ def trained_model_path(spark: SparkSession, data_dir: str) -> str:
 def digit_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and evaluate the digit classifier; one row of counts, loss and accuracy."""
     path = fresh_path(spark, "digit_model")
-    result = train_digit_model(spark, load_images(spark, data_dir), path)
+    result = train_digit_model(spark, load_images(spark, data_dir, spread=True), path)
     _TRAINED[(spark.sparkContext.applicationId, data_dir)] = path
     return result
 
@@ -122,7 +122,7 @@ def digit_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid image with the saved classifier."""
     path = trained_model_path(spark, data_dir)
-    valid, _ = tensor_sets(load_images(spark, data_dir))
+    valid, _ = tensor_sets(load_images(spark, data_dir, spread=True))
     return score_images(valid, path).select("image_id", "probabilities", "predicted")
 
 
@@ -131,7 +131,7 @@ def digit_resampled_predict(
 ) -> DataFrame:
     """Ten rounds of 50,000 draws with replacement from the valid training images, scored."""
     path = trained_model_path(spark, data_dir)
-    valid, _ = tensor_sets(load_images(spark, data_dir))
+    valid, _ = tensor_sets(load_images(spark, data_dir, spread=True))
     train = valid.where(F.col("split") == "train")
     predicted = score_images(train, path).select("image_id", "predicted")
     draws = resample(predicted, size, rounds, seed, ["image_id"])

@@ -75,13 +75,13 @@ def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
 
 def post_text_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of the text model on held-out questions."""
-    preds = text_model_predictions(load_posts(spark, data_dir)).checkpoint(eager=True)
+    preds = text_model_predictions(load_posts(spark, data_dir, spread=True)).checkpoint(eager=True)
     return classification_report(preds, "label", "prediction", N_STATUS)
 
 
 def post_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out question's five class probabilities beside its id, with their sum."""
-    preds = text_model_predictions(load_posts(spark, data_dir))
+    preds = text_model_predictions(load_posts(spark, data_dir, spread=True))
     probs = [F.col("p")[i].alias(f"p{i}") for i in range(N_STATUS)]
     total = sum((F.col("p")[i] for i in range(N_STATUS)), F.lit(0.0))
     return preds.select("post_id", *probs, total.alias("prob_sum"))
@@ -89,7 +89,7 @@ def post_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted code for held-out questions; all 25 pairs, zeros included."""
-    preds = text_model_predictions(load_posts(spark, data_dir))
+    preds = text_model_predictions(load_posts(spark, data_dir, spread=True))
     return confusion_matrix(preds, "label", "prediction", N_STATUS)
 
 
@@ -100,7 +100,7 @@ def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_word_vectors(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """100-dimensional skip-gram vectors over all prepared text, averaged per question."""
-    prepared = prepare_posts(load_posts(spark, data_dir)).where(F.col("text").isNotNull())
+    prepared = prepare_posts(load_posts(spark, data_dir, spread=True)).where(F.col("text").isNotNull())
     words = prepared.select("post_id", split_whitespace("text").alias("words"))
     partitions, _ = word_vector_plan(spark, words)
     model = fit_word_vectors(words, "words", size=100, min_count=0, seed=seed, partitions=partitions)
@@ -131,7 +131,7 @@ def classify_posts_embedding_tree(
     spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, min_count: int = 5
 ) -> DataFrame:
     """Word vectors and a depth-5 tree fitted on ~70% of prepared questions; held-out error."""
-    prepared = prepare_posts(load_posts(spark, data_dir)).where(F.col("text").isNotNull())
+    prepared = prepare_posts(load_posts(spark, data_dir, spread=True)).where(F.col("text").isNotNull())
     rows = random_split(
         prepared.select("post_id", "open_status_cat", split_whitespace("text").alias("words")),
         [0.7, 0.3], ["post_id"], seed,
@@ -165,7 +165,7 @@ def prepare_post_sequences(
     parts; rows whose status is not one of the five fixed statuses are left
     out.
     """
-    posts = load_posts(spark, data_dir).withColumn("status_code", status_code_column())
+    posts = load_posts(spark, data_dir, spread=True).withColumn("status_code", status_code_column())
     rows = sequence_rows(posts.where(F.col("status_code").isNotNull()), keep=("status_code",))
     split = exact_split(rows, 0.2, ["post_id"], seed).checkpoint(eager=True)
     vocab = fit_vocabulary(split.where("part = 'train'"), "post_id", "tokens")

@@ -69,8 +69,8 @@ POSTS_SCHEMA = StructType(
 )
 
 
-def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/forum_posts.parquet")
+def load_posts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, f"{data_dir}/forum_posts.parquet", spread)
 
 
 def stage_posts(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
@@ -117,7 +117,7 @@ def prepare_posts(posts: DataFrame) -> DataFrame:
 def prepare_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare every question and stage the rows as Parquet (failing if the folder exists)."""
     out = fresh_path(spark, "prepared_posts")
-    write_parquet(prepare_posts(load_posts(spark, data_dir)), out)
+    write_parquet(prepare_posts(load_posts(spark, data_dir, spread=True)), out)
     return read_parquet(spark, out)
 
 
@@ -404,7 +404,7 @@ def sequence_rows(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def post_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct word of the question text ranked by falling frequency."""
-    rows = sequence_rows(load_posts(spark, data_dir))
+    rows = sequence_rows(load_posts(spark, data_dir, spread=True))
     return fit_vocabulary(rows, "post_id", "tokens")
 
 
@@ -429,7 +429,7 @@ def post_sequences(
     spark: SparkSession, data_dir: str, num_words: int = 10000, maxlen: int = 200
 ) -> DataFrame:
     """Each question's words as vocabulary ranks, left-padded or cut to ``maxlen``."""
-    rows = sequence_rows(load_posts(spark, data_dir))
+    rows = sequence_rows(load_posts(spark, data_dir, spread=True))
     vocab = fit_vocabulary(rows, "post_id", "tokens")
     lookup = vocabulary_lookup(vocab, num_words)
     return rows.select("post_id", encode_sequences("tokens", lookup, maxlen).alias("sequence"))

@@ -28,8 +28,8 @@ MEASURES = (
 )
 
 
-def load_readings(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path)
+def load_readings(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, path, spread)
 
 
 def zero_filled(readings: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def feature_points(readings: DataFrame) -> DataFrame:
 
 def weather_kmeans_assign(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     """Each reading's cluster (0..k-1) and that cluster's centre."""
-    points = feature_points(load_readings(spark, f"{data_dir}/weather_readings.parquet"))
+    points = feature_points(load_readings(spark, f"{data_dir}/weather_readings.parquet", spread=True))
     model = kmeans(k, "features", seed).fit(points)
     centres = [[float(v) for v in c] for c in model.clusterCenters()]  # k rows of eleven values
     centre_table = F.lit(centres).cast("array<array<double>>")
@@ -84,7 +84,7 @@ def weather_kmeans_assign(spark: SparkSession, data_dir: str, k: int = 4, seed:
 
 def cost_sweep(spark: SparkSession, readings_path: str, ks=range(2, 10), seed: int = 1) -> DataFrame:
     """(k, cost) for each k on unscaled zero-filled readings."""
-    points = feature_points(load_readings(spark, readings_path))
+    points = feature_points(load_readings(spark, readings_path, spread=True))
     rows = kmeans_cost_sweep(points, "features", ks, seed)
     return spark.createDataFrame(rows, "k int, cost double")
 
@@ -95,7 +95,7 @@ def weather_kmeans_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_silhouette_sweep(spark: SparkSession, data_dir: str, ks=range(2, 15), seed: int = 1) -> DataFrame:
     """(k, silhouette) for each k on scaled readings."""
-    scaled = scaled_points(load_readings(spark, f"{data_dir}/weather_readings.parquet"))
+    scaled = scaled_points(load_readings(spark, f"{data_dir}/weather_readings.parquet", spread=True))
     points = scaled.select(to_vector("scaled").alias("features"))
     rows = kmeans_silhouette_sweep(points, "features", ks, seed)
     return spark.createDataFrame(rows, "k int, silhouette double")

@@ -106,20 +106,23 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table spread over at least the session's shuffle parallelism.
+def read_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """Read a Parquet table; with ``spread``, over at least the session's parallelism.
 
     A table stored as a few large row groups is read by a few tasks, which
-    would then do all the per-row work alone.  When the scan yields fewer
-    splits than ``spark.sql.shuffle.partitions``, the rows are spread by a
-    round-robin repartition (deterministic on retry, and column pruning
-    still reaches the scan).  Tables that already arrive in enough splits
-    are returned as read.
+    would then do all the per-row work alone.  Jobs with heavy per-row work
+    (tokenising, scoring, iterative fitting) ask for ``spread``: when the
+    scan yields fewer splits than ``spark.sql.shuffle.partitions``, the rows
+    are spread by a round-robin repartition (deterministic on retry; filters
+    and column pruning still reach the scan).  Tables that already arrive in
+    enough splits are returned as read, and aggregating jobs never pay for
+    the extra exchange.
     """
     df = spark.read.parquet(path)
-    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
+    if spread:
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if df.rdd.getNumPartitions() < wanted:
+            df = df.repartition(wanted)
     return df
 
 
