@@ -59,3 +59,10 @@ def pad_left(c: str | Column, length: int, pad: int = 0) -> Column:
     a = _col(c)
     padded = F.concat(F.array_repeat(F.lit(pad), F.lit(length)), a)
     return F.slice(padded, -length, length)
+
+
+def probability_columns(c: str | Column, n: int, prefix: str = "p") -> list[Column]:
+    """One column per class from a probability array, plus their sum as ``prob_sum``."""
+    a = _col(c)
+    cols = [a[i].alias(f"{prefix}{i}") for i in range(n)]
+    return cols + [array_sum(a).alias("prob_sum")]

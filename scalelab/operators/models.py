@@ -238,3 +238,13 @@ def probabilities_array(c: str = "probability") -> F.Column:
 
 def assembler(cols: Sequence[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
+
+
+def fit_pipeline(stages: Sequence, df: DataFrame) -> PipelineModel:
+    """Fit stages in order; the fitted stages are on ``model.stages``."""
+    return Pipeline(stages=list(stages)).fit(df)
+
+
+def predict(model, df: DataFrame) -> DataFrame:
+    """Add ``prediction`` (and ``rawPrediction``/``probability`` for classifiers)."""
+    return model.transform(df)

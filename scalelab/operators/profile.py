@@ -233,3 +233,17 @@ def approx_distinct(c: str | Column, rsd: float = 0.01) -> Column:
 def approx_quantiles(c: str, probs: Sequence[float], accuracy: int = 10000) -> Column:
     """One-pass quantile sketch; rank error at most n / ``accuracy``."""
     return F.percentile_approx(F.col(c), list(probs), accuracy)
+
+
+def value_counts(df: DataFrame, c: str, where: Column | str | None = None) -> DataFrame:
+    """Non-null values of ``c`` with their row counts and 1-based rank, most frequent first.
+
+    An optional filter applies before counting.
+    """
+    rows = df if where is None else df.where(where)
+    return ranked_counts(rows, c, count_col="count", rank_col="rank")
+
+
+def count_distinct_rows(df: DataFrame, cols: Sequence[str]) -> int:
+    """Distinct combinations of ``cols``, null counted as a value."""
+    return df.select(*cols).distinct().count()

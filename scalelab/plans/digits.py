@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.functions.arrays import argmax, has_shape, one_hot, scale_tensor
-from scalelab.operators.metrics import accuracy, log_loss
+from scalelab.operators.metrics import accuracy, confusion_matrix, log_loss
 from scalelab.operators.models import perceptron_scorer, save_model, tensor_classifier
 from scalelab.operators.ordering import resample
 from scalelab.session import fresh_path
@@ -136,3 +136,15 @@ def digit_resampled_predict(
     predicted = score_images(train, path).select("image_id", "predicted")
     draws = resample(predicted, size, rounds, seed, ["image_id"])
     return draws.select("round_no", "draw_no", "image_id", "predicted")
+
+
+def digit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True against predicted digit for labelled valid test images; all 100 pairs.
+
+    Uses the saved classifier, so the diagonal over the total equals the
+    test accuracy reported at training time and shows which digits it mixes up.
+    """
+    path = trained_model_path(spark, data_dir)
+    valid, _ = tensor_sets(load_images(spark, data_dir, spread=True))
+    test = valid.where((F.col("split") == "test") & F.col("label").isNotNull())
+    return confusion_matrix(score_images(test, path), "label", "predicted", N_CLASSES)

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scalelab.functions.arrays import probability_columns
 from scalelab.functions.text import split_whitespace
 from scalelab.operators.clean import STATUS_CODES
 from scalelab.operators.features import (
@@ -82,9 +83,7 @@ def post_text_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame
 def post_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out question's five class probabilities beside its id, with their sum."""
     preds = text_model_predictions(load_posts(spark, data_dir, spread=True))
-    probs = [F.col("p")[i].alias(f"p{i}") for i in range(N_STATUS)]
-    total = sum((F.col("p")[i] for i in range(N_STATUS)), F.lit(0.0))
-    return preds.select("post_id", *probs, total.alias("prob_sum"))
+    return preds.select("post_id", *probability_columns("p", N_STATUS))
 
 
 def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from scalelab.functions.text import concat_text, fill_tag, merge_tags, trim_spaces, wrap_array
+from scalelab.functions.text import (
+    concat_text,
+    fill_tag,
+    lowercase,
+    merge_tags,
+    strip_whitespace,
+    trim_spaces,
+    wrap_array,
+)
 from scalelab.operators.clean import STATUS_CODES, drop_header_rows, map_labels
 from scalelab.operators.features import (
     apply_index,
@@ -517,3 +525,33 @@ def post_text_with_tags() -> F.Column:
     """Title, body and merged lowercase tags joined by single spaces (null if title or body is)."""
     return concat_text([F.col("title"), F.col("body_markdown"), merge_tags(list(TAG_COLS))])
 
+
+
+# ---------------------------------------------------------------------------
+# Tags
+# ---------------------------------------------------------------------------
+
+
+def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per tag, tags lowercased and stripped, ranked by count then tag.
+
+    A tag is counted once per question row even when two tag columns spell it
+    alike; repeated export lines count each time.  Shows which topics
+    dominate the export and folds the spelling variants of a tag together.
+    """
+    posts = load_posts(spark, data_dir)
+    cleaned = F.transform(F.array(*[F.col(t) for t in TAG_COLS]), lambda t: strip_whitespace(lowercase(t)))
+    tags = F.array_distinct(F.filter(cleaned, lambda t: t.isNotNull() & (t != F.lit(""))))
+    return ranked_counts(posts.select(F.explode(tags).alias("tag")), "tag", count_col="n_posts")
+
+
+POST_TAG_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT unnest(list_distinct(list_filter(
+           [{", ".join(f"regexp_replace(lower({t}), '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')" for t in TAG_COLS)}],
+           lambda x: x IS NOT NULL AND x <> ''))) AS tag
+  FROM forum_posts
+)
+SELECT tag, count(*) AS n_posts, CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INT) AS rank
+FROM t GROUP BY tag
+"""

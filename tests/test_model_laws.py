@@ -194,3 +194,41 @@ def test_reputation_quartiles_rank_error(spark):
         ranks = [i + 1 for i, v in enumerate(values) if v == q[name]]
         assert ranks, name
         assert min(abs(rk - p * n) for rk in ranks) <= 0.01 * n
+
+
+def test_digit_model_laws(spark):
+    from scalelab.plans import digits
+
+    trained = digits.digit_classifier_train(spark, D).first()
+    assert trained["test_accuracy"] > 0.5
+    labels = [
+        r["label"]
+        for r in digits.tensor_sets(digits.load_images(spark, D))[0]
+        .where("split = 'test' AND label IS NOT NULL")
+        .select("label")
+        .collect()
+    ]
+    assert trained["rows_test"] == len(labels)
+    assert trained["test_accuracy"] > _majority_share(labels)
+
+    scored = {r["image_id"]: r for r in digits.digit_batch_predict(spark, D).collect()}
+    for r in scored.values():
+        assert len(r["probabilities"]) == 10
+        assert sum(r["probabilities"]) == pytest.approx(1.0, abs=1e-5)
+        assert r["predicted"] == int(np.argmax(r["probabilities"]))
+    test_rows = digits.load_images(spark, D).where("split = 'test' AND label IS NOT NULL").collect()
+    hits = [scored[r["image_id"]]["predicted"] == r["label"] for r in test_rows if r["image_id"] in scored]
+    assert sum(hits) / len(hits) == pytest.approx(trained["test_accuracy"])
+
+    matrix = digits.digit_confusion_matrix(spark, D).collect()
+    assert len(matrix) == 100 and sum(r["n"] for r in matrix) == len(hits)
+    assert sum(r["n"] for r in matrix if r["label"] == r["prediction"]) == sum(hits)
+
+    draws = digits.digit_resampled_predict(spark, D).collect()
+    assert len(draws) == 500_000
+    train_ids = {i for i, r in scored.items()} & {
+        r["image_id"] for r in digits.load_images(spark, D).where("split = 'train'").select("image_id").collect()
+    }
+    assert all(r["image_id"] in train_ids and r["predicted"] == scored[r["image_id"]]["predicted"] for r in draws[:5000])
+    per_round = Counter(r["round_no"] for r in draws)
+    assert set(per_round.values()) == {50_000}

@@ -40,6 +40,7 @@ CASES = [
     (posts.post_sequences, posts.POST_SEQUENCES_SQL),
     (posts.post_row_index, posts.POST_ROW_INDEX_SQL),
     (posts.post_head_tail, posts.POST_HEAD_TAIL_SQL),
+    (posts.post_tag_counts, posts.POST_TAG_COUNTS_SQL),
 ]
 
 SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(DATA_ROOT, "odd")) else [])
