@@ -116,7 +116,7 @@ def car_mpg_regression(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEE
     )
 
 
-def mpg_pipeline() -> Pipeline:
+def mpg_estimator() -> Pipeline:
     """Origin coding, feature assembly and least squares as one model."""
     return Pipeline(
         stages=[
@@ -133,7 +133,7 @@ def car_mpg_predictions(spark: SparkSession, data_dir: str, seed: int = SPLIT_SE
     """Fit coding and regression together, save, load back and predict held-out cars."""
     cars, _ = split_complete(load_cars(spark, data_dir), ("mpg", *BASE_FEATURES, "origin"))
     data = random_split(cars, [0.7, 0.3], ["car_id"], seed)
-    model = mpg_pipeline().fit(data.where("part = 'train'"))
+    model = mpg_estimator().fit(data.where("part = 'train'"))
     path = save_model(model, fresh_path(spark, "mpg_model"))
     loaded = load_pipeline(path)
     return loaded.transform(data.where("part = 'test'")).select("car_id", "mpg", "prediction")

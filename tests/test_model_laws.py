@@ -232,3 +232,46 @@ def test_digit_model_laws(spark):
     assert all(r["image_id"] in train_ids and r["predicted"] == scored[r["image_id"]]["predicted"] for r in draws[:5000])
     per_round = Counter(r["round_no"] for r in draws)
     assert set(per_round.values()) == {50_000}
+
+
+def test_mileage_model_survives_save_and_load(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    complete, _ = cars.split_complete(cars.load_cars(spark, D), ("mpg", *cars.BASE_FEATURES, "origin"))
+    data = random_split(complete, [0.7, 0.3], ["car_id"], cars.SPLIT_SEED)
+    model = cars.mpg_estimator().fit(data.where("part = 'train'"))
+    path = str(tmp_path / "mpg")
+    model.save(path)
+    test = data.where("part = 'test'")
+    before = {r["car_id"]: r["prediction"] for r in model.transform(test).collect()}
+    loaded = PipelineModel.load(path)
+    after = loaded.transform(test).collect()
+    assert {r["car_id"]: r["prediction"] for r in after} == before
+    lr = loaded.stages[-1]
+    for r in after:
+        manual = lr.intercept + float(np.dot(lr.coefficients.toArray(), r["features"].toArray()))
+        assert r["prediction"] == pytest.approx(manual, rel=1e-12, abs=1e-9)
+    job = {r["car_id"]: r["prediction"] for r in cars.car_mpg_predictions(spark, D).collect()}
+    assert job.keys() == before.keys()
+    assert all(job[k] == pytest.approx(v, rel=1e-9) for k, v in before.items())
+
+
+def test_sequence_preparation_uses_training_vocabulary(spark):
+    rows = post_models.prepare_post_sequences(spark, D).collect()
+    assert all(len(r["sequence"]) == 200 for r in rows)
+    assert sum(r["part"] == "test" for r in rows) == math.ceil(0.2 * len(rows))
+    assert all(r["status_code"] in range(5) for r in rows)
+    base = posts.sequence_rows(posts.load_posts(spark, D))
+    tokens = {r["post_id"]: r["tokens"] for r in base.collect()}
+    # Brute-force vocabulary of the training rows: count, then first (post id, position).
+    counts, first = Counter(), {}
+    for r in rows:
+        if r["part"] == "train":
+            for pos, t in enumerate(tokens[r["post_id"]]):
+                counts[t] += 1
+                first[t] = min(first.get(t, (r["post_id"], pos)), (r["post_id"], pos))
+    ranked = sorted(counts, key=lambda t: (-counts[t], first[t]))
+    vocab = {t: i + 1 for i, t in enumerate(ranked)}
+    for r in rows:
+        expected = [vocab[t] for t in tokens[r["post_id"]] if vocab.get(t, 10000) < 10000][-200:]
+        assert r["sequence"] == [0] * (200 - len(expected)) + expected
