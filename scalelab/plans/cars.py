@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scalelab.operators.features import apply_index, assemble_array, frequency_index, split_complete
 from scalelab.operators.metrics import r_squared
