@@ -74,22 +74,36 @@ def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
     )
 
 
+_HELD_OUT: dict[tuple[str, str], DataFrame] = {}
+
+
+def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text model's held-out predictions for ``data_dir``, fitted once per application.
+
+    The predictions are checkpointed to the shared folder, so the report,
+    the probabilities and the confusion matrix read one fitted model's output.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _HELD_OUT:
+        preds = text_model_predictions(load_posts(spark, data_dir, spread=True))
+        _HELD_OUT[key] = preds.checkpoint(eager=True)
+    return _HELD_OUT[key]
+
+
 def post_text_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of the text model on held-out questions."""
-    preds = text_model_predictions(load_posts(spark, data_dir, spread=True)).checkpoint(eager=True)
-    return classification_report(preds, "label", "prediction", N_STATUS)
+    return classification_report(held_out_predictions(spark, data_dir), "label", "prediction", N_STATUS)
 
 
 def post_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out question's five class probabilities beside its id, with their sum."""
-    preds = text_model_predictions(load_posts(spark, data_dir, spread=True))
+    preds = held_out_predictions(spark, data_dir)
     return preds.select("post_id", *probability_columns("p", N_STATUS))
 
 
 def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted code for held-out questions; all 25 pairs, zeros included."""
-    preds = text_model_predictions(load_posts(spark, data_dir, spread=True))
-    return confusion_matrix(preds, "label", "prediction", N_STATUS)
+    return confusion_matrix(held_out_predictions(spark, data_dir), "label", "prediction", N_STATUS)
 
 
 # ---------------------------------------------------------------------------
