@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,18 @@ def probability_columns(c: str | Column, n: int, prefix: str = "p") -> list[Colu
     a = _col(c)
     cols = [a[i].alias(f"{prefix}{i}") for i in range(n)]
     return cols + [array_sum(a).alias("prob_sum")]
+
+
+def explode_elements(
+    df: DataFrame, c: str | Column, out: str, keep: tuple[str, ...] = (), position: str | None = None
+) -> DataFrame:
+    """One row per non-null element of an array column, with ``keep`` columns beside it.
+
+    Built on the outer form of explode followed by a null filter.  The plain
+    form lets the optimizer add a ``size(array) > 0`` filter below the
+    generator and push it down to the scan, so an array computed from text
+    (a tokeniser) is evaluated twice - and the first time before any
+    repartition that spreads the rows.
+    """
+    gen = F.posexplode_outer(_col(c)).alias(position, out) if position else F.explode_outer(_col(c)).alias(out)
+    return df.select(*[F.col(k) for k in keep], gen).where(F.col(out).isNotNull())

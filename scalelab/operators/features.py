@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 import pandas as pd
 
@@ -10,9 +11,9 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, IntegralType
 
-from scalelab.functions.arrays import pad_left
+from scalelab.functions.arrays import explode_elements, pad_left
 from scalelab.functions.text import sequence_tokens
 from scalelab.operators.ordering import row_index
 
@@ -92,6 +93,20 @@ def minmax_scale(c: str, lo, hi) -> Column:
     return (F.col(c).cast("double") - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
 
 
+def _first_seen(df: DataFrame, key: str) -> Column:
+    """Orderable stand-in for (key, position) whose minimum is the first occurrence.
+
+    For an integral key the pair is packed into one exact decimal,
+    ``key * 10**19 + position`` (positions are below 2**31 and 64-bit keys stay
+    below 10**38 after scaling), which a hash aggregate can hold; any other
+    key falls back to a struct, whose minimum needs a sort-based aggregate.
+    """
+    if isinstance(df.schema[key].dataType, IntegralType):
+        wide = "decimal(38,0)"
+        return F.col(key).cast(wide) * F.lit(Decimal(10**19)).cast(wide) + F.col("_p").cast(wide)
+    return F.struct(F.col(key), F.col("_p"))
+
+
 def fit_vocabulary(
     df: DataFrame, key: str, tokens: str, word: str = "word", count: str = "n", rank: str = "rank"
 ) -> DataFrame:
@@ -101,10 +116,8 @@ def fit_vocabulary(
     Counting is a partially aggregated group-by; ranking is the distributed
     :func:`row_index` over the distinct tokens.
     """
-    exploded = df.select(F.col(key), F.posexplode(F.col(tokens)).alias("_p", word))
-    counts = exploded.groupBy(word).agg(
-        F.count(F.lit(1)).alias(count), F.min(F.struct(F.col(key), F.col("_p"))).alias("_first")
-    )
+    exploded = explode_elements(df, tokens, word, keep=(key,), position="_p")
+    counts = exploded.groupBy(word).agg(F.count(F.lit(1)).alias(count), F.min(_first_seen(df, key)).alias("_first"))
     ranked = row_index(counts, [F.col(count).desc(), F.col("_first").asc()], out="_r", unique=True)
     return ranked.select(word, count, (F.col("_r") + 1).alias(rank))
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scalelab.functions.arrays import explode_elements
 from scalelab.functions.text import split_words
 from scalelab.operators.ordering import row_index
 
@@ -218,11 +219,8 @@ def word_count(df: DataFrame, c: str = "value", word: str = "word", count: str =
     Partial counts are summed inside each task before the shuffle, the
     DataFrame counterpart of a map-side combiner.
     """
-    return (
-        df.select(F.explode(split_words(F.col(c))).alias(word))
-        .groupBy(word)
-        .agg(F.count(F.lit(1)).alias(count))
-    )
+    tokens = explode_elements(df, split_words(F.col(c)), word)
+    return tokens.groupBy(word).agg(F.count(F.lit(1)).alias(count))
 
 
 def approx_distinct(c: str | Column, rsd: float = 0.01) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scalelab.functions.arrays import explode_elements
 from scalelab.functions.text import split_words
 from scalelab.operators.profile import approx_distinct, word_count
 from scalelab.sources.files import read_counts, read_table, read_text, write_counts
@@ -36,7 +37,7 @@ def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct tokens (HyperLogLog++, about 1% relative error)."""
-    tokens = load_lines(spark, data_dir, spread=True).select(F.explode(split_words("value")).alias("word"))
+    tokens = explode_elements(load_lines(spark, data_dir, spread=True), split_words("value"), "word")
     return tokens.agg(approx_distinct("word", rsd=0.01).cast("bigint").alias("distinct_words"))
 
 

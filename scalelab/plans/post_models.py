@@ -49,9 +49,19 @@ SPLIT_SEED = 42
 
 
 def labelled_text(posts: DataFrame) -> DataFrame:
-    """Questions with title, body and a fixed status code: key, text and code."""
-    rows = posts.select("post_id", post_text_with_tags().alias("text"), status_code_column().alias("status_code"))
-    return rows.where(F.col("text").isNotNull() & F.col("status_code").isNotNull())
+    """Questions with title, body and a fixed status code: key, text and code.
+
+    The row filter is stated on the raw columns (text is null exactly when
+    title or body is; a code exists exactly for the five fixed statuses), so
+    it reaches the Parquet scan as pushed filters instead of assembling the
+    text once more just to test it.
+    """
+    kept = posts.where(
+        F.col("title").isNotNull()
+        & F.col("body_markdown").isNotNull()
+        & F.col("open_status").isin(list(STATUS_CODES))
+    )
+    return kept.select("post_id", post_text_with_tags().alias("text"), status_code_column().alias("status_code"))
 
 
 def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -113,7 +123,7 @@ def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_word_vectors(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """100-dimensional skip-gram vectors over all prepared text, averaged per question."""
-    prepared = prepare_posts(load_posts(spark, data_dir, spread=True)).where(F.col("text").isNotNull())
+    prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
     words = prepared.select("post_id", split_whitespace("text").alias("words"))
     partitions, _ = word_vector_plan(spark, words)
     model = fit_word_vectors(words, "words", size=100, min_count=0, seed=seed, partitions=partitions)
@@ -144,7 +154,7 @@ def classify_posts_embedding_tree(
     spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, min_count: int = 5
 ) -> DataFrame:
     """Word vectors and a depth-5 tree fitted on ~70% of prepared questions; held-out error."""
-    prepared = prepare_posts(load_posts(spark, data_dir, spread=True)).where(F.col("text").isNotNull())
+    prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
     rows = random_split(
         prepared.select("post_id", "open_status_cat", split_whitespace("text").alias("words")),
         [0.7, 0.3], ["post_id"], seed,
@@ -178,8 +188,8 @@ def prepare_post_sequences(
     parts; rows whose status is not one of the five fixed statuses are left
     out.
     """
-    posts = load_posts(spark, data_dir, spread=True).withColumn("status_code", status_code_column())
-    rows = sequence_rows(posts.where(F.col("status_code").isNotNull()), keep=("status_code",))
+    posts = load_posts(spark, data_dir, spread=True).where(F.col("open_status").isin(list(STATUS_CODES)))
+    rows = sequence_rows(posts.withColumn("status_code", status_code_column()), keep=("status_code",))
     split = exact_split(rows, 0.2, ["post_id"], seed).checkpoint(eager=True)
     vocab = fit_vocabulary(split.where("part = 'train'"), "post_id", "tokens")
     lookup = vocabulary_lookup(vocab, num_words)

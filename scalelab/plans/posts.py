@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from scalelab.functions.arrays import explode_elements
 from scalelab.functions.text import (
     concat_text,
     fill_tag,
@@ -107,14 +108,18 @@ def post_text(df: DataFrame) -> F.Column:
     return trim_spaces(concat_text([F.col(c) for c in TEXT_COLS] + [fill_tag(c) for c in TAG_COLS]))
 
 
-def prepare_posts(posts: DataFrame) -> DataFrame:
+def prepare_posts(posts: DataFrame, text_only: bool = False) -> DataFrame:
     """Key, text, frequency-coded label and one-element text array per kept row.
 
     Header lines read as data and rows with a null status are dropped; the
-    remaining status strings are coded by falling frequency.
+    remaining status strings are coded by falling frequency.  With
+    ``text_only``, rows whose text is null (no title or no body) are then
+    left out; the codes still count every kept row.
     """
     kept = drop_header_rows(posts, "open_status", HEADER_STATUS)
     labels = frequency_index(kept, "open_status", out="open_status_cat")
+    if text_only:
+        kept = kept.where(F.col("title").isNotNull() & F.col("body_markdown").isNotNull())
     coded = apply_index(kept, labels, "open_status", "open_status_cat")
     text = post_text(coded)
     return coded.select(
@@ -542,7 +547,7 @@ def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = load_posts(spark, data_dir)
     cleaned = F.transform(F.array(*[F.col(t) for t in TAG_COLS]), lambda t: strip_whitespace(lowercase(t)))
     tags = F.array_distinct(F.filter(cleaned, lambda t: t.isNotNull() & (t != F.lit(""))))
-    return ranked_counts(posts.select(F.explode(tags).alias("tag")), "tag", count_col="n_posts")
+    return ranked_counts(explode_elements(posts, tags, "tag"), "tag", count_col="n_posts")
 
 
 POST_TAG_COUNTS_SQL = f"""

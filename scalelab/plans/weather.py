@@ -28,8 +28,13 @@ MEASURES = (
 )
 
 
+# Rows a k-means task should hold before the readings are spread wider: every
+# iteration is a job, so on small tables extra tasks cost more than they save.
+ROWS_PER_FIT_TASK = 100_000
+
+
 def load_readings(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, path, spread)
+    return read_table(spark, path, spread, rows_per_task=ROWS_PER_FIT_TASK)
 
 
 def zero_filled(readings: DataFrame) -> DataFrame:

@@ -288,3 +288,43 @@ def test_elementwise_and_trig(spark):
                   squared_trig("x", "tan").alias("t2")).first()
     assert r["s"] == [1.5, 0.0]
     assert r["s2"] == pytest.approx(math.sin(0.3) ** 2) and r["t2"] == pytest.approx(math.tan(0.3) ** 2)
+
+
+def test_explode_elements_keeps_only_present_elements(spark):
+    from scalelab.functions.arrays import explode_elements
+
+    df = spark.createDataFrame(
+        [(1, ["a", None, "b"]), (2, []), (3, None), (4, ["a"])], "k int, xs array<string>"
+    )
+    got = sorted((r["k"], r["x"]) for r in explode_elements(df, "xs", "x", keep=("k",)).collect())
+    assert got == [(1, "a"), (1, "b"), (4, "a")]
+    with_pos = explode_elements(df, "xs", "x", keep=("k",), position="p").collect()
+    assert sorted((r["k"], r["p"], r["x"]) for r in with_pos) == [(1, 0, "a"), (1, 2, "b"), (4, 0, "a")]
+
+
+def _vocabulary_by_brute_force(rows):
+    counts, first = Counter(), {}
+    for key, tokens in rows:
+        for pos, t in enumerate(tokens or []):
+            counts[t] += 1
+            first[t] = min(first.get(t, (key, pos)), (key, pos))
+    order = sorted(counts, key=lambda t: (-counts[t], first[t]))
+    return {t: (counts[t], i + 1) for i, t in enumerate(order)}
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_vocabulary_ties_go_to_first_occurrence(spark, key_type):
+    # Negative and extreme keys check the packed (key, position) order; a
+    # string key takes the struct path.
+    raw = [
+        (-(2**63), ["z", "y", "x"]),
+        (-5, ["y", "z"]),
+        (0, ["x", "w", "w"]),
+        (7, None),
+        (2**63 - 1, ["v", "x", "y", "z"]),
+        (3, []),
+    ]
+    rows = [(str(k) if key_type == "string" else k, t) for k, t in raw]
+    df = spark.createDataFrame(rows, f"k {key_type}, tokens array<string>")
+    got = {r["word"]: (r["n"], r["rank"]) for r in fit_vocabulary(df, "k", "tokens").collect()}
+    assert got == _vocabulary_by_brute_force(rows)
