@@ -560,3 +560,86 @@ WITH t AS (
 SELECT tag, count(*) AS n_posts, CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INT) AS rank
 FROM t GROUP BY tag
 """
+
+
+# ---------------------------------------------------------------------------
+# Close status by reputation band
+# ---------------------------------------------------------------------------
+
+
+def reputation_cuts(posts: DataFrame, bands: int = 10, accuracy: int = 10000) -> list[int]:
+    """Distinct approximate quantile cut points splitting reputation into ``bands`` bands.
+
+    One pass of a quantile sketch; the result is at most ``bands - 1``
+    values, whatever the table size.  Repeated cut points (many askers with
+    the same reputation) are merged, so every band is non-empty.
+    """
+    probs = [i / bands for i in range(1, bands)]
+    q = posts.agg(approx_quantiles("reputation_at_post_creation", probs, accuracy).alias("q")).first()["q"]
+    return sorted({int(v) for v in (q or [])})
+
+
+def status_by_band(posts: DataFrame, cuts: list[int]) -> DataFrame:
+    """Questions per reputation band and fixed close status, with each status's share of its band.
+
+    A question's band is the number of cut points at or below its
+    reputation, so band 0 holds the lowest reputations.  One grouped pass
+    counts every status per band with conditional sums (partially
+    aggregated before the shuffle, so one very common reputation costs one
+    row per task); the bands are then unfolded into one row per (band,
+    status), statuses with no question included as zero.
+    """
+    cut_arr = F.lit(cuts).cast("array<bigint>") if cuts else F.array().cast("array<bigint>")
+    rep = F.col("reputation_at_post_creation")
+    rows = posts.where(F.col("open_status").isin(list(STATUS_LEVELS))).select(
+        F.size(F.filter(cut_arr, lambda c: c <= rep)).alias("band"), rep.alias("rep"), "open_status"
+    )
+    per_band = rows.groupBy("band").agg(
+        F.min("rep").alias("band_low"),
+        F.max("rep").alias("band_high"),
+        F.count(F.lit(1)).alias("band_posts"),
+        *[
+            F.count_if(F.col("open_status") == F.lit(s)).alias(f"_n{i}")
+            for i, s in enumerate(STATUS_LEVELS)
+        ],
+    )
+    unfolded = per_band.select(
+        "band", "band_low", "band_high", "band_posts",
+        F.inline(
+            F.array(*[
+                F.struct(F.lit(s).alias("open_status"), F.col(f"_n{i}").alias("n_posts"))
+                for i, s in enumerate(STATUS_LEVELS)
+            ])
+        ),
+    )
+    return unfolded.select(
+        F.col("band").cast("int"), "band_low", "band_high", "open_status", "n_posts", "band_posts",
+        (F.col("n_posts") / F.col("band_posts")).alias("share"),
+    )
+
+
+def post_status_by_reputation_band(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Share of each close status within each reputation decile band of the askers.
+
+    Shows whether closing depends on the asker's standing, that is, whether
+    reputation is worth keeping as a model feature.  Bands come from one
+    approximate-quantile pass; counting is exact within them.
+    """
+    posts = load_posts(spark, data_dir)
+    return status_by_band(posts, reputation_cuts(posts, bands))
+
+
+# The same counts for given cut points, with ``{cuts}`` a list literal such as [3, 10, 57].
+STATUS_BY_BAND_SQL_TEMPLATE = (
+    "WITH r AS (SELECT CAST(len(list_filter(CAST({cuts} AS BIGINT[]), lambda c: c <= reputation_at_post_creation))"
+    " AS INT) AS band, reputation_at_post_creation AS rep, open_status FROM forum_posts WHERE open_status IN ("
+    + ", ".join(f"'{s}'" for s in STATUS_LEVELS)
+    + ")), b AS (SELECT band, min(rep) AS band_low, max(rep) AS band_high, count(*) AS band_posts"
+    " FROM r GROUP BY band), c AS (SELECT band, open_status, count(*) AS n FROM r GROUP BY band, open_status),"
+    " s AS (SELECT unnest(["
+    + ", ".join(f"'{s}'" for s in STATUS_LEVELS)
+    + "]) AS open_status)"
+    " SELECT b.band, b.band_low, b.band_high, s.open_status, coalesce(c.n, 0) AS n_posts, b.band_posts,"
+    " CAST(coalesce(c.n, 0) AS DOUBLE) / b.band_posts AS share"
+    " FROM b CROSS JOIN s LEFT JOIN c ON c.band = b.band AND c.open_status = s.open_status"
+)
