@@ -79,10 +79,13 @@ def read_csv_multiline(
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
-    """Write ``df`` as headered CSV that :func:`read_csv_multiline` reads back exactly."""
-    out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("error").option("header", header)
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write ``df`` as headered CSV that :func:`read_csv_multiline` reads back exactly.
+
+    Each task writes its own file with its own header line, so the export
+    stays parallel; the readers skip the header of every file.
+    """
+    writer = df.write.mode("error").option("header", header)
     for key, value in CSV_EXACT_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

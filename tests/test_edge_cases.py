@@ -223,7 +223,7 @@ def test_csv_export_round_trip_and_header_lines(spark):
     ]
     df = spark.createDataFrame([tuple(r[f.name] for f in POSTS_SCHEMA.fields) for r in rows], POSTS_SCHEMA)
     export = os.path.join(folder, "export")
-    write_csv(df, export, single_file=True)
+    write_csv(df.repartition(3), export)  # several files, each with its own header
     staged = stage_posts(spark, export, os.path.join(folder, "staged"))
     got = sorted((tuple(r) for r in staged.collect()), key=lambda t: t[0])
     expected = sorted((tuple(r) for r in df.where("post_id IN (1, 3)").collect()), key=lambda t: t[0])
