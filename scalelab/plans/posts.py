@@ -88,12 +88,17 @@ def stage_posts(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
     The export is read with the fixed :data:`POSTS_SCHEMA`; header lines read
     as data (and rows without a status) are dropped; the rows are written to
     ``out_path`` as Parquet, failing if it exists, and read back from there.
-    A multiline CSV file is read by one task, so the rows are spread over the
-    session's shuffle partitions before the write.
+    A multiline CSV file is read by one task, so an export of fewer files
+    than the session's shuffle partitions is spread over them before the
+    write (later jobs then scan evenly sized files); an export already in
+    many files is written as read, without a shuffle.
     """
     export = read_csv_multiline(spark, csv_path, schema=POSTS_SCHEMA, header=True)
     kept = drop_header_rows(export, "open_status", HEADER_STATUS)
-    write_parquet(kept.repartition(default_parallelism(spark)), out_path)
+    wanted = default_parallelism(spark)
+    if export.rdd.getNumPartitions() < wanted:
+        kept = kept.repartition(wanted)
+    write_parquet(kept, out_path)
     return read_parquet(spark, out_path)
 
 
