@@ -8,7 +8,9 @@ checkpoint folder and can be stopped and restarted from it at any time:
   written with ``foreachBatch`` to an ``epoch=<id>`` folder, overwriting it,
   so a replayed batch after a failure rewrites the same folder instead of
   adding to it.  :func:`latest_counts` reads the current value of every key:
-  its value in the newest epoch that touched it.
+  its value in the newest epoch that touched it.  :func:`snapshot_counts`
+  folds the epochs written so far into one table, so reads of a
+  long-running stream scan that table plus the epochs after it.
 * :func:`start_prepared_posts` appends prepared questions to a Parquet
   folder through the file sink, whose commit log makes each input row land
   exactly once.
@@ -76,35 +78,68 @@ def start_status_counts(
     return _start_counts(counts, checkpoint_dir, output_dir, available_now, "status_counts")
 
 
-def latest_counts(spark: SparkSession, output_dir: str, key: str, value: str) -> DataFrame:
-    """Current value per key: the one written by the newest epoch that updated it."""
+def _newest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> int | None:
+    """Epoch covered by the newest complete snapshot below ``snapshot_dir``, if any."""
+    if not snapshot_dir:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(snapshot_dir)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
+def latest_counts(
+    spark: SparkSession, output_dir: str, key: str, value: str, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Current value per key: the one written by the newest epoch that updated it.
+
+    With ``snapshot_dir``, the newest snapshot written by :func:`snapshot_counts`
+    stands in for every epoch it covers, and only later epoch folders are
+    read (the epoch filter prunes folders before any file is opened), so the
+    cost of a read stays bounded however long the stream has run.
+    """
     updates = spark.read.parquet(output_dir)
+    upto = _newest_snapshot(spark, snapshot_dir)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{snapshot_dir}/upto={upto}").select(
+            key, value, F.lit(upto).cast(updates.schema["epoch"].dataType).alias("epoch")
+        )
+        updates = updates.where(F.col("epoch") > F.lit(upto)).select(key, value, "epoch").unionByName(snapshot)
     return updates.groupBy(key).agg(F.max_by(F.col(value), F.col("epoch")).alias(value))
 
 
-def prepared_stream(posts: DataFrame) -> DataFrame:
-    """Questions with one of the five fixed statuses: key, prepared text and fixed code."""
-    coded = posts.withColumn("status_code", map_labels("open_status"))
-    return coded.where(F.col("status_code").isNotNull()).select(
-        "post_id", post_text(coded).alias("text"), "status_code"
-    )
-
+def snapshot_counts(spark: SparkSession, output_dir: str, snapshot_dir: str, key: str, value: str) -> int:
+    """Fold every epoch written so far into one snapshot table; return the epoch it covers.
 
-def start_prepared_posts(
-    spark: SparkSession, source_dir: str, schema: StructType, checkpoint_dir: str, output_dir: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Append prepared questions from Parquet files arriving in ``source_dir`` to ``output_dir``."""
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = prepared_stream(reader.load(source_dir))
-    writer = (
-        rows.writeStream.queryName("prepared_posts")
-        .format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    The snapshot goes to ``<snapshot_dir>/upto=<epoch>`` and is read by
+    :func:`latest_counts` only once Spark has marked it complete, so a
+    snapshot interrupted half-way is ignored.  Nothing is deleted: epoch
+    folders the snapshot covers can be removed by the operator afterwards.
+    Safe to run while the stream keeps writing, since epochs newer than the
+    snapshot are read from their own folders.
+    """
+    updates = spark.read.parquet(output_dir)
+    upto = updates.agg(F.max("epoch")).first()[0]
+    if upto is None:
+        raise ValueError(f"no epoch written below {output_dir}")
+    # Fold only the epochs up to ``upto`` (and the previous snapshot), so that
+    # epochs committed while this runs never enter a snapshot labelled ``upto``.
+    parts = updates.where(F.col("epoch") <= F.lit(upto)).select(key, value, "epoch")
+    previous = _newest_snapshot(spark, snapshot_dir)
+    if previous is not None:
+        earlier = spark.read.parquet(f"{snapshot_dir}/upto={previous}").select(
+            key, value, F.lit(previous).cast(updates.schema["epoch"].dataType).alias("epoch")
+        )
+        parts = parts.where(F.col("epoch") > F.lit(previous)).unionByName(earlier)
+    folded = parts.groupBy(key).agg(F.max_by(F.col(value), F.col("epoch")).alias(value))
+    folded.write.mode("error").parquet(f"{snapshot_dir}/upto={upto}")
+    return int(upto)
