@@ -584,32 +584,25 @@ def reputation_cuts(posts: DataFrame, bands: int = 10, accuracy: int = 10000) ->
     return sorted({int(v) for v in (q or [])})
 
 
-def status_by_band(posts: DataFrame, cuts: list[int]) -> DataFrame:
-    """Questions per reputation band and fixed close status, with each status's share of its band.
-
-    A question's band is the number of cut points at or below its
-    reputation, so band 0 holds the lowest reputations.  One grouped pass
-    counts every status per band with conditional sums (partially
-    aggregated before the shuffle, so one very common reputation costs one
-    row per task); the bands are then unfolded into one row per (band,
-    status), statuses with no question included as zero.
+def status_shares(rows: DataFrame, group: str, total: str, extra: dict[str, F.Column] | None = None) -> DataFrame:
+    """Questions per ``group`` value and fixed close status, with each status's share of its group.
+
+    Only rows with one of the five fixed statuses count.  One grouped pass
+    counts every status per group with conditional sums (partially
+    aggregated before the shuffle, so a very common group value costs one
+    row per task); each group is then unfolded into one row per status,
+    statuses with no question included as zero.  ``extra`` adds further
+    per-group aggregates beside the group key.
     """
-    cut_arr = F.lit(cuts).cast("array<bigint>") if cuts else F.array().cast("array<bigint>")
-    rep = F.col("reputation_at_post_creation")
-    rows = posts.where(F.col("open_status").isin(list(STATUS_LEVELS))).select(
-        F.size(F.filter(cut_arr, lambda c: c <= rep)).alias("band"), rep.alias("rep"), "open_status"
+    extra = dict(extra or {})
+    kept = rows.where(F.col("open_status").isin(list(STATUS_LEVELS)))
+    per_group = kept.groupBy(group).agg(
+        *[agg.alias(name) for name, agg in extra.items()],
+        F.count(F.lit(1)).alias(total),
+        *[F.count_if(F.col("open_status") == F.lit(s)).alias(f"_n{i}") for i, s in enumerate(STATUS_LEVELS)],
     )
-    per_band = rows.groupBy("band").agg(
-        F.min("rep").alias("band_low"),
-        F.max("rep").alias("band_high"),
-        F.count(F.lit(1)).alias("band_posts"),
-        *[
-            F.count_if(F.col("open_status") == F.lit(s)).alias(f"_n{i}")
-            for i, s in enumerate(STATUS_LEVELS)
-        ],
-    )
-    unfolded = per_band.select(
-        "band", "band_low", "band_high", "band_posts",
+    unfolded = per_group.select(
+        group, *extra, total,
         F.inline(
             F.array(*[
                 F.struct(F.lit(s).alias("open_status"), F.col(f"_n{i}").alias("n_posts"))
@@ -618,11 +611,23 @@ def status_by_band(posts: DataFrame, cuts: list[int]) -> DataFrame:
         ),
     )
     return unfolded.select(
-        F.col("band").cast("int"), "band_low", "band_high", "open_status", "n_posts", "band_posts",
-        (F.col("n_posts") / F.col("band_posts")).alias("share"),
+        group, *extra, "open_status", "n_posts", total, (F.col("n_posts") / F.col(total)).alias("share")
     )
 
 
+def status_by_band(posts: DataFrame, cuts: list[int]) -> DataFrame:
+    """Close-status shares per reputation band: band ``b`` holds the questions with
+    exactly ``b`` cut points at or below their reputation, so band 0 is the lowest."""
+    cut_arr = F.lit(cuts).cast("array<bigint>") if cuts else F.array().cast("array<bigint>")
+    rep = F.col("reputation_at_post_creation")
+    rows = posts.select(
+        F.size(F.filter(cut_arr, lambda c: c <= rep)).cast("int").alias("band"), rep.alias("rep"), "open_status"
+    )
+    return status_shares(
+        rows, "band", "band_posts", {"band_low": F.min("rep"), "band_high": F.max("rep")}
+    ).select("band", "band_low", "band_high", "open_status", "n_posts", "band_posts", "share")
+
+
 def post_status_by_reputation_band(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Share of each close status within each reputation decile band of the askers.
 
@@ -648,3 +653,30 @@ STATUS_BY_BAND_SQL_TEMPLATE = (
     " CAST(coalesce(c.n, 0) AS DOUBLE) / b.band_posts AS share"
     " FROM b CROSS JOIN s LEFT JOIN c ON c.band = b.band AND c.open_status = s.open_status"
 )
+
+
+def post_status_by_creation_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each close status among the questions posted in each calendar month.
+
+    Tests whether the posting time carries any signal about closing before
+    the creation date is dropped from the features: flat shares across
+    months say it does not.
+    """
+    posts = load_posts(spark, data_dir)
+    rows = posts.select(F.trunc(F.to_date("post_creation_date"), "month").alias("month"), "open_status")
+    return status_shares(rows, "month", "month_posts")
+
+
+POST_STATUS_BY_CREATION_MONTH_SQL = (
+    "WITH r AS (SELECT CAST(date_trunc('month', post_creation_date) AS DATE) AS month, open_status"
+    " FROM forum_posts WHERE open_status IN ("
+    + ", ".join(f"'{s}'" for s in STATUS_LEVELS)
+    + ")), m AS (SELECT month, count(*) AS month_posts FROM r GROUP BY month),"
+    " c AS (SELECT month, open_status, count(*) AS n FROM r GROUP BY month, open_status),"
+    " s AS (SELECT unnest(["
+    + ", ".join(f"'{s}'" for s in STATUS_LEVELS)
+    + "]) AS open_status)"
+    " SELECT m.month, s.open_status, coalesce(c.n, 0) AS n_posts, m.month_posts,"
+    " CAST(coalesce(c.n, 0) AS DOUBLE) / m.month_posts AS share"
+    " FROM m CROSS JOIN s LEFT JOIN c ON c.month = m.month AND c.open_status = s.open_status"
+)

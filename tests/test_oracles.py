@@ -41,6 +41,7 @@ CASES = [
     (posts.post_row_index, posts.POST_ROW_INDEX_SQL),
     (posts.post_head_tail, posts.POST_HEAD_TAIL_SQL),
     (posts.post_tag_counts, posts.POST_TAG_COUNTS_SQL),
+    (posts.post_status_by_creation_month, posts.POST_STATUS_BY_CREATION_MONTH_SQL),
 ]
 
 SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(DATA_ROOT, "odd")) else [])
