@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scalelab.operators.clean import fill_numeric
@@ -87,6 +87,27 @@ def weather_kmeans_assign(spark: SparkSession, data_dir: str, k: int = 4, seed:
     )
 
 
+def weather_cluster_profile(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
+    """Readings per cluster, their share of all readings, and the mean of each measurement.
+
+    Fits the same k-means as :func:`weather_kmeans_assign` on the zero-filled
+    readings and summarises each cluster in one grouped pass (partially
+    aggregated per task, so a cluster holding most readings costs one row
+    per task), which is what names the weather regimes the clusters stand
+    for.
+    """
+    z = zero_filled(load_readings(spark, f"{data_dir}/weather_readings.parquet", spread=True))
+    points = z.withColumn("features", to_vector(F.array(*[F.col(c) for c in MEASURES])))
+    model = kmeans(k, "features", seed).fit(points)
+    per_cluster = model.transform(points).groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("n_readings"), *[F.avg(c).alias(f"mean_{c}") for c in MEASURES]
+    )
+    total = F.sum("n_readings").over(Window.partitionBy())  # k rows only
+    return per_cluster.select(
+        "cluster", "n_readings", (F.col("n_readings") / total).alias("share"), *[f"mean_{c}" for c in MEASURES]
+    )
+
+
 def cost_sweep(spark: SparkSession, readings_path: str, ks=range(2, 10), seed: int = 1) -> DataFrame:
     """(k, cost) for each k on unscaled zero-filled readings."""
     points = feature_points(load_readings(spark, readings_path, spread=True))

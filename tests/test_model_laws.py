@@ -275,3 +275,20 @@ def test_sequence_preparation_uses_training_vocabulary(spark):
     for r in rows:
         expected = [vocab[t] for t in tokens[r["post_id"]] if vocab.get(t, 10000) < 10000][-200:]
         assert r["sequence"] == [0] * (200 - len(expected)) + expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cluster_profile_summarises_the_assignment(spark, scale):
+    d = data_dir(scale)
+    profile = {r["cluster"]: r for r in weather.weather_cluster_profile(spark, d).collect()}
+    cluster_of = {r["row_id"]: r["cluster"] for r in weather.weather_kmeans_assign(spark, d).collect()}
+    members: dict[int, list] = {}
+    for r in weather.weather_zero_fill(spark, d).collect():  # copies of a reading count each time
+        members.setdefault(cluster_of[r["row_id"]], []).append(r)
+    assert set(profile) == set(members)
+    assert sum(p["n_readings"] for p in profile.values()) == sum(len(m) for m in members.values())
+    assert sum(p["share"] for p in profile.values()) == pytest.approx(1.0)
+    for c, rows in members.items():
+        assert profile[c]["n_readings"] == len(rows)
+        for m in weather.MEASURES:
+            assert profile[c][f"mean_{m}"] == pytest.approx(np.mean([r[m] for r in rows]), rel=1e-9, abs=1e-9)
