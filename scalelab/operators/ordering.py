@@ -140,7 +140,9 @@ def exact_split(
 
     Rows are ranked by (hash of seed and key, key) and the first ones become
     ``test``.  Which keys are chosen depends only on the seed; among identical
-    copies of a key, any of them may be picked.
+    copies of a key, any of them may be picked.  The result is read from the
+    checkpoint :func:`row_index` writes, so both parts are materialised and
+    a lost executor recomputes nothing upstream.
     """
     n = df.count() if n_rows is None else n_rows
     n_test = math.ceil(test_size * n - 1e-9)

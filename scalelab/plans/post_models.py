@@ -72,7 +72,9 @@ def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
     key.
     """
     rows = labelled_text(posts).withColumn("label", F.col("status_code").cast("double"))
-    split = exact_split(rows, 0.2, ["post_id"], seed).checkpoint(eager=True)
+    # exact_split numbers the rows over a table it checkpoints itself, so the
+    # split is already materialised in the shared folder; no second copy.
+    split = exact_split(rows, 0.2, ["post_id"], seed)
     train, test = split.where("part = 'train'"), split.where("part = 'test'")
     model = text_classifier("text", "label").fit(train)
     scored = model.transform(test)
@@ -190,7 +192,7 @@ def prepare_post_sequences(
     """
     posts = load_posts(spark, data_dir, spread=True).where(F.col("open_status").isin(list(STATUS_CODES)))
     rows = sequence_rows(posts.withColumn("status_code", status_code_column()), keep=("status_code",))
-    split = exact_split(rows, 0.2, ["post_id"], seed).checkpoint(eager=True)
+    split = exact_split(rows, 0.2, ["post_id"], seed)  # materialised by its own numbering
     vocab = fit_vocabulary(split.where("part = 'train'"), "post_id", "tokens")
     lookup = vocabulary_lookup(vocab, num_words)
     return split.select(
