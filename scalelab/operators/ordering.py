@@ -52,9 +52,10 @@ def row_index(
     ``F.col("n").desc()``.  Unless ``unique`` is true, ties are broken by a
     per-row id taken from the input's own partitions; rows that tie on the key
     are then numbered consecutively in an arbitrary order, which is the
-    intended meaning for identical copies.  The input must be deterministic on
-    recomputation (a scan, or a checkpointed table), as it is read once before
-    the checkpoint.
+    intended meaning for identical copies.  With ties, pass a scan or a
+    checkpointed table: the tie-breaker is the row's position in its input
+    partition, which only those reproduce when a lost task is recomputed (the
+    row order inside a shuffle's output depends on fetch order).
     """
     checkpoint_root(df.sparkSession)
     n_parts = num_partitions or default_parallelism(df.sparkSession)

@@ -25,6 +25,7 @@ from scalelab.operators.features import (
     fit_vocabulary,
     fit_word_vectors,
     to_array,
+    tokens_for_sequences,
     vocabulary_lookup,
 )
 from scalelab.operators.metrics import accuracy, classification_report, confusion_matrix
@@ -69,7 +70,9 @@ def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
 
     The text model is fitted on the training part only.  The post id rides
     along through scoring, so predictions stay attached to their question by
-    key.
+    key.  ``posts`` should be a scan: the split numbers rows in their scan
+    order, and its own range shuffle spreads them over the session's shuffle
+    partitions before the heavy tokenising of the text model.
     """
     rows = labelled_text(posts).withColumn("label", F.col("status_code").cast("double"))
     # exact_split numbers the rows over a table it checkpoints itself, so the
@@ -97,7 +100,7 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _HELD_OUT:
-        preds = text_model_predictions(load_posts(spark, data_dir, spread=True))
+        preds = text_model_predictions(load_posts(spark, data_dir))
         _HELD_OUT[key] = preds.checkpoint(eager=True)
     return _HELD_OUT[key]
 
@@ -188,11 +191,16 @@ def prepare_post_sequences(
 
     The vocabulary is fitted on the training part only and applied to both
     parts; rows whose status is not one of the five fixed statuses are left
-    out.
+    out.  The split numbers the rows of the plain scan (a deterministic
+    input, so a recomputed task numbers them the same way); its range
+    shuffle spreads them, and the text is tokenised after it, on every
+    shuffle partition.
     """
-    posts = load_posts(spark, data_dir, spread=True).where(F.col("open_status").isin(list(STATUS_CODES)))
+    posts = load_posts(spark, data_dir).where(F.col("open_status").isin(list(STATUS_CODES)))
     rows = sequence_rows(posts.withColumn("status_code", status_code_column()), keep=("status_code",))
-    split = exact_split(rows, 0.2, ["post_id"], seed)  # materialised by its own numbering
+    split = exact_split(rows.drop("tokens"), 0.2, ["post_id"], seed).withColumn(
+        "tokens", tokens_for_sequences("text")
+    )
     vocab = fit_vocabulary(split.where("part = 'train'"), "post_id", "tokens")
     lookup = vocabulary_lookup(vocab, num_words)
     return split.select(
