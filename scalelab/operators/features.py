@@ -112,13 +112,16 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Rank every distinct token from 1 by falling count.
 
-    Ties go to the token seen first: the smallest (``key``, 0-based position).
+    Ties go to the token seen first: the smallest (``key``, 0-based position),
+    then the token itself.
     Counting is a partially aggregated group-by; ranking is the distributed
     :func:`row_index` over the distinct tokens.
     """
     exploded = explode_elements(df, tokens, word, keep=(key,), position="_p")
     counts = exploded.groupBy(word).agg(F.count(F.lit(1)).alias(count), F.min(_first_seen(df, key)).alias("_first"))
-    ranked = row_index(counts, [F.col(count).desc(), F.col("_first").asc()], out="_r", unique=True)
+    # The word itself ends the order, so ranks stay total even when differing
+    # rows share a key and two words share a first position.
+    ranked = row_index(counts, [F.col(count).desc(), F.col("_first").asc(), F.col(word).asc()], out="_r", unique=True)
     return ranked.select(word, count, (F.col("_r") + 1).alias(rank))
 
 

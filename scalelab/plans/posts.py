@@ -438,7 +438,7 @@ POST_VOCABULARY_SQL = f"""
 WITH toks AS ({_SEQUENCE_ROWS_SQL}),
 ex AS (SELECT post_id, unnest(tokens) AS word, unnest(range(len(tokens))) AS pos FROM toks)
 SELECT word, count(*) AS n,
-       row_number() OVER (ORDER BY count(*) DESC, min(post_id * 10000000 + pos)) AS rank
+       row_number() OVER (ORDER BY count(*) DESC, min(post_id * 10000000 + pos), word) AS rank
 FROM ex GROUP BY word
 """
 
@@ -457,7 +457,7 @@ POST_SEQUENCES_SQL = f"""
 WITH toks AS ({_SEQUENCE_ROWS_SQL}),
 ex AS (SELECT post_id, unnest(tokens) AS word, unnest(range(len(tokens))) AS pos FROM toks),
 vocab AS (
-  SELECT word, row_number() OVER (ORDER BY count(*) DESC, min(post_id * 10000000 + pos)) AS rank
+  SELECT word, row_number() OVER (ORDER BY count(*) DESC, min(post_id * 10000000 + pos), word) AS rank
   FROM ex GROUP BY word
 ), vmap AS (SELECT map(list(word), list(CAST(rank AS INT))) AS m FROM vocab WHERE rank < 10000),
 coded AS (

@@ -308,7 +308,7 @@ def _vocabulary_by_brute_force(rows):
         for pos, t in enumerate(tokens or []):
             counts[t] += 1
             first[t] = min(first.get(t, (key, pos)), (key, pos))
-    order = sorted(counts, key=lambda t: (-counts[t], first[t]))
+    order = sorted(counts, key=lambda t: (-counts[t], first[t], t))
     return {t: (counts[t], i + 1) for i, t in enumerate(order)}
 
 
@@ -323,6 +323,8 @@ def test_vocabulary_ties_go_to_first_occurrence(spark, key_type):
         (7, None),
         (2**63 - 1, ["v", "x", "y", "z"]),
         (3, []),
+        (9, ["q"]),
+        (9, ["p"]),  # a repeated key with different words: they tie on count and first position
     ]
     rows = [(str(k) if key_type == "string" else k, t) for k, t in raw]
     df = spark.createDataFrame(rows, f"k {key_type}, tokens array<string>")
