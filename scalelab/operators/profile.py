@@ -3,9 +3,10 @@
 Summaries that cover many columns are computed in a single aggregation pass
 and then turned into one row per column with ``inline`` over an array of
 structs, so the table is scanned once no matter how many columns are
-described.  Exact quartiles are computed with a distributed sort
-(:func:`scalelab.operators.ordering.row_index`) rather than an aggregate that
-holds every value of a column in one buffer.
+described.  Exact quartiles never hold a column's values in one buffer: a
+quantile sketch brackets each wanted rank, exact counts confirm the bracket,
+and only the values inside it are numbered with the distributed sort of
+:func:`scalelab.operators.ordering.row_index` (the full sort is the fallback).
 """
 
 from __future__ import annotations
@@ -118,17 +119,9 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _rows_from_struct_array(agg, structs)
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles per column, computed exactly and distributed.
-
-    The p-quantile sits at 0-based position p*(count-1) of the ascending
-    non-null values, between its two nearest values.  All columns are stacked
-    into (column, value) pairs, numbered with one distributed sort, and only
-    the few rows at the needed positions are kept.  Returns one row per
-    column and probability: ``column_name, prob, value``.
-    """
-    spark = df.sparkSession
-    stacked = df.select(
+def _stacked_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column number, value as double) pairs of every non-null value of ``cols``."""
+    return df.select(
         F.inline(
             F.array(
                 *[
@@ -138,32 +131,117 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
             )
         )
     ).where(F.col("_v").isNotNull())
+
+
+def _wanted_ranks(n: int, p: float) -> tuple[int, int, float]:
+    """0-based ranks around position p*(n-1) and the interpolation weight of the upper one."""
+    pos = p * (n - 1)
+    lo = math.floor(pos)
+    return lo, min(lo + 1, n - 1), pos - lo
+
+
+def _values_at_ranks(stacked: DataFrame, ranks: dict[int, set[int]]) -> dict[tuple[int, int], float]:
+    """Exact value at each wanted 0-based rank of each column, by one distributed sort."""
     counts = dict(stacked.groupBy("_col").count().collect())  # one row per column
     starts, running = {}, 0
-    for i in range(len(cols)):
+    for i in sorted(set(counts) | set(ranks)):
         starts[i] = running
         running += counts.get(i, 0)
-    wanted: list[tuple[int, float, int, int, float]] = []
+    positions = sorted({starts[i] + r for i, rs in ranks.items() for r in rs})
+    numbered = row_index(stacked, ["_col", "_v"], out="_pos")
+    picked = {
+        r["_pos"]: r["_v"] for r in numbered.where(F.col("_pos").isin(positions)).select("_pos", "_v").collect()
+    }  # one or two rows per column and probability
+    return {(i, r): picked[starts[i] + r] for i, rs in ranks.items() for r in rs}
+
+
+def exact_quantiles(
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000
+) -> DataFrame:
+    """Linearly interpolated quantiles per column, computed exactly and distributed.
+
+    The p-quantile sits at 0-based position p*(count-1) of the ascending
+    non-null values, between its two nearest values.  Rather than sorting
+    every value, a quantile sketch (one pass) brackets each wanted position
+    in a narrow value range; a second pass counts exactly how many values
+    fall below and inside each bracket; only the values inside the brackets
+    (about 2*count/``accuracy`` per quantile) are then numbered with the
+    distributed sort of :func:`row_index`.  If a bracket misses its
+    position (the sketch's rank error is bounded, so this is rare), the
+    exact full sort is used instead.  Returns one row per column and
+    probability: ``column_name, prob, value``.
+    """
+    spark = df.sparkSession
+    stacked = _stacked_values(df, cols)
+    margin = 3.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    sketch = {
+        r["_col"]: (r["n"], r["q"])
+        for r in stacked.groupBy("_col")
+        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, accuracy).alias("q"))
+        .collect()
+    }  # one row per column
+    wanted = {}  # (column, prob) -> (lo rank, hi rank, weight)
+    windows = {}  # (column, prob) -> (low bound, high bound)
     for i in range(len(cols)):
-        c = counts.get(i, 0)
-        if c == 0:
+        if i not in sketch:
             continue
+        n, q = sketch[i]
+        edge_value = dict(zip(edges, q))
         for p in probs:
-            pos = p * (c - 1)
-            lo = math.floor(pos)
-            hi = min(lo + 1, c - 1)
-            wanted.append((i, p, starts[i] + lo, starts[i] + hi, pos - lo))
-    positions = sorted({w[2] for w in wanted} | {w[3] for w in wanted})
-    numbered = row_index(stacked, ["_col", "_v"], out="_pos")
-    picked = dict(
-        (r["_pos"], r["_v"]) for r in numbered.where(F.col("_pos").isin(positions)).select("_pos", "_v").collect()
-    )  # at most two rows per column and probability
-    rows = [
-        (cols[i], float(p), picked[lo] + frac * (picked[hi] - picked[lo]))
-        for (i, p, lo, hi, frac) in wanted
-    ]
-    empty = [(cols[i], float(p), None) for i in range(len(cols)) if counts.get(i, 0) == 0 for p in probs]
-    return spark.createDataFrame(rows + empty, "column_name string, prob double, value double")
+            wanted[(i, p)] = _wanted_ranks(n, p)
+            windows[(i, p)] = (
+                edge_value[min(1.0, max(0.0, p - margin))],
+                edge_value[min(1.0, max(0.0, p + margin))],
+            )
+    keys = list(windows)
+    inside = [(F.col("_col") == F.lit(i)) & F.col("_v").between(lo, hi) for (i, _), (lo, hi) in windows.items()]
+    below = [(F.col("_col") == F.lit(i)) & (F.col("_v") < F.lit(lo)) for (i, _), (lo, _) in windows.items()]
+    values: dict[tuple[int, int], float] = {}
+    if keys:
+        row = stacked.agg(
+            *[F.count_if(c).alias(f"_b{k}") for k, c in enumerate(below)],
+            *[F.count_if(c).alias(f"_i{k}") for k, c in enumerate(inside)],
+        ).first()
+        covered = all(
+            row[f"_b{k}"] <= wanted[w][0] and wanted[w][1] < row[f"_b{k}"] + row[f"_i{k}"]
+            for k, w in enumerate(keys)
+        )
+        if covered:
+            # A bracket whose ends are one value (a heavily repeated value spans
+            # the wanted ranks) needs no numbering.  The others number only
+            # their own values: bracket k's values are tagged k, so rank r of
+            # its column is position r - below_k among them.
+            open_ = [k for k, w in enumerate(keys) if windows[w][0] != windows[w][1]]
+            for k, w in enumerate(keys):
+                if k not in open_:
+                    for r in (wanted[w][0], wanted[w][1]):
+                        values[(w[0], r)] = windows[w][0]
+            if open_:
+                tagged = explode_elements(
+                    stacked, F.filter(F.array(*[F.when(inside[k], F.lit(k)) for k in open_]),
+                                      lambda x: x.isNotNull()), "_w", keep=("_v",)
+                ).select(F.col("_w").alias("_col"), "_v")
+                local = {k: {wanted[keys[k]][0] - row[f"_b{k}"], wanted[keys[k]][1] - row[f"_b{k}"]} for k in open_}
+                at = _values_at_ranks(tagged, local)
+                for k in open_:
+                    w = keys[k]
+                    for r in (wanted[w][0], wanted[w][1]):
+                        values[(w[0], r)] = at[(k, r - row[f"_b{k}"])]
+        else:
+            ranks: dict[int, set[int]] = {}
+            for (i, _), (lo, hi, _) in wanted.items():
+                ranks.setdefault(i, set()).update((lo, hi))
+            values = _values_at_ranks(stacked, ranks)
+    rows = []
+    for i, c in enumerate(cols):
+        for p in probs:
+            if (i, p) not in wanted:
+                rows.append((c, float(p), None))
+                continue
+            lo, hi, frac = wanted[(i, p)]
+            rows.append((c, float(p), values[(i, lo)] + frac * (values[(i, hi)] - values[(i, lo)])))
+    return spark.createDataFrame(rows, "column_name string, prob double, value double")
 
 
 def describe_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -158,3 +158,27 @@ def test_pipeline_save_load_and_r_squared(spark):
     assert pred == pytest.approx(slope * x + intercept, rel=1e-9, abs=1e-9)
     expected = 1 - np.sum((y - pred) ** 2) / np.sum((y - y.mean()) ** 2)
     assert r_squared(load_pipeline(path).transform(df), "y", "prediction") == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("accuracy", [10, 200, 10000])
+def test_exact_quantiles_match_numpy_with_a_hot_value(spark, accuracy):
+    from scalelab.operators.profile import _stacked_values, _values_at_ranks, exact_quantiles
+
+    rng = np.random.default_rng(11)
+    n = 6000
+    a = rng.normal(size=n).round(2)
+    a[: n // 3] = 0.5  # a third of all values are one value
+    b = rng.integers(-50, 50, size=n).astype(float)
+    rows = [(float(x), None if i % 7 == 0 else float(y)) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {(r["column_name"], r["prob"]): r["value"] for r in exact_quantiles(df, ["a", "b"], probs, accuracy).collect()}
+    present = {"a": a, "b": np.array([r[1] for r in rows if r[1] is not None])}
+    for c, xs in present.items():
+        for p in probs:
+            assert got[(c, p)] == pytest.approx(np.percentile(xs, p * 100), rel=1e-12, abs=1e-12)
+    # The full-sort path used when a bracket misses its rank gives the same values.
+    ranks = {0: {0, n // 2, n - 1}}
+    full = _values_at_ranks(_stacked_values(df, ["a"]), ranks)
+    s = np.sort(a)
+    assert [full[(0, r)] for r in sorted(ranks[0])] == [s[0], s[n // 2], s[n - 1]]
