@@ -140,9 +140,12 @@ def _wanted_ranks(n: int, p: float) -> tuple[int, int, float]:
     return lo, min(lo + 1, n - 1), pos - lo
 
 
-def _values_at_ranks(stacked: DataFrame, ranks: dict[int, set[int]]) -> dict[tuple[int, int], float]:
+def _values_at_ranks(
+    stacked: DataFrame, ranks: dict[int, set[int]], counts: dict[int, int] | None = None
+) -> dict[tuple[int, int], float]:
     """Exact value at each wanted 0-based rank of each column, by one distributed sort."""
-    counts = dict(stacked.groupBy("_col").count().collect())  # one row per column
+    if counts is None:
+        counts = dict(stacked.groupBy("_col").count().collect())  # one row per column
     starts, running = {}, 0
     for i in sorted(set(counts) | set(ranks)):
         starts[i] = running
@@ -155,8 +158,14 @@ def _values_at_ranks(stacked: DataFrame, ranks: dict[int, set[int]]) -> dict[tup
     return {(i, r): picked[starts[i] + r] for i, rs in ranks.items() for r in rs}
 
 
+# Below this many values in all, numbering every value costs fewer jobs than
+# bracketing the wanted ranks first.
+SORT_ALL_BELOW = 1_000_000
+
+
 def exact_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000,
+    sort_all_below: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per column, computed exactly and distributed.
 
@@ -168,8 +177,9 @@ def exact_quantiles(
     (about 2*count/``accuracy`` per quantile) are then numbered with the
     distributed sort of :func:`row_index`.  If a bracket misses its
     position (the sketch's rank error is bounded, so this is rare), the
-    exact full sort is used instead.  Returns one row per column and
-    probability: ``column_name, prob, value``.
+    exact full sort is used instead; inputs of at most ``sort_all_below``
+    values (default :data:`SORT_ALL_BELOW`) use the full sort directly.
+    Returns one row per column and probability: ``column_name, prob, value``.
     """
     spark = df.sparkSession
     stacked = _stacked_values(df, cols)
@@ -195,6 +205,9 @@ def exact_quantiles(
                 edge_value[min(1.0, max(0.0, p + margin))],
             )
     keys = list(windows)
+    limit = SORT_ALL_BELOW if sort_all_below is None else sort_all_below
+    if sum(n for n, _ in sketch.values()) <= limit:
+        keys = []  # small input: the plain sort below costs fewer jobs than the brackets
     inside = [(F.col("_col") == F.lit(i)) & F.col("_v").between(lo, hi) for (i, _), (lo, hi) in windows.items()]
     below = [(F.col("_col") == F.lit(i)) & (F.col("_v") < F.lit(lo)) for (i, _), (lo, _) in windows.items()]
     values: dict[tuple[int, int], float] = {}
@@ -223,16 +236,16 @@ def exact_quantiles(
                                       lambda x: x.isNotNull()), "_w", keep=("_v",)
                 ).select(F.col("_w").alias("_col"), "_v")
                 local = {k: {wanted[keys[k]][0] - row[f"_b{k}"], wanted[keys[k]][1] - row[f"_b{k}"]} for k in open_}
-                at = _values_at_ranks(tagged, local)
+                at = _values_at_ranks(tagged, local, {k: row[f"_i{k}"] for k in open_})
                 for k in open_:
                     w = keys[k]
                     for r in (wanted[w][0], wanted[w][1]):
                         values[(w[0], r)] = at[(k, r - row[f"_b{k}"])]
-        else:
-            ranks: dict[int, set[int]] = {}
-            for (i, _), (lo, hi, _) in wanted.items():
-                ranks.setdefault(i, set()).update((lo, hi))
-            values = _values_at_ranks(stacked, ranks)
+    if wanted and not values:
+        ranks: dict[int, set[int]] = {}
+        for (i, _), (lo, hi, _) in wanted.items():
+            ranks.setdefault(i, set()).update((lo, hi))
+        values = _values_at_ranks(stacked, ranks, {i: n for i, (n, _) in sketch.items()})
     rows = []
     for i, c in enumerate(cols):
         for p in probs:
