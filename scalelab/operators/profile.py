@@ -183,31 +183,26 @@ def exact_quantiles(
     """
     spark = df.sparkSession
     stacked = _stacked_values(df, cols)
-    margin = 3.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
-    sketch = {
-        r["_col"]: (r["n"], r["q"])
-        for r in stacked.groupBy("_col")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, accuracy).alias("q"))
-        .collect()
-    }  # one row per column
-    wanted = {}  # (column, prob) -> (lo rank, hi rank, weight)
+    counts = dict(stacked.groupBy("_col").count().collect())  # one row per column
+    limit = SORT_ALL_BELOW if sort_all_below is None else sort_all_below
+    wanted = {  # (column, prob) -> (lo rank, hi rank, weight)
+        (i, p): _wanted_ranks(counts[i], p) for i in range(len(cols)) if counts.get(i) for p in probs
+    }
     windows = {}  # (column, prob) -> (low bound, high bound)
-    for i in range(len(cols)):
-        if i not in sketch:
-            continue
-        n, q = sketch[i]
-        edge_value = dict(zip(edges, q))
-        for p in probs:
-            wanted[(i, p)] = _wanted_ranks(n, p)
+    if sum(counts.values()) > limit:
+        margin = 3.0 / accuracy
+        edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+        sketch = {
+            r["_col"]: r["q"]
+            for r in stacked.groupBy("_col").agg(F.percentile_approx("_v", edges, accuracy).alias("q")).collect()
+        }  # one row per column
+        for (i, p) in wanted:
+            edge_value = dict(zip(edges, sketch[i]))
             windows[(i, p)] = (
                 edge_value[min(1.0, max(0.0, p - margin))],
                 edge_value[min(1.0, max(0.0, p + margin))],
             )
     keys = list(windows)
-    limit = SORT_ALL_BELOW if sort_all_below is None else sort_all_below
-    if sum(n for n, _ in sketch.values()) <= limit:
-        keys = []  # small input: the plain sort below costs fewer jobs than the brackets
     inside = [(F.col("_col") == F.lit(i)) & F.col("_v").between(lo, hi) for (i, _), (lo, hi) in windows.items()]
     below = [(F.col("_col") == F.lit(i)) & (F.col("_v") < F.lit(lo)) for (i, _), (lo, _) in windows.items()]
     values: dict[tuple[int, int], float] = {}
@@ -245,7 +240,7 @@ def exact_quantiles(
         ranks: dict[int, set[int]] = {}
         for (i, _), (lo, hi, _) in wanted.items():
             ranks.setdefault(i, set()).update((lo, hi))
-        values = _values_at_ranks(stacked, ranks, {i: n for i, (n, _) in sketch.items()})
+        values = _values_at_ranks(stacked, ranks, counts)
     rows = []
     for i, c in enumerate(cols):
         for p in probs:
