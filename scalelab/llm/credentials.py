@@ -189,8 +189,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", m
         "left",
     )
     # Longer values first, so that none is cut by a shorter one inside it.
-    values = F.array_sort("live", lambda a, b: F.length(b) - F.length(a))
-    clean = F.when(F.col("live").isNull(), F.col(f"d.{text}")).otherwise(
+    values = F.array_sort("l.live", lambda a, b: F.length(b) - F.length(a))
+    clean = F.when(F.col("l.live").isNull(), F.col(f"d.{text}")).otherwise(
         F.aggregate(values, F.col(f"d.{text}"), lambda t, v: F.replace(t, v, F.lit("[SECRET]")))
     )
     redacted = joined.select(*[clean.alias(c) if c == text else F.col(f"d.`{c}`") for c in docs.columns])

@@ -165,10 +165,10 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     )
     keyed = docs.withColumn("_text_hash", row_key()["text_hash"]).alias("d")
     joined = keyed.join(
-        copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("_text_hash") == F.col("text_hash"))
+        copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d._text_hash") == F.col("c.text_hash"))
     )
-    return joined.where("copies > 0").select(
-        *[F.col(f"d.`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")
+    return joined.where("c.copies > 0").select(
+        *[F.col(f"d.`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("c.copies").cast("int"))).alias("_copy")
     ).drop("_copy")
 
 
