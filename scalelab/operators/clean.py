@@ -24,7 +24,7 @@ def drop_header_rows(df: DataFrame, c: str, header_value: str) -> DataFrame:
     equals ``header_value``.  The not-equal test also drops rows where ``c``
     is null.
     """
-    return df.where(F.regexp_replace(F.col(c), "\r$", "") != F.lit(header_value))
+    return df.where(F.regexp_replace(F.col(c), r"\r\z", "") != F.lit(header_value))
 
 
 def drop_empty_text(df: DataFrame, c: str) -> DataFrame:

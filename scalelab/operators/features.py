@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-import pandas as pd
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, IntegralType
+from pyspark.sql.types import IntegralType
 
 from scalelab.functions.arrays import explode_elements, pad_left
 from scalelab.functions.text import sequence_tokens
 from scalelab.operators.ordering import row_index
+from scalelab.session import fresh_path
 
 
 def frequency_index(
@@ -28,22 +30,25 @@ def frequency_index(
     """Code the non-null values of ``c`` from 0.0 by falling row count.
 
     Equal counts order by the value's text ascending (so "10" precedes "2").
-    Returns the small label table ``(c, count_col, out)``; join it back to the
-    rows with :func:`apply_index`.  The distinct values are ranked with the
-    distributed :func:`row_index`, so many labels never meet in one task.
+    Returns the label table ``(c, count_col, out)``; join it back to the rows
+    with :func:`apply_index`.  The distinct values are ranked with the
+    distributed :func:`row_index`, so many labels never meet in one task.  The
+    table is staged as Parquet: its size is then known when a join with it is
+    planned, and a small one is broadcast instead of shuffling the rows.
     """
     counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(count_col))
     tie = F.col(c).cast("string") if tie_as_text else F.col(c)
     ranked = row_index(counts, [F.col(count_col).desc(), tie.asc()], out="_idx", unique=True)
-    return ranked.select(c, count_col, F.col("_idx").cast("double").alias(out))
+    path = fresh_path(df.sparkSession, "labels")
+    ranked.select(c, count_col, F.col("_idx").cast("double").alias(out)).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def apply_index(df: DataFrame, labels: DataFrame, c: str, out: str) -> DataFrame:
     """Attach the code of ``c`` from a :func:`frequency_index` table.
 
-    A plain equi-join: adaptive execution turns it into a broadcast join when
-    the label table measures small at run time, and keeps a shuffle join when
-    it does not.
+    A plain equi-join: the planner broadcasts a label table below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles only for larger ones.
     """
     return df.join(labels.select(c, out), c, "left")
 
@@ -131,18 +136,24 @@ def vocabulary_lookup(vocab: DataFrame, num_words: int, word: str = "word", rank
     Only ranks below ``num_words`` are kept, so the lookup table holds at most
     ``num_words - 1`` entries - a bound fixed by the parameter, not by the
     data - and is broadcast once to every executor.  Spark's map lookup scans
-    keys one by one, so the table is applied as a hashed dictionary inside an
-    Arrow-batched pandas UDF: a narrow step, with no shuffle of the tokens.
+    keys one by one, so all tokens of a batch are looked up at once in an Arrow
+    hash index: a narrow step, with no shuffle of the tokens.
     """
     spark = vocab.sparkSession
     rows = vocab.where(F.col(rank) < F.lit(num_words)).select(word, rank).collect()
-    table = spark.sparkContext.broadcast({r[word]: int(r[rank]) for r in rows})
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def known_ranks(tokens: pd.Series) -> pd.Series:
-        lookup = table.value
-        return pd.Series(
-            [None if ts is None else [lookup[t] for t in ts if t in lookup] for ts in tokens]
+    rows.sort(key=lambda r: r[rank])
+    words = pa.array([r[word] for r in rows], pa.string())
+    ranks = np.array([r[rank] for r in rows], dtype=np.int32)
+    table = spark.sparkContext.broadcast((words, ranks))
+
+    @F.arrow_udf("array<int>")
+    def known_ranks(tokens: pa.Array) -> pa.Array:
+        words, ranks = table.value
+        places = pc.index_in(tokens.flatten(), value_set=words)
+        known = np.concatenate([[0], np.cumsum(pc.is_valid(places).to_numpy(zero_copy_only=False))])
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy())])
+        return pa.ListArray.from_arrays(
+            pa.array(known[ends].astype(np.int32)), pa.array(ranks[places.drop_null().to_numpy()]), mask=tokens.is_null()
         )
 
     return known_ranks
@@ -154,6 +165,13 @@ def encode_sequences(tokens: str | Column, lookup, maxlen: int) -> Column:
     return pad_left(lookup(t), maxlen, 0)
 
 
+def pad_to_power_of_two(ranks: Column) -> Column:
+    """Pad left with 0 to the next power of two of the row's own length; nothing is cut."""
+    length = F.greatest(F.size(ranks), F.lit(1))
+    missing = F.pow(F.lit(2.0), F.ceil(F.log2(length) - 1e-12)).cast("int") - F.size(ranks)
+    return F.concat(F.array_repeat(F.lit(0), missing), ranks)
+
+
 def tokens_for_sequences(text: str | Column) -> Column:
     """Token array used by :func:`fit_vocabulary` and :func:`encode_sequences`."""
     return sequence_tokens(text)

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark import StorageLevel, cloudpickle
@@ -23,9 +24,9 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import predict_batch_udf
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,28 +73,46 @@ def kmeans(k: int, features: str = "features", seed: int = 1, max_iter: int = 20
     return KMeans(k=k, featuresCol=features, seed=seed, maxIter=max_iter, distanceMeasure="euclidean")
 
 
-def kmeans_cost_sweep(df: DataFrame, features: str, ks: Iterable[int], seed: int = 1) -> list[tuple[int, float]]:
-    """Within-cluster squared error for each k; the features are persisted once for all fits."""
+def kmeans_cost(model: KMeansModel, df: DataFrame, features: str) -> float:
+    """Sum of squared distances from each row to the nearest of the model's final centres."""
+    centres = F.lit([[float(v) for v in c] for c in model.clusterCenters()]).cast("array<array<double>>")
+    nearest = F.element_at(centres, F.col("prediction") + 1)
+    squares = F.zip_with(vector_to_array(features), nearest, lambda x, c: (x - c) * (x - c))
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
+    return float(model.transform(df).agg(F.sum(distance)).first()[0])
+
+
+def _kmeans_sweep(
+    df: DataFrame, features: str, ks: Iterable[int], seed: int, parallelism: int, measure: Callable
+) -> list[tuple[int, float]]:
+    """``measure(model, data)`` for each k; the features are persisted once for all fits.
+
+    ``parallelism`` fits run at a time, so that small fits fill the cluster.
+    """
     data = df.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return [(k, float(kmeans(k, features, seed).fit(data).summary.trainingCost)) for k in ks]
+        data.count()
+        with ThreadPool(parallelism) as pool:
+            return pool.map(lambda k: (k, measure(kmeans(k, features, seed).fit(data), data)), ks)
     finally:
         data.unpersist()
 
 
+def kmeans_cost_sweep(
+    df: DataFrame, features: str, ks: Iterable[int], seed: int = 1, parallelism: int = 4
+) -> list[tuple[int, float]]:
+    """Within-cluster squared error for each k."""
+    return _kmeans_sweep(df, features, ks, seed, parallelism, lambda model, data: kmeans_cost(model, data, features))
+
+
 def kmeans_silhouette_sweep(
-    df: DataFrame, features: str, ks: Iterable[int], seed: int = 1
+    df: DataFrame, features: str, ks: Iterable[int], seed: int = 1, parallelism: int = 4
 ) -> list[tuple[int, float]]:
-    """Silhouette of each k's clustering; the features are persisted once for all fits."""
-    data = df.select(features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = []
-        for k in ks:
-            assigned = kmeans(k, features, seed).fit(data).transform(data)
-            out.append((k, float(silhouette(assigned, features, "prediction"))))
-        return out
-    finally:
-        data.unpersist()
+    """Silhouette of each k's clustering."""
+    return _kmeans_sweep(
+        df, features, ks, seed, parallelism,
+        lambda model, data: float(silhouette(model.transform(data), features, "prediction")),
+    )
 
 
 def text_classifier(

@@ -129,6 +129,29 @@ def random_split(
     return df.withColumn(out, expr)
 
 
+_DIGITS = ((47, 0xFFFF), (31, 0xFFFF), (15, 0xFFFF), (0, 0x7FFF))  # 63 bits, highest first
+
+
+def _hash_at_rank(hashes: DataFrame, c: str, rank: int) -> tuple[int, int]:
+    """The value at a 0-based rank among non-negative 63-bit hashes, and how many are smaller.
+
+    Works like looking up a number digit by digit: each pass counts the rows
+    per 16-bit digit, at most 65,536 counts, and keeps the digit that holds the
+    rank.
+    """
+    value, smaller = 0, 0
+    for shift, mask in _DIGITS:
+        same = F.shiftright(F.col(c), shift + mask.bit_length()) == (value >> (shift + mask.bit_length()))
+        digit = F.shiftright(F.col(c), shift).bitwiseAND(F.lit(mask))
+        counts = hashes.where(same).groupBy(digit.alias("digit")).count().collect()
+        for row in sorted(counts):
+            if smaller + row["count"] > rank:
+                value |= row["digit"] << shift
+                break
+            smaller += row["count"]
+    return value, smaller
+
+
 def exact_split(
     df: DataFrame,
     test_size: float,
@@ -139,23 +162,25 @@ def exact_split(
 ) -> DataFrame:
     """Hold out exactly ``ceil(test_size * n)`` rows, chosen by a seeded hash.
 
-    Rows are ranked by (hash of seed and key, key) and the first ones become
-    ``test``.  Which keys are chosen depends only on the seed; among identical
-    copies of a key, any of them may be picked.  The result is read from the
-    checkpoint :func:`row_index` writes, so both parts are materialised and
-    a lost executor recomputes nothing upstream.
+    The rows whose key hashes lowest become ``test``.  The hash that separates
+    the parts is found from the key columns alone, and rows are then marked in
+    place, so nothing else is moved.  Only rows that share the separating hash,
+    which are copies of one key, are numbered to split them.  Which keys are
+    chosen depends only on the seed.
     """
     n = df.count() if n_rows is None else n_rows
     n_test = math.ceil(test_size * n - 1e-9)
-    order_key = "_split_order"
-    ranked = row_index(
-        df.withColumn(order_key, F.xxhash64(F.lit(seed), *[F.col(c) for c in key])),
-        [order_key, *key],
-        out="_split_rank",
-    )
-    return ranked.withColumn(
-        out, F.when(F.col("_split_rank") < F.lit(n_test), F.lit("test")).otherwise(F.lit("train"))
-    ).drop(order_key, "_split_rank")
+    if n_test <= 0 or n_test >= n:
+        return df.withColumn(out, F.lit("train" if n_test <= 0 else "test"))
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), 1)
+    edge, smaller = _hash_at_rank(df.select(order.alias("_order")), "_order", n_test - 1)
+    at_edge = df.where(order == edge)
+    marked = F.when(order <= edge, F.lit("test")).otherwise(F.lit("train"))
+    if smaller + at_edge.count() == n_test:
+        return df.withColumn(out, marked)
+    numbered = row_index(at_edge, list(key), out="_split_rank")
+    part = F.when(F.col("_split_rank") < n_test - smaller, F.lit("test")).otherwise(F.lit("train"))
+    return df.where(order != edge).withColumn(out, marked).unionByName(numbered.withColumn(out, part).drop("_split_rank"))
 
 
 def resample(

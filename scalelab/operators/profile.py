@@ -158,14 +158,8 @@ def _values_at_ranks(
     return {(i, r): picked[starts[i] + r] for i, rs in ranks.items() for r in rs}
 
 
-# Below this many values in all, numbering every value costs fewer jobs than
-# bracketing the wanted ranks first.
-SORT_ALL_BELOW = 1_000_000
-
-
 def exact_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000,
-    sort_all_below: int | None = None,
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000
 ) -> DataFrame:
     """Linearly interpolated quantiles per column, computed exactly and distributed.
 
@@ -177,19 +171,17 @@ def exact_quantiles(
     (about 2*count/``accuracy`` per quantile) are then numbered with the
     distributed sort of :func:`row_index`.  If a bracket misses its
     position (the sketch's rank error is bounded, so this is rare), the
-    exact full sort is used instead; inputs of at most ``sort_all_below``
-    values (default :data:`SORT_ALL_BELOW`) use the full sort directly.
+    exact full sort is used instead.
     Returns one row per column and probability: ``column_name, prob, value``.
     """
     spark = df.sparkSession
     stacked = _stacked_values(df, cols)
     counts = dict(stacked.groupBy("_col").count().collect())  # one row per column
-    limit = SORT_ALL_BELOW if sort_all_below is None else sort_all_below
     wanted = {  # (column, prob) -> (lo rank, hi rank, weight)
         (i, p): _wanted_ranks(counts[i], p) for i in range(len(cols)) if counts.get(i) for p in probs
     }
     windows = {}  # (column, prob) -> (low bound, high bound)
-    if sum(counts.values()) > limit:
+    if wanted:
         margin = 3.0 / accuracy
         edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
         sketch = {

@@ -18,7 +18,7 @@ from scalelab.operators.models import linear_regression, load_pipeline, save_mod
 from scalelab.operators.ordering import random_split
 from scalelab.operators.profile import describe
 from scalelab.session import fresh_path
-from scalelab.sources.files import read_table
+from scalelab.sources.files import read_table, write_parquet
 
 NUMERIC = ("mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin")
 BASE_FEATURES = ("cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year")
@@ -68,9 +68,14 @@ def car_feature_sets(cars: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vectors, rejected.select("car_id")
 
 
-def car_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature vector per complete car."""
-    vectors, _ = car_feature_sets(load_cars(spark, data_dir))
+def car_feature_vectors(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Feature vector per complete car.
+
+    The ids of the cars set aside are written to ``rejected_path``, by default a
+    fresh ``rejected_cars`` folder below the checkpoint folder.
+    """
+    vectors, rejected = car_feature_sets(load_cars(spark, data_dir))
+    write_parquet(rejected, rejected_path or fresh_path(spark, "rejected_cars"))
     return vectors
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scalelab.functions.arrays import explode_elements
 from scalelab.functions.text import split_words
+from scalelab.operators.clean import drop_empty_text
 from scalelab.operators.profile import approx_distinct, word_count
 from scalelab.sources.files import read_counts, read_table, read_text, write_counts
 
@@ -46,3 +47,17 @@ SELECT word, count(*) AS count FROM (
   SELECT unnest(regexp_split_to_array(value, '[ \t\n\r\f]+')) AS word FROM corpus_lines
 ) WHERE word <> '' GROUP BY word
 """
+
+
+def corpus_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and tokens of each file, empty lines left out."""
+    lines = drop_empty_text(load_lines(spark, data_dir), "value")
+    tokens = F.size(split_words("value")).cast("bigint")
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(tokens).alias("n_tokens"))
+
+
+CORPUS_FILE_SIZES_SQL = r"""
+SELECT file_name, count(*) AS n_lines,
+       CAST(sum(len(list_filter(regexp_split_to_array(value, '[ \t\n\r\f]+'), lambda t: t <> ''))) AS BIGINT) AS n_tokens
+FROM corpus_lines WHERE value <> '' GROUP BY file_name
+"""

@@ -19,7 +19,7 @@ from scalelab.operators.metrics import accuracy, confusion_matrix, log_loss
 from scalelab.operators.models import perceptron_scorer, save_model, tensor_classifier
 from scalelab.operators.ordering import resample
 from scalelab.session import fresh_path
-from scalelab.sources.files import read_table
+from scalelab.sources.files import read_table, table_version, write_parquet
 
 SIDE = 28
 N_PIXELS = SIDE * SIDE
@@ -40,9 +40,15 @@ def tensor_sets(images: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def digit_tensor_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid images with pixels scaled to [0, 1]."""
-    valid, _ = tensor_sets(load_images(spark, data_dir))
+def digit_tensor_scale(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Valid images with pixels scaled to [0, 1].
+
+    The malformed images' ids and numbers of values are written to
+    ``rejected_path``, by default a fresh ``rejected_images`` folder below the
+    checkpoint folder.
+    """
+    valid, rejected = tensor_sets(load_images(spark, data_dir))
+    write_parquet(rejected, rejected_path or fresh_path(spark, "rejected_images"))
     return valid.select("image_id", "split", "features")
 
 
@@ -98,12 +104,17 @@ def score_images(valid: DataFrame, model_path: str) -> DataFrame:
     return valid.withColumn("probabilities", scorer("features")).withColumn("predicted", argmax("probabilities"))
 
 
-_TRAINED: dict[tuple[str, str], str] = {}
+_TRAINED: dict[tuple[str, str, int], str] = {}
+
+
+def _training_key(spark: SparkSession, data_dir: str) -> tuple[str, str, int]:
+    """Tells apart applications, tables, and versions of a table rewritten meanwhile."""
+    return spark.sparkContext.applicationId, data_dir, table_version(spark, f"{data_dir}/digit_images.parquet")
 
 
 def trained_model_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the digit model trained on ``data_dir`` in this application, training it once."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _training_key(spark, data_dir)
     if key not in _TRAINED:
         path = fresh_path(spark, "digit_model")
         train_digit_model(spark, load_images(spark, data_dir, spread=True), path)
@@ -115,7 +126,7 @@ def digit_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and evaluate the digit classifier; one row of counts, loss and accuracy."""
     path = fresh_path(spark, "digit_model")
     result = train_digit_model(spark, load_images(spark, data_dir, spread=True), path)
-    _TRAINED[(spark.sparkContext.applicationId, data_dir)] = path
+    _TRAINED[_training_key(spark, data_dir)] = path
     return result
 
 
@@ -129,13 +140,17 @@ def digit_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_resampled_predict(
     spark: SparkSession, data_dir: str, rounds: int = 10, size: int = 50_000, seed: int = 7
 ) -> DataFrame:
-    """Ten rounds of 50,000 draws with replacement from the valid training images, scored."""
+    """Ten rounds of 50,000 draws with replacement from the valid training images, scored.
+
+    Ids are drawn first; only the images drawn are then scored, each once.
+    """
     path = trained_model_path(spark, data_dir)
     valid, _ = tensor_sets(load_images(spark, data_dir, spread=True))
     train = valid.where(F.col("split") == "train")
-    predicted = score_images(train, path).select("image_id", "predicted")
-    draws = resample(predicted, size, rounds, seed, ["image_id"])
-    return draws.select("round_no", "draw_no", "image_id", "predicted")
+    draws = resample(train.select("image_id"), size, rounds, seed, ["image_id"])
+    drawn = train.join(draws.select("image_id").distinct(), "image_id", "left_semi")
+    scored = score_images(drawn, path).select("image_id", "predicted")
+    return draws.join(scored, "image_id").select("round_no", "draw_no", "image_id", "predicted")
 
 
 def digit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

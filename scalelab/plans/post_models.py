@@ -12,26 +12,22 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.functions.arrays import probability_columns
 from scalelab.functions.text import split_whitespace
 from scalelab.operators.clean import STATUS_CODES
 from scalelab.operators.features import (
-    encode_sequences,
     fit_vocabulary,
     fit_word_vectors,
+    pad_to_power_of_two,
     to_array,
-    tokens_for_sequences,
     vocabulary_lookup,
 )
 from scalelab.operators.metrics import accuracy, classification_report, confusion_matrix
 from scalelab.operators.models import decision_tree, probabilities_array, text_classifier
 from scalelab.operators.ordering import exact_split, random_split
-from scalelab.session import default_parallelism
 from scalelab.plans.posts import (
     load_posts,
     post_text_with_tags,
@@ -39,6 +35,8 @@ from scalelab.plans.posts import (
     sequence_rows,
     status_code_column,
 )
+from scalelab.session import default_parallelism
+from scalelab.sources.files import table_version
 
 N_STATUS = len(STATUS_CODES)
 SPLIT_SEED = 42
@@ -70,13 +68,9 @@ def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
 
     The text model is fitted on the training part only.  The post id rides
     along through scoring, so predictions stay attached to their question by
-    key.  ``posts`` should be a scan: the split numbers rows in their scan
-    order, and its own range shuffle spreads them over the session's shuffle
-    partitions before the heavy tokenising of the text model.
+    key.
     """
     rows = labelled_text(posts).withColumn("label", F.col("status_code").cast("double"))
-    # exact_split numbers the rows over a table it checkpoints itself, so the
-    # split is already materialised in the shared folder; no second copy.
     split = exact_split(rows, 0.2, ["post_id"], seed)
     train, test = split.where("part = 'train'"), split.where("part = 'test'")
     model = text_classifier("text", "label").fit(train)
@@ -89,7 +83,7 @@ def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
     )
 
 
-_HELD_OUT: dict[tuple[str, str], DataFrame] = {}
+_HELD_OUT: dict[tuple[str, str, int], DataFrame] = {}
 
 
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +92,9 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     The predictions are checkpointed to the shared folder, so the report,
     the probabilities and the confusion matrix read one fitted model's output.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    # The version tells a table that was rewritten meanwhile from the one predicted before.
+    version = table_version(spark, f"{data_dir}/forum_posts.parquet")
+    key = (spark.sparkContext.applicationId, data_dir, version)
     if key not in _HELD_OUT:
         preds = text_model_predictions(load_posts(spark, data_dir))
         _HELD_OUT[key] = preds.checkpoint(eager=True)
@@ -126,53 +122,53 @@ def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def post_word_vectors(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """100-dimensional skip-gram vectors over all prepared text, averaged per question."""
-    prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
-    words = prepared.select("post_id", split_whitespace("text").alias("words"))
-    partitions, _ = word_vector_plan(spark, words)
-    model = fit_word_vectors(words, "words", size=100, min_count=0, seed=seed, partitions=partitions)
-    return model.transform(words).select("post_id", to_array("_w2v").alias("embedding"))
+#: Words are hashed into this many buckets, each with its own vector.  That bounds
+#: the model, which lives on the driver and goes to every executor; no word is dropped.
+WORD_BUCKETS = 1 << 18
+WORD_EPOCHS = 5
 
 
-WORDS_PER_PARTITION = 200_000
-WORDS_TO_SEE = 2_000_000
-MAX_EPOCHS = 5
+def word_buckets(text: str = "text") -> Column:
+    """Each word of the text as the number of its bucket, in order."""
+    return F.transform(split_whitespace(text), lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("string"))
 
 
-def word_vector_plan(spark: SparkSession, words: DataFrame, column: str = "words") -> tuple[int, int]:
-    """(partitions, epochs) for word-vector training, sized from the number of words.
+def embed(model, rows: DataFrame) -> DataFrame:
+    """Add the mean vector of each row's words.
 
-    Each partition trains on its own share of sentences and the results are
-    averaged, so a partition needs enough words to learn from: one partition
-    per ``WORDS_PER_PARTITION`` words, at most one per shuffle partition.
-    Small inputs get extra passes until about ``WORDS_TO_SEE`` words have
-    been seen, at most ``MAX_EPOCHS``.
+    The words are sorted first, so rows with the same words get equal vectors
+    to the last digit.
     """
-    n_words = words.agg(F.sum(F.size(column))).first()[0] or 0
-    partitions = max(1, min(default_parallelism(spark), n_words // WORDS_PER_PARTITION))
-    epochs = max(1, min(MAX_EPOCHS, math.ceil(WORDS_TO_SEE / max(n_words, 1))))
-    return partitions, epochs
+    return model.transform(rows.withColumn("words", F.sort_array("words")))
 
 
-def classify_posts_embedding_tree(
-    spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, min_count: int = 5
-) -> DataFrame:
+def post_word_vectors(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """100-dimensional skip-gram vectors over all prepared text, averaged per question."""
+    prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
+    words = prepared.select("post_id", word_buckets().alias("words"))
+    model = fit_word_vectors(
+        words, "words", size=100, seed=seed, partitions=default_parallelism(spark), max_iter=WORD_EPOCHS
+    )
+    return embed(model, words).select("post_id", to_array("_w2v").alias("embedding"))
+
+
+def classify_posts_embedding_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Word vectors and a depth-5 tree fitted on ~70% of prepared questions; held-out error."""
     prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
     rows = random_split(
-        prepared.select("post_id", "open_status_cat", split_whitespace("text").alias("words")),
-        [0.7, 0.3], ["post_id"], seed,
-    ).checkpoint(eager=True)
-    train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
-    partitions, epochs = word_vector_plan(spark, train)
+        prepared.select("post_id", "open_status_cat", word_buckets().alias("words")), [0.7, 0.3], ["post_id"], seed
+    )
     vectors = fit_word_vectors(
-        train, "words", size=100, min_count=min_count, seed=1, partitions=partitions, max_iter=epochs
+        rows.where("part = 'train'"), "words", size=100, seed=1, partitions=default_parallelism(spark), max_iter=WORD_EPOCHS
     )
-    tree = decision_tree("_w2v", "open_status_cat", depth=5, seed=1).fit(vectors.transform(train))
-    scored = tree.transform(vectors.transform(test))
-    acc = accuracy(scored, "open_status_cat", "prediction")
-    counts = dict(rows.groupBy("part").count().collect())
+    # The tree reads its input several times; each text is embedded once.
+    embedded = embed(vectors, rows).select("part", "open_status_cat", "_w2v").persist()
+    try:
+        tree = decision_tree("_w2v", "open_status_cat", depth=5, seed=1).fit(embedded.where("part = 'train'"))
+        acc = accuracy(tree.transform(embedded.where("part = 'test'")), "open_status_cat", "prediction")
+        counts = dict(embedded.groupBy("part").count().collect())
+    finally:
+        embedded.unpersist()
     return spark.createDataFrame(
         [(counts.get("train", 0), counts.get("test", 0), acc, None if acc is None else 1.0 - acc)],
         "rows_train bigint, rows_test bigint, accuracy double, test_error double",
@@ -185,25 +181,20 @@ def classify_posts_embedding_tree(
 
 
 def prepare_post_sequences(
-    spark: SparkSession, data_dir: str, num_words: int = 10000, maxlen: int = 200, seed: int = SPLIT_SEED
+    spark: SparkSession, data_dir: str, num_words: int = 10000, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Split 80/20, code labels by the fixed table, emit padded word-rank sequences.
 
     The vocabulary is fitted on the training part only and applied to both
     parts; rows whose status is not one of the five fixed statuses are left
-    out.  The split numbers the rows of the plain scan (a deterministic
-    input, so a recomputed task numbers them the same way); its range
-    shuffle spreads them, and the text is tokenised after it, on every
-    shuffle partition.
+    out.  Each sequence holds every known word of its question and is padded
+    left to the next power of two of its own length, so batches of similar
+    lengths form without one long question widening all rows.
     """
     posts = load_posts(spark, data_dir).where(F.col("open_status").isin(list(STATUS_CODES)))
     rows = sequence_rows(posts.withColumn("status_code", status_code_column()), keep=("status_code",))
-    split = exact_split(rows.drop("tokens"), 0.2, ["post_id"], seed).withColumn(
-        "tokens", tokens_for_sequences("text")
-    )
+    split = exact_split(rows, 0.2, ["post_id"], seed)
     vocab = fit_vocabulary(split.where("part = 'train'"), "post_id", "tokens")
     lookup = vocabulary_lookup(vocab, num_words)
-    return split.select(
-        "post_id", "part", "status_code", encode_sequences("tokens", lookup, maxlen).alias("sequence")
-    )
-
+    ranks = split.select("post_id", "part", "status_code", lookup(F.col("tokens")).alias("ranks"))
+    return ranks.select("post_id", "part", "status_code", pad_to_power_of_two(F.col("ranks")).alias("sequence"))

@@ -88,17 +88,13 @@ def stage_posts(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
     The export is read with the fixed :data:`POSTS_SCHEMA`; header lines read
     as data (and rows without a status) are dropped; the rows are written to
     ``out_path`` as Parquet, failing if it exists, and read back from there.
-    A multiline CSV file is read by one task, so an export of fewer files
-    than the session's shuffle partitions is spread over them before the
-    write (later jobs then scan evenly sized files); an export already in
-    many files is written as read, without a shuffle.
+    A multiline CSV file is read by one task, so its rows are dealt to the
+    session's shuffle partitions before the write, and later jobs scan evenly
+    sized files.
     """
     export = read_csv_multiline(spark, csv_path, schema=POSTS_SCHEMA, header=True)
     kept = drop_header_rows(export, "open_status", HEADER_STATUS)
-    wanted = default_parallelism(spark)
-    if export.rdd.getNumPartitions() < wanted:
-        kept = kept.repartition(wanted)
-    write_parquet(kept, out_path)
+    write_parquet(kept.repartition(default_parallelism(spark)), out_path)
     return read_parquet(spark, out_path)
 
 
@@ -214,13 +210,13 @@ def post_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per text and label column, before and after null tags become one space."""
     posts = load_posts(spark, data_dir)
     cols = [*TEXT_COLS, *TAG_COLS, "open_status"]
-    before = null_counts(posts, cols)
-    return before.select(
-        "column_name",
-        F.col("nulls").alias("nulls_before"),
-        F.when(F.col("column_name").isin(list(TAG_COLS)), F.lit(0).cast("bigint"))
-        .otherwise(F.col("nulls"))
-        .alias("nulls_after"),
+    filled = posts.select(*cols, *[fill_tag(c).alias(f"filled {c}") for c in TAG_COLS])
+    counted = null_counts(filled, filled.columns)
+    is_filled = F.startswith("column_name", F.lit("filled "))
+    name = F.when(is_filled, F.substring("column_name", 8, 100)).otherwise(F.col("column_name"))
+    before = F.max(F.when(~is_filled, F.col("nulls")))
+    return counted.groupBy(name.alias("column_name")).agg(
+        before.alias("nulls_before"), F.coalesce(F.max(F.when(is_filled, F.col("nulls"))), before).alias("nulls_after")
     )
 
 

@@ -5,8 +5,8 @@ with a missing value read as zero.  The sweeps fit k-means for a range of k
 over features that are persisted once, so each fit iterates over cached data.
 
 Run the cost sweep as an application with
-``spark-submit -m scalelab.plans.weather <readings.parquet>`` (or
-``python -m scalelab.plans.weather``); it prints one JSON line per k.
+``spark-submit --py-files scalelab.zip scalelab/plans/weather.py <readings.parquet>``
+(or ``python -m scalelab.plans.weather``); it prints one JSON line per k.
 """
 
 from __future__ import annotations
@@ -28,13 +28,8 @@ MEASURES = (
 )
 
 
-# Rows a k-means task should hold before the readings are spread wider: every
-# iteration is a job, so on small tables extra tasks cost more than they save.
-ROWS_PER_FIT_TASK = 100_000
-
-
 def load_readings(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, path, spread, rows_per_task=ROWS_PER_FIT_TASK)
+    return read_table(spark, path, spread)
 
 
 def zero_filled(readings: DataFrame) -> DataFrame:

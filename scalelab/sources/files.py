@@ -109,30 +109,23 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, spread: bool = False, rows_per_task: int = 1) -> DataFrame:
-    """Read a Parquet table; with ``spread``, over more tasks when the scan is under-split.
-
-    A table stored as a few large row groups is read by a few tasks, which
-    would then do all the per-row work alone.  Jobs with heavy per-row work
-    (tokenising, scoring, iterative fitting) ask for ``spread``: when the
-    scan yields fewer splits than ``spark.sql.shuffle.partitions``, the rows
-    are spread by a round-robin repartition (deterministic on retry; filters
-    and column pruning still reach the scan) over as many tasks as give each
-    at least ``rows_per_task`` rows, at most the shuffle partitions.  Tables
-    that already arrive in enough splits are returned as read, and
-    aggregating jobs never pay for the extra exchange.  Iterative jobs pass a
-    large ``rows_per_task``: each of their passes is a job whose fixed cost
-    grows with the number of tasks, so small tables stay in few partitions.
+def read_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """Read a Parquet table, as many tasks as it has splits.
+
+    A table stored as a few large row groups is read by a few tasks.  Jobs with
+    heavy work per row pass ``spread``; where the session sets
+    ``spark.scalelab.spreadTasks``, their rows are then dealt to that many
+    tasks.  Tables in many files need no such setting.
     """
     df = spark.read.parquet(path)
-    if spread:
-        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        have = df.rdd.getNumPartitions()
-        if have < wanted:
-            target = wanted if rows_per_task <= 1 else min(wanted, max(1, df.count() // rows_per_task))
-            if target > have:
-                df = df.repartition(target)
-    return df
+    tasks = spark.conf.get("spark.scalelab.spreadTasks", None) if spread else None
+    return df.repartition(int(tasks)) if tasks else df
+
+
+def table_version(spark: SparkSession, path: str) -> int:
+    """A number that changes when the files of a Parquet table are replaced."""
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+    return files.agg(F.sum(F.hash("file_path", "file_modification_time").cast("long"))).first()[0] or 0
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:

@@ -16,6 +16,7 @@ from scalelab.functions.arrays import argmax, one_hot, pad_left, scale_tensor
 from scalelab.functions.text import concat_text, merge_tags, sequence_tokens, split_words, trim_spaces
 from scalelab.operators.clean import drop_header_rows, fill_numeric, map_labels
 from scalelab.operators.features import (
+    apply_index,
     encode_sequences,
     fit_vocabulary,
     frequency_index,
@@ -27,9 +28,11 @@ from scalelab.operators.metrics import binary_summary, classification_report, co
 from scalelab.operators.models import perceptron_forward, read_perceptron, perceptron_scorer, tensor_classifier
 from scalelab.operators.ordering import exact_split, resample, row_index
 from scalelab.operators.profile import exact_quantiles, null_counts, pivot_counts, word_count
+from scalelab.plans import cars, digits
 from scalelab.plans.corpus import count_words_in_folder
 from scalelab.plans.posts import POSTS_SCHEMA, stage_posts
 from scalelab.sources.files import read_json, write_csv, write_json_lines
+from tests.conftest import data_dir
 
 
 def _one(spark, value, ddl="v string"):
@@ -135,6 +138,39 @@ def test_exact_split_sizes(spark):
         assert sum(r["part"] == "test" for r in rows) == math.ceil(size * 101)
 
 
+def test_exact_split_moves_no_text(spark):
+    df = spark.range(500).select("id", F.lit("text").alias("text"))
+    plan = exact_split(df, 0.2, ["id"], 42)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "ExistingRDD" not in plan
+
+
+def test_header_rows_lose_one_carriage_return_only(spark):
+    df = spark.createDataFrame([("OpenStatus",), ("OpenStatus\r",), ("OpenStatus\r\r",), ("open",)], "s string")
+    assert [r["s"] for r in drop_header_rows(df, "s", "OpenStatus").collect()] == ["OpenStatus\r\r", "open"]
+
+
+def test_small_label_table_is_broadcast_and_text_stays_in_place(spark):
+    posts = spark.range(2000).select((F.col("id") % 5).cast("string").alias("status"), F.repeat(F.lit("x"), 900).alias("body"))
+    labels = frequency_index(posts, "status")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = apply_index(posts, labels, "status", "index")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_rejected_rows_are_kept(spark, tmp_path):
+    d = data_dir("odd")
+    kept = cars.car_feature_vectors(spark, d, f"{tmp_path}/cars").count()
+    assert kept + spark.read.parquet(f"{tmp_path}/cars").count() == cars.load_cars(spark, d).count()
+    kept = digits.digit_tensor_scale(spark, d, f"{tmp_path}/images").count()
+    rejected = spark.read.parquet(f"{tmp_path}/images")
+    assert rejected.columns == ["image_id", "n_values"] and rejected.where("n_values = 784").count() == 0
+    assert kept + rejected.count() == digits.load_images(spark, d).count()
+
+
 def test_resample_exact_size_and_valid_ids(spark):
     df = spark.createDataFrame([(i * 10,) for i in range(37)], "image_id long")
     draws = resample(df, 1000, 3, 7, ["image_id"]).collect()

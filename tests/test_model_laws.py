@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scalelab.operators.features import fit_word_vectors
+from scalelab.operators.models import kmeans, kmeans_cost
 from scalelab.operators.ordering import exact_split, random_split
 from scalelab.plans import cars, corpus, diabetes, posts, post_models, weather
 from tests.conftest import data_dir
@@ -100,6 +102,20 @@ def test_kmeans_cost_sweep_laws(spark):
     assert all(0 <= r["cost"] <= total * (1 + 1e-9) for r in rows)
 
 
+def test_kmeans_cost_belongs_to_the_final_centres(spark):
+    points = weather.feature_points(weather.load_readings(spark, f"{D}/weather_readings.parquet"))
+    model = kmeans(5, max_iter=2).fit(points)  # stopped long before it settles
+    pts = np.array([r["features"].toArray() for r in points.collect()])
+    centres = np.array(model.clusterCenters())
+    exact = ((pts[:, None, :] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum()
+    assert kmeans_cost(model, points, "features") == pytest.approx(exact, rel=1e-9)
+
+
+def test_cost_sweep_runs_as_an_application(spark, capsys):
+    weather.main([f"{data_dir('sf0.001')}/weather_readings.parquet"])
+    assert len([line for line in capsys.readouterr().out.splitlines() if line.startswith('{"k"')]) == 8
+
+
 def test_silhouette_sweep_laws(spark):
     rows = weather.weather_silhouette_sweep(spark, data_dir("sf0.001")).collect()
     assert [r["k"] for r in rows] == list(range(2, 15))
@@ -140,12 +156,20 @@ def test_word_vectors_laws(spark):
     assert all(len(set(v)) == 1 for v in by_id.values())
 
 
+def test_word_order_does_not_change_the_embedding(spark):
+    rows = posts.load_posts(spark, data_dir("sf0.001")).where("title IS NOT NULL").select(post_models.word_buckets("title").alias("words"))
+    model = fit_word_vectors(rows, "words", size=10)
+    forward = post_models.embed(model, rows).select("_w2v").collect()
+    assert forward == post_models.embed(model, rows.select(F.reverse("words").alias("words"))).select("_w2v").collect()
+
+
 def test_embedding_tree_beats_majority(spark):
     r = post_models.classify_posts_embedding_tree(spark, D).first()
     prepared = posts.prepare_posts(posts.load_posts(spark, D)).where("text IS NOT NULL").count()
     assert r["rows_train"] + r["rows_test"] == prepared
     assert r["test_error"] == pytest.approx(1 - r["accuracy"])
-    assert r["accuracy"] > 0.6
+    counts = posts.prepare_posts(posts.load_posts(spark, D)).where("text IS NOT NULL").groupBy("open_status_cat").count()
+    assert r["accuracy"] > counts.agg(F.max("count")).first()[0] / prepared
 
 
 def test_random_split_depends_only_on_key(spark):
@@ -258,7 +282,7 @@ def test_mileage_model_survives_save_and_load(spark, tmp_path):
 
 def test_sequence_preparation_uses_training_vocabulary(spark):
     rows = post_models.prepare_post_sequences(spark, D).collect()
-    assert all(len(r["sequence"]) == 200 for r in rows)
+    assert max(len(r["sequence"]) for r in rows) > 256  # long questions keep all their words
     assert sum(r["part"] == "test" for r in rows) == math.ceil(0.2 * len(rows))
     assert all(r["status_code"] in range(5) for r in rows)
     base = posts.sequence_rows(posts.load_posts(spark, D))
@@ -273,8 +297,9 @@ def test_sequence_preparation_uses_training_vocabulary(spark):
     ranked = sorted(counts, key=lambda t: (-counts[t], first[t]))
     vocab = {t: i + 1 for i, t in enumerate(ranked)}
     for r in rows:
-        expected = [vocab[t] for t in tokens[r["post_id"]] if vocab.get(t, 10000) < 10000][-200:]
-        assert r["sequence"] == [0] * (200 - len(expected)) + expected
+        expected = [vocab[t] for t in tokens[r["post_id"]] if vocab.get(t, 10000) < 10000]
+        width = 1 << max(len(expected) - 1, 0).bit_length()
+        assert r["sequence"] == [0] * (width - len(expected)) + expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -172,14 +172,12 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark, accuracy):
     rows = [(float(x), None if i % 7 == 0 else float(y)) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows, "a double, b double").repartition(5)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
-    bracketed = exact_quantiles(df, ["a", "b"], probs, accuracy, sort_all_below=0).collect()
-    sorted_all = exact_quantiles(df, ["a", "b"], probs, accuracy).collect()  # small input: full sort
+    bracketed = exact_quantiles(df, ["a", "b"], probs, accuracy).collect()
     present = {"a": a, "b": np.array([r[1] for r in rows if r[1] is not None])}
-    for result in (bracketed, sorted_all):
-        got = {(r["column_name"], r["prob"]): r["value"] for r in result}
-        for c, xs in present.items():
-            for p in probs:
-                assert got[(c, p)] == pytest.approx(np.percentile(xs, p * 100), rel=1e-12, abs=1e-12)
+    got = {(r["column_name"], r["prob"]): r["value"] for r in bracketed}
+    for c, xs in present.items():
+        for p in probs:
+            assert got[(c, p)] == pytest.approx(np.percentile(xs, p * 100), rel=1e-12, abs=1e-12)
     # The full-sort path used when a bracket misses its rank gives the same values.
     ranks = {0: {0, n // 2, n - 1}}
     full = _values_at_ranks(_stacked_values(df, ["a"]), ranks)

@@ -6,13 +6,15 @@ import os
 
 import pytest
 
-from scalelab.plans import cars, corpus, diabetes, digits, people, posts, weather
+from scalelab.plans import cars, corpus, diabetes, digits, documents, people, posts, weather
 from tests.conftest import DATA_ROOT, assert_matches_sql, data_dir
 
 CASES = [
     (weather.weather_zero_fill, weather.WEATHER_ZERO_FILL_SQL),
     (weather.weather_standard_scale, weather.WEATHER_STANDARD_SCALE_SQL),
     (corpus.corpus_word_counts, corpus.WORD_COUNT_SQL),
+    (corpus.corpus_file_sizes, corpus.CORPUS_FILE_SIZES_SQL),
+    (documents.document_label_coverage, documents.DOCUMENT_LABEL_COVERAGE_SQL),
     (diabetes.diabetes_quartiles, diabetes.DIABETES_QUARTILES_SQL),
     (digits.digit_tensor_scale, digits.DIGIT_TENSOR_SCALE_SQL),
     (digits.digit_one_hot, digits.DIGIT_ONE_HOT_SQL),
