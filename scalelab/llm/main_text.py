@@ -142,9 +142,13 @@ def tag_costs(pages: DataFrame, html_column: str = "html", rows: int = SAMPLE_PA
 
     A tag costs the logarithm of how much likelier it is outside articles than
     inside, but a hundredth of a word at least and ``MOST_COST`` words at most.
+    The sample is the pages whose hash is lowest; the bound is found from the
+    hashes alone, so no page is moved.
     """
     marked = pages.where(F.rlike(html_column, F.lit("(?i)<(article|main)[\\s>]")))
-    sample = marked.select(html_column).orderBy(F.xxhash64(html_column)).limit(rows)
+    page_hash = F.xxhash64(html_column)
+    bound = marked.select(page_hash.alias("hash")).distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    sample = marked.where(page_hash <= F.lit(bound)).select(html_column)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
