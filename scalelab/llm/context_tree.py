@@ -45,7 +45,7 @@ RARE = 2.0**-20
 #: Words with at least this share of all tokens are known to every task: at most 262,144.
 COMMON = 2.0**-18
 #: Bytes of text whose contexts are worked on together.
-CHUNK = 4_000_000
+CHUNK = 1_500_000
 
 
 def byte_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
