@@ -38,17 +38,6 @@ def has_shape(c: str | Column, *shape: int) -> Column:
     return F.coalesce(F.size(_col(c)) == F.lit(size), F.lit(False)) & _col(c).isNotNull()
 
 
-def elementwise_add(a: str | Column, b: str | Column) -> Column:
-    """Add two arrays element by element (shorter one padded with null)."""
-    return F.zip_with(_col(a), _col(b), lambda x, y: x + y)
-
-
-def squared_trig(c: str | Column, fn: str = "sin") -> Column:
-    """sin(x)^2 or tan(x)^2 of a numeric column."""
-    f = {"sin": F.sin, "tan": F.tan, "cos": F.cos}[fn]
-    return F.pow(f(_col(c)), F.lit(2.0))
-
-
 def array_sum(c: str | Column) -> Column:
     """Sum of a numeric array as a double."""
     return F.aggregate(_col(c), F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double"))

@@ -42,11 +42,6 @@ def fill_numeric(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> Data
     )
 
 
-def fill_strings(df: DataFrame, cols: Sequence[str], value: str = " ") -> DataFrame:
-    """Replace null by ``value`` in the given string columns."""
-    return df.fillna({c: value for c in cols})
-
-
 def code_map(mapping: Mapping[str, int]) -> Column:
     """A literal map column from label to code."""
     keys = list(mapping)
@@ -59,26 +54,6 @@ def map_labels(c: str | Column, mapping: Mapping[str, int] = STATUS_CODES) -> Co
     return F.when(col.isNotNull(), F.try_element_at(code_map(mapping), col)).cast("int")
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep and reorder columns (pruned at the scan)."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove columns."""
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace computed columns in one projection; nulls propagate."""
-    return df.withColumns(dict(exprs))
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows where the predicate is true; a null comparison drops the row."""
-    return df.where(predicate)
-
-
 def attach_by_key(df: DataFrame, other: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Put columns of ``other`` beside each row of ``df`` by key, never by position."""
     return df.join(other, key if isinstance(key, str) else list(key), "left")

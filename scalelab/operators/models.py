@@ -25,7 +25,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -253,17 +253,3 @@ def probabilities_array(c: str = "probability") -> F.Column:
     from pyspark.ml.functions import vector_to_array
 
     return vector_to_array(F.col(c), "float64")
-
-
-def assembler(cols: Sequence[str], out: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
-
-
-def fit_pipeline(stages: Sequence, df: DataFrame) -> PipelineModel:
-    """Fit stages in order; the fitted stages are on ``model.stages``."""
-    return Pipeline(stages=list(stages)).fit(df)
-
-
-def predict(model, df: DataFrame) -> DataFrame:
-    """Add ``prediction`` (and ``rawPrediction``/``probability`` for classifiers)."""
-    return model.transform(df)

@@ -92,12 +92,6 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataF
     return df.orderBy(*_sort_cols(order_by)).limit(n)
 
 
-def last_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    """The last ``n`` rows in ascending key order."""
-    desc = [F.col(c).desc() for c in order_by]
-    return df.orderBy(*desc).limit(n).orderBy(*order_by)
-
-
 def uniform_hash(seed: int, *cols: str | Column) -> Column:
     """A value in [0, 1) fixed by the seed and the given columns."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -22,16 +22,6 @@ from scalelab.functions.text import split_words
 from scalelab.operators.ordering import row_index
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: number of rows and number of columns."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(len(df.columns)).cast("int").alias("n_columns"))
-
-
-def count_non_null(c: str) -> Column:
-    """Aggregate: values of ``c`` that are not null."""
-    return F.count(F.col(c))
-
-
 def count_distinct(c: str) -> Column:
     """Aggregate: distinct non-null values of ``c``."""
     return F.count_distinct(F.col(c))
@@ -47,11 +37,6 @@ def distinct_values(df: DataFrame, c: str) -> DataFrame:
     return df.select(c).distinct()
 
 
-def group_count(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
-    """Rows per key; a null key is its own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-
-
 def ranked_counts(
     df: DataFrame,
     key: str,
@@ -70,11 +55,6 @@ def ranked_counts(
     return ranked.select(key, count_col, (F.col("_rank0") + 1).cast("int").alias(rank_col))
 
 
-def column_range(df: DataFrame, c: str, lo: str = "min", hi: str = "max") -> DataFrame:
-    """One row: least and greatest value of ``c``."""
-    return df.agg(F.min(c).alias(lo), F.max(c).alias(hi))
-
-
 def _rows_from_struct_array(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*structs)))
 
@@ -309,17 +289,3 @@ def approx_distinct(c: str | Column, rsd: float = 0.01) -> Column:
 def approx_quantiles(c: str, probs: Sequence[float], accuracy: int = 10000) -> Column:
     """One-pass quantile sketch; rank error at most n / ``accuracy``."""
     return F.percentile_approx(F.col(c), list(probs), accuracy)
-
-
-def value_counts(df: DataFrame, c: str, where: Column | str | None = None) -> DataFrame:
-    """Non-null values of ``c`` with their row counts and 1-based rank, most frequent first.
-
-    An optional filter applies before counting.
-    """
-    rows = df if where is None else df.where(where)
-    return ranked_counts(rows, c, count_col="count", rank_col="rank")
-
-
-def count_distinct_rows(df: DataFrame, cols: Sequence[str]) -> int:
-    """Distinct combinations of ``cols``, null counted as a value."""
-    return df.select(*cols).distinct().count()

@@ -26,7 +26,7 @@ from scalelab.operators.features import (
     vocabulary_lookup,
 )
 from scalelab.operators.metrics import accuracy, classification_report, confusion_matrix
-from scalelab.operators.models import decision_tree, probabilities_array, text_classifier
+from scalelab.operators.models import decision_tree, load_pipeline, probabilities_array, save_model, text_classifier
 from scalelab.operators.ordering import exact_split, random_split
 from scalelab.plans.posts import (
     load_posts,
@@ -35,7 +35,7 @@ from scalelab.plans.posts import (
     sequence_rows,
     status_code_column,
 )
-from scalelab.session import default_parallelism
+from scalelab.session import default_parallelism, fresh_path
 from scalelab.sources.files import table_version
 
 N_STATUS = len(STATUS_CODES)
@@ -63,18 +63,17 @@ def labelled_text(posts: DataFrame) -> DataFrame:
     return kept.select("post_id", post_text_with_tags().alias("text"), status_code_column().alias("status_code"))
 
 
-def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+def text_model_predictions(posts: DataFrame, model_path: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Held-out questions (exactly ceil(0.2 n)) with true code, predicted code and probabilities.
 
-    The text model is fitted on the training part only.  The post id rides
-    along through scoring, so predictions stay attached to their question by
-    key.
+    The text model is fitted on the training part only, saved to
+    ``model_path`` and loaded from there to score.  The post id rides along
+    through scoring, so predictions stay attached to their question by key.
     """
     rows = labelled_text(posts).withColumn("label", F.col("status_code").cast("double"))
     split = exact_split(rows, 0.2, ["post_id"], seed)
-    train, test = split.where("part = 'train'"), split.where("part = 'test'")
-    model = text_classifier("text", "label").fit(train)
-    scored = model.transform(test)
+    save_model(text_classifier("text", "label").fit(split.where("part = 'train'")), model_path)
+    scored = load_pipeline(model_path).transform(split.where("part = 'test'"))
     return scored.select(
         "post_id",
         F.col("status_code").alias("label"),
@@ -83,11 +82,11 @@ def text_model_predictions(posts: DataFrame, seed: int = SPLIT_SEED) -> DataFram
     )
 
 
-_HELD_OUT: dict[tuple[str, str, int], DataFrame] = {}
+_TRAINED: dict[tuple[str, str, int], tuple[str, DataFrame]] = {}
 
 
-def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text model's held-out predictions for ``data_dir``, fitted once per application.
+def _trained(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Folder and held-out predictions of the text model for ``data_dir``, fitted once per application.
 
     The predictions are checkpointed to the shared folder, so the report,
     the probabilities and the confusion matrix read one fitted model's output.
@@ -95,10 +94,20 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     # The version tells a table that was rewritten meanwhile from the one predicted before.
     version = table_version(spark, f"{data_dir}/forum_posts.parquet")
     key = (spark.sparkContext.applicationId, data_dir, version)
-    if key not in _HELD_OUT:
-        preds = text_model_predictions(load_posts(spark, data_dir))
-        _HELD_OUT[key] = preds.checkpoint(eager=True)
-    return _HELD_OUT[key]
+    if key not in _TRAINED:
+        path = fresh_path(spark, "post_text_model")
+        _TRAINED[key] = path, text_model_predictions(load_posts(spark, data_dir), path).checkpoint(eager=True)
+    return _TRAINED[key]
+
+
+def text_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the saved text model trained on ``data_dir``."""
+    return _trained(spark, data_dir)[0]
+
+
+def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text model's predictions for the questions it was not trained on."""
+    return _trained(spark, data_dir)[1]
 
 
 def post_text_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:

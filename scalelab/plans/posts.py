@@ -380,11 +380,11 @@ def post_tags_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # White space as Java's Unicode \s sees it, spelled out for engines whose \s is ASCII-only.
-_WS_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+UNICODE_SPACE_SQL = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 MERGED_TAGS_SQL_EXPR = (
     "regexp_replace(lower("
     + " || ' ' || ".join(f"coalesce({t}, ' ')" for t in TAG_COLS)
-    + f"), '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')"
+    + f"), '^{UNICODE_SPACE_SQL}+|{UNICODE_SPACE_SQL}+$', '', 'g')"
 )
 
 POST_TAGS_MERGED_SQL = f"SELECT post_id, {MERGED_TAGS_SQL_EXPR} AS tags FROM forum_posts"
@@ -423,7 +423,7 @@ def post_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SEQ_FILTER_SQL = "'!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~' || chr(9) || chr(10)"
-_SEQUENCE_ROWS_SQL = f"""
+SEQUENCE_ROWS_SQL = f"""
   SELECT post_id,
          list_filter(string_split(translate(lower(title || ' ' || body_markdown || ' ' || {MERGED_TAGS_SQL_EXPR}),
                                             {_SEQ_FILTER_SQL}, repeat(' ', 34)), ' '), lambda x: x <> '') AS tokens
@@ -431,7 +431,7 @@ _SEQUENCE_ROWS_SQL = f"""
 """
 
 POST_VOCABULARY_SQL = f"""
-WITH toks AS ({_SEQUENCE_ROWS_SQL}),
+WITH toks AS ({SEQUENCE_ROWS_SQL}),
 ex AS (SELECT post_id, unnest(tokens) AS word, unnest(range(len(tokens))) AS pos FROM toks)
 SELECT word, count(*) AS n,
        row_number() OVER (ORDER BY count(*) DESC, min(post_id * 10000000 + pos), word) AS rank
@@ -450,7 +450,7 @@ def post_sequences(
 
 
 POST_SEQUENCES_SQL = f"""
-WITH toks AS ({_SEQUENCE_ROWS_SQL}),
+WITH toks AS ({SEQUENCE_ROWS_SQL}),
 ex AS (SELECT post_id, unnest(tokens) AS word, unnest(range(len(tokens))) AS pos FROM toks),
 vocab AS (
   SELECT word, row_number() OVER (ORDER BY count(*) DESC, min(post_id * 10000000 + pos), word) AS rank
@@ -538,6 +538,12 @@ def post_text_with_tags() -> F.Column:
 # ---------------------------------------------------------------------------
 
 
+def tidy_tags() -> F.Column:
+    """The distinct tags in column order, lowercased and stripped; empty if there are none."""
+    cleaned = F.transform(F.array(*[F.col(t) for t in TAG_COLS]), lambda t: strip_whitespace(lowercase(t)))
+    return F.array_distinct(F.filter(cleaned, lambda t: t.isNotNull() & (t != F.lit(""))))
+
+
 def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per tag, tags lowercased and stripped, ranked by count then tag.
 
@@ -546,15 +552,13 @@ def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     dominate the export and folds the spelling variants of a tag together.
     """
     posts = load_posts(spark, data_dir)
-    cleaned = F.transform(F.array(*[F.col(t) for t in TAG_COLS]), lambda t: strip_whitespace(lowercase(t)))
-    tags = F.array_distinct(F.filter(cleaned, lambda t: t.isNotNull() & (t != F.lit(""))))
-    return ranked_counts(explode_elements(posts, tags, "tag"), "tag", count_col="n_posts")
+    return ranked_counts(explode_elements(posts, tidy_tags(), "tag"), "tag", count_col="n_posts")
 
 
 POST_TAG_COUNTS_SQL = f"""
 WITH t AS (
   SELECT unnest(list_distinct(list_filter(
-           [{", ".join(f"regexp_replace(lower({t}), '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')" for t in TAG_COLS)}],
+           [{", ".join(f"regexp_replace(lower({t}), '^{UNICODE_SPACE_SQL}+|{UNICODE_SPACE_SQL}+$', '', 'g')" for t in TAG_COLS)}],
            lambda x: x IS NOT NULL AND x <> ''))) AS tag
   FROM forum_posts
 )

@@ -103,6 +103,38 @@ def weather_cluster_profile(spark: SparkSession, data_dir: str, k: int = 4, seed
     )
 
 
+def weather_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, temperature, pressure, humidity, wind and rain per station and day.
+
+    A reading sent twice counts once; missing measurements are skipped.
+    """
+    readings = load_readings(spark, f"{data_dir}/weather_readings.parquet")
+    measured = {c: F.when(~F.isnan(c), F.col(c)) for c in MEASURES}
+    return (
+        readings.dropDuplicates(["row_id"]).withColumns(measured)
+        .groupBy("station_id", F.to_date("reading_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.min("air_temp").alias("temp_min"), F.avg("air_temp").alias("temp_mean"), F.max("air_temp").alias("temp_max"),
+            F.avg("air_pressure").alias("pressure_mean"), F.avg("relative_humidity").alias("humidity_mean"),
+            F.max("max_wind_speed").alias("wind_max"), F.sum("rain_accumulation").alias("rain_total"),
+        )
+    )
+
+
+WEATHER_STATION_DAYS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (row_id) station_id, CAST(reading_ts AS DATE) AS day,
+         {", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in MEASURES)}
+  FROM weather_readings
+)
+SELECT station_id, day, count(*) AS n_readings, min(air_temp) AS temp_min, avg(air_temp) AS temp_mean,
+       max(air_temp) AS temp_max, avg(air_pressure) AS pressure_mean, avg(relative_humidity) AS humidity_mean,
+       max(max_wind_speed) AS wind_max, sum(rain_accumulation) AS rain_total
+FROM r GROUP BY station_id, day
+"""
+
+
 def cost_sweep(spark: SparkSession, readings_path: str, ks=range(2, 10), seed: int = 1) -> DataFrame:
     """(k, cost) for each k on unscaled zero-filled readings."""
     points = feature_points(load_readings(spark, readings_path, spread=True))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current as files arrive.
 
-All three jobs read a folder as a file stream, keep their progress in a
+All jobs read a folder as a file stream, keep their progress in a
 checkpoint folder and can be stopped and restarted from it at any time:
 
 * :func:`start_word_counts` and :func:`start_status_counts` keep running
@@ -11,9 +11,10 @@ checkpoint folder and can be stopped and restarted from it at any time:
   its value in the newest epoch that touched it.  :func:`snapshot_counts`
   folds the epochs written so far into one table, so reads of a
   long-running stream scan that table plus the epochs after it.
-* :func:`start_prepared_posts` appends prepared questions to a Parquet
-  folder through the file sink, whose commit log makes each input row land
-  exactly once.
+* :func:`start_prepared_posts` and :func:`start_post_predictions` append
+  prepared questions, or their predicted close status, to a Parquet folder
+  through the file sink, whose commit log makes each input row land exactly
+  once.
 
 No watermark is set: counts and prepared rows do not depend on event time,
 so late rows are processed like any other.
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from scalelab.functions.arrays import argmax
 from scalelab.operators.clean import map_labels
+from scalelab.operators.models import load_pipeline, probabilities_array
 from scalelab.operators.profile import word_count
-from scalelab.plans.posts import post_text
+from scalelab.plans.posts import post_text, post_text_with_tags
 
 
 def _epoch_writer(output_dir: str) -> Callable[[DataFrame, int], None]:
@@ -153,17 +156,12 @@ def prepared_stream(posts: DataFrame) -> DataFrame:
     )
 
 
-def start_prepared_posts(
-    spark: SparkSession, source_dir: str, schema: StructType, checkpoint_dir: str, output_dir: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+def _start_append(
+    rows: DataFrame, checkpoint_dir: str, output_dir: str, available_now: bool, name: str
 ) -> StreamingQuery:
-    """Append prepared questions from Parquet files arriving in ``source_dir`` to ``output_dir``."""
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = prepared_stream(reader.load(source_dir))
+    """Append rows to a Parquet folder, each exactly once."""
     writer = (
-        rows.writeStream.queryName("prepared_posts")
+        rows.writeStream.queryName(name)
         .format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
@@ -171,3 +169,35 @@ def start_prepared_posts(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def start_prepared_posts(
+    spark: SparkSession, source_dir: str, schema: StructType, checkpoint_dir: str, output_dir: str,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append prepared questions from Parquet files arriving in ``source_dir`` to ``output_dir``."""
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = prepared_stream(reader.load(source_dir))
+    return _start_append(rows, checkpoint_dir, output_dir, available_now, "prepared_posts")
+
+
+def predicted_stream(posts: DataFrame, model_path: str) -> DataFrame:
+    """Questions with title and body: key, most probable status code (lowest on ties) and its probability."""
+    rows = posts.where(F.col("title").isNotNull() & F.col("body_markdown").isNotNull())
+    scored = load_pipeline(model_path).transform(rows.select("post_id", post_text_with_tags().alias("text")))
+    p = probabilities_array("probability")
+    return scored.select("post_id", argmax(p).alias("prediction"), F.array_max(p).alias("probability"))
+
+
+def start_post_predictions(
+    spark: SparkSession, source_dir: str, schema: StructType, model_path: str, checkpoint_dir: str, output_dir: str,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append the saved text model's predictions for questions arriving in ``source_dir`` to ``output_dir``."""
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = predicted_stream(reader.load(source_dir), model_path)
+    return _start_append(rows, checkpoint_dir, output_dir, available_now, "post_predictions")

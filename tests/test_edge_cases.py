@@ -316,16 +316,6 @@ def test_worker_scorer_matches_mllib(spark):
     assert np.allclose(np.array([r["p"] for r in scored]), theirs, atol=1e-5)
 
 
-def test_elementwise_and_trig(spark):
-    from scalelab.functions.arrays import elementwise_add, squared_trig
-
-    df = spark.createDataFrame([([1.0, 2.0], [0.5, -2.0], 0.3)], "a array<double>, b array<double>, x double")
-    r = df.select(elementwise_add("a", "b").alias("s"), squared_trig("x", "sin").alias("s2"),
-                  squared_trig("x", "tan").alias("t2")).first()
-    assert r["s"] == [1.5, 0.0]
-    assert r["s2"] == pytest.approx(math.sin(0.3) ** 2) and r["t2"] == pytest.approx(math.tan(0.3) ** 2)
-
-
 def test_explode_elements_keeps_only_present_elements(spark):
     from scalelab.functions.arrays import explode_elements
 

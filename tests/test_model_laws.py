@@ -4,6 +4,7 @@ brute-force computations on the collected rows."""
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from scalelab.operators.features import fit_word_vectors
 from scalelab.operators.models import kmeans, kmeans_cost
 from scalelab.operators.ordering import exact_split, random_split
-from scalelab.plans import cars, corpus, diabetes, posts, post_models, weather
+from scalelab.plans import cars, corpus, diabetes, post_features, post_models, posts, weather
 from tests.conftest import data_dir
 
 D = data_dir("sf0.01")
@@ -317,3 +318,29 @@ def test_cluster_profile_summarises_the_assignment(spark, scale):
         assert profile[c]["n_readings"] == len(rows)
         for m in weather.MEASURES:
             assert profile[c][f"mean_{m}"] == pytest.approx(np.mean([r[m] for r in rows]), rel=1e-9, abs=1e-9)
+
+
+def test_cross_validation_scores_each_exam_once_and_keeps_the_better_model(spark, tmp_path):
+    model, report = str(tmp_path / "model"), str(tmp_path / "report")
+    rows = diabetes.diabetes_cross_validation(spark, D, model, report).toPandas()
+    assert sorted(rows.exam_id) == sorted(r[0] for r in diabetes.load_exams(spark, D).select("exam_id").collect())
+    assert set(rows.fold) == set(range(5))
+    assert rows[["p_logistic", "p_forest"]].min().min() >= 0 and rows[["p_logistic", "p_forest"]].max().max() <= 1
+    areas = {r["model"]: r for r in spark.read.parquet(report).collect()}
+    for name, row in areas.items():
+        good, bad = (rows.loc[rows.outcome == x, f"p_{name}"].to_numpy() for x in (1, 0))
+        ahead = (good[:, None] > bad).mean() + (good[:, None] == bad).mean() / 2
+        assert abs(row["area_under_roc"] - ahead) < 1e-9
+    assert [r["model"] for r in areas.values() if r["kept"]] == [max(areas, key=lambda n: areas[n]["area_under_roc"])]
+    assert os.path.isdir(model)
+
+
+def test_rejected_questions_keep_their_status(spark, tmp_path):
+    path = str(tmp_path / "rejected")
+    clean = {r[0] for r in post_features.clean_posts(spark, D, path).select("post_id").collect()}
+    rejected = dict(spark.read.parquet(path).select("post_id", "open_status").collect())
+    posts_table = posts.load_posts(spark, D)
+    assert not clean & set(rejected)
+    assert clean | set(rejected) == {r[0] for r in posts_table.select("post_id").distinct().collect()}
+    stored = {tuple(r) for r in posts_table.select("post_id", "open_status").collect()}
+    assert rejected and set(rejected.items()) <= stored

@@ -11,30 +11,16 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from scalelab.functions.arrays import elementwise_add, probability_columns, squared_trig
-from scalelab.operators.clean import (
-    attach_by_key,
-    derive_columns,
-    drop_columns,
-    drop_empty_text,
-    fill_strings,
-    filter_rows,
-    select_columns,
-)
+from scalelab.functions.arrays import probability_columns
+from scalelab.operators.clean import attach_by_key, drop_empty_text
 from scalelab.operators.metrics import r_squared
-from scalelab.operators.models import assembler, fit_pipeline, linear_regression, load_pipeline, save_model
-from scalelab.operators.ordering import first_rows, last_rows
-from scalelab.operators.profile import (
-    column_range,
-    count_distinct,
-    count_distinct_rows,
-    count_distinct_values,
-    count_non_null,
-    describe_quartiles,
-    table_shape,
-)
+from scalelab.operators.models import linear_regression, load_pipeline, save_model
+from scalelab.operators.ordering import first_rows
+from scalelab.operators.profile import count_distinct, count_distinct_values, describe_quartiles
 from scalelab.sources.files import read_counts, sql_query, write_counts
 
 ROWS = [
@@ -53,23 +39,10 @@ def table(spark):
     return spark.createDataFrame(ROWS, DDL)
 
 
-def test_projection_and_filters(table):
-    assert select_columns(table, ["t", "k"]).columns == ["t", "k"]
-    assert drop_columns(table, ["s", "v"]).columns == ["k", "t"]
-    derived = derive_columns(table, {"v1": F.col("v") + 1, "one": F.lit(1)}).orderBy("k").collect()
-    assert [r["v1"] for r in derived] == [None if r[2] is None else r[2] + 1 for r in sorted(ROWS)]
-    assert all(r["one"] == 1 for r in derived)
-    kept = filter_rows(table, F.col("v") > 0).collect()
-    assert sorted(r["k"] for r in kept) == [1, 4]  # null comparisons drop the row
+def test_empty_text_is_dropped(table):
     assert sorted(r["k"] for r in drop_empty_text(table, "s").collect()) == [1, 4, 5]
 
 
-def test_fill_strings_only_touches_named_columns(table):
-    filled = fill_strings(table, ["s"], " ").orderBy("k").collect()
-    assert [r["s"] for r in filled] == [" " if r[1] is None else r[1] for r in sorted(ROWS)]
-    assert [r["t"] for r in filled] == [r[3] for r in sorted(ROWS)]
-
-
 def test_attach_by_key_keeps_every_left_row(spark, table):
     other = spark.createDataFrame([(1, "one"), (2, "two"), (9, "nine")], "k int, name string")
     got = sorted((r["k"], r["name"]) for r in attach_by_key(table, other, "k").collect())
@@ -77,26 +50,15 @@ def test_attach_by_key_keeps_every_left_row(spark, table):
     assert got == sorted((r[0], names.get(r[0])) for r in ROWS)
 
 
-def test_counts_and_shape(spark, table):
-    shape = table_shape(table).first()
-    assert (shape["n_rows"], shape["n_columns"]) == (len(ROWS), 4)
-    agg = table.agg(
-        count_non_null("s").alias("nn"), count_distinct("s").alias("d"), count_distinct_values("s").alias("dv")
-    ).first()
+def test_distinct_counts(table):
+    agg = table.agg(count_distinct("s").alias("d"), count_distinct_values("s").alias("dv")).first()
     values = [r[1] for r in ROWS]
-    assert agg["nn"] == sum(v is not None for v in values)
     assert agg["d"] == len({v for v in values if v is not None})
     assert agg["dv"] == len(set(values))
-    assert count_distinct_rows(table, ["s"]) == len(set(values))
-    assert count_distinct_rows(table, ["k", "s"]) == len({(r[0], r[1]) for r in ROWS})
-    rng = column_range(table, "v").first()
-    present = [r[2] for r in ROWS if r[2] is not None]
-    assert (rng["min"], rng["max"]) == (min(present), max(present))
 
 
-def test_first_and_last_rows_follow_the_key(table):
+def test_first_rows_follow_the_key(table):
     assert [r["k"] for r in first_rows(table, 2, ["k"]).collect()] == [1, 2]
-    assert [r["k"] for r in last_rows(table, 3, ["k"]).collect()] == [3, 4, 5]
 
 
 def test_describe_quartiles_against_numpy(spark):
@@ -130,17 +92,8 @@ def test_counts_file_round_trip(spark):
             assert keys == sorted(keys)
 
 
-def test_array_arithmetic(spark):
-    df = spark.createDataFrame([([1.0, 2.0], [0.5, 0.5], 0.3)], "a array<double>, b array<double>, x double")
-    row = df.select(
-        elementwise_add("a", "b").alias("s"),
-        squared_trig("x", "sin").alias("s2"),
-        squared_trig("x", "tan").alias("t2"),
-        *probability_columns(F.array(F.lit(0.25), F.lit(0.75)), 2),
-    ).first()
-    assert row["s"] == [1.5, 2.5]
-    assert row["s2"] == pytest.approx(np.sin(0.3) ** 2)
-    assert row["t2"] == pytest.approx(np.tan(0.3) ** 2)
+def test_probability_columns_add_their_sum(spark):
+    row = spark.range(1).select(*probability_columns(F.array(F.lit(0.25), F.lit(0.75)), 2)).first()
     assert (row["p0"], row["p1"], row["prob_sum"]) == (0.25, 0.75, 1.0)
 
 
@@ -149,7 +102,7 @@ def test_pipeline_save_load_and_r_squared(spark):
     x = rng.normal(size=40)
     y = 2.0 * x + 1.0 + rng.normal(scale=0.1, size=40)
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
-    model = fit_pipeline([assembler(["x"]), linear_regression("features", "y")], df)
+    model = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features"), linear_regression("features", "y")]).fit(df)
     path = os.path.join(tempfile.mkdtemp(prefix="pipe-test-"), "model")
     save_model(model, path)
     again = load_pipeline(path).transform(df).select("y", "prediction").collect()

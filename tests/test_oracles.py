@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from scalelab.plans import cars, corpus, diabetes, digits, documents, people, posts, weather
+from scalelab.plans import cars, corpus, diabetes, digits, documents, people, post_features, posts, weather
 from tests.conftest import DATA_ROOT, assert_matches_sql, data_dir
 
 CASES = [
@@ -15,6 +15,11 @@ CASES = [
     (corpus.corpus_word_counts, corpus.WORD_COUNT_SQL),
     (corpus.corpus_file_sizes, corpus.CORPUS_FILE_SIZES_SQL),
     (documents.document_label_coverage, documents.DOCUMENT_LABEL_COVERAGE_SQL),
+    (corpus.corpus_search_index, corpus.CORPUS_SEARCH_INDEX_SQL),
+    (weather.weather_station_days, weather.WEATHER_STATION_DAYS_SQL),
+    (post_features.clean_posts, post_features.CLEAN_POSTS_SQL),
+    (post_features.post_owner_history, post_features.POST_OWNER_HISTORY_SQL),
+    (post_features.post_status_words, post_features.POST_STATUS_WORDS_SQL),
     (diabetes.diabetes_quartiles, diabetes.DIABETES_QUARTILES_SQL),
     (digits.digit_tensor_scale, digits.DIGIT_TENSOR_SCALE_SQL),
     (digits.digit_one_hot, digits.DIGIT_ONE_HOT_SQL),
