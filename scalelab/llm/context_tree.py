@@ -13,11 +13,11 @@ worked out from the deepest contexts upwards.
 
 Training counts byte sequences of ``DEPTH + 1`` in every task, adds them up in a
 shuffle, and builds the tree in parts: contexts with the same last two bytes
-form a subtree that one task can finish alone.  Nodes that fewer than one in
-2 ** 20 predicted bits pass through are left out of the model that goes to
-every task; their parents answer for them.  As each of the 8 * (DEPTH + 1)
-levels can have at most 2 ** 20 larger ones, the model's size is bounded
-whatever the corpus.
+form a subtree that one task can finish alone.  Only the contexts shorter than
+two bytes are brought together; with them, each task works out the probability
+of every sequence in its subtrees, however rare.  The result is a table of
+sequences.  Its frequent ones, at most 2 ** 22, go to every task that scores
+texts; the others are looked up by a join.
 
 Texts are lower-cased (A-Z) and end in a zero byte, which is predicted too.
 The job also gives a plain baseline, the smoothed word-unigram probability,
@@ -40,8 +40,10 @@ from scalelab.session import fresh_path
 
 #: Longest context in bytes.
 DEPTH = 5
-#: Share of all bytes below which a context is left to its parent.
-RARE = 2.0**-20
+#: Byte sequences with at least this share of all training bytes are known to every task: at most 4,194,304.
+FREQUENT = 2.0**-22
+#: Sequences after which a task starts on the subtrees it has read.
+SUBTREE_ROWS = 100_000
 #: Words with at least this share of all tokens are known to every task: at most 262,144.
 COMMON = 2.0**-18
 #: Bytes of text whose contexts are worked on together.
@@ -106,8 +108,8 @@ def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield group
 
 
-def count_sequences(docs: DataFrame) -> DataFrame:
-    """(code, n) of every byte sequence in the texts."""
+def count_sequences(training: DataFrame, others: DataFrame) -> DataFrame:
+    """(code, n) of every byte sequence in the texts, ``n`` counting the training texts only."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = SequenceTable()
@@ -125,7 +127,8 @@ def count_sequences(docs: DataFrame) -> DataFrame:
         used = table.values > 0
         yield _batch(code=table.codes[used].view(np.int64), n=table.values[used].astype(np.int64))
 
-    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    known, asked = (d.select("text").mapInArrow(count, "code long, n long") for d in (training, others))
+    return known.unionByName(asked.withColumn("n", F.lit(0).cast("long"))).groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def _first_of_each(values: np.ndarray) -> np.ndarray:
@@ -185,46 +188,40 @@ def binary_nodes(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in (keys, zeros, ones))
 
 
-_NODES = "depth int, key long, zeros double, ones double, longer double, weight double"
+Level = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def build_levels(
-    keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray, depth: int, stop: int, least: float
-) -> Iterator[pa.RecordBatch]:
-    """Nodes from ``depth`` up to just below ``stop``, then the unweighted nodes at ``stop`` as depth -1."""
+    keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray, depth: int, stop: int
+) -> tuple[list[Level], tuple[np.ndarray, ...]]:
+    """Levels (keys, estimates, weights) from just below ``stop`` down to ``depth``, and the unweighted nodes at ``stop``."""
+    levels: list[Level] = []
     while True:
         keys, zeros, ones, longer = _added(keys, zeros.astype(float), ones.astype(float), longer)
         if depth == stop:
-            yield _batch(depth=np.full(len(keys), -1, np.int32), key=keys.view(np.int64), zeros=zeros, ones=ones,
-                         longer=longer, weight=np.zeros(len(keys)))
-            return
+            return levels, (keys, zeros, ones, longer)
         total, weight = weigh_level(keys, zeros, ones, longer, depth == DEPTH)
-        kept = zeros + ones >= least
-        yield _batch(depth=np.full(kept.sum(), depth, np.int32), key=keys[kept].view(np.int64), zeros=zeros[kept],
-                     ones=ones[kept], longer=longer[kept], weight=weight[kept])
+        levels.insert(0, (keys, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), weight.astype(np.float32)))
         # Dropping the farthest byte of the context leads to the parent.
         keys = keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255)
         longer, depth = total, depth - 1
 
 
+def fit_tree(codes: np.ndarray, counts: np.ndarray, stop: int = -1) -> tuple[list[Level], tuple[np.ndarray, ...]]:
+    """Levels of the tree over counted sequences, as ``build_levels`` gives them; all levels by default."""
+    seen = counts > 0
+    nodes = binary_nodes(codes[seen], counts[seen])
+    return build_levels(*nodes, np.zeros(len(nodes[0])), DEPTH, stop)
+
+
 class ByteModel:
     """The weighted tree as one table: node keys by depth, with estimate and weight."""
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+    def __init__(self, levels: list[Level]):
         self.levels = levels
-        self.known = SequenceTable()
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of each sequence's last byte after the bytes before it."""
-        slots, own = self.known.slots(codes)
-        result = self.known.values[slots]
-        new, place = np.unique(codes[~own], return_inverse=True)
-        values = self._log10(new)
-        self.known.keep(new, values)
-        result[~own] = values[place]
-        return result
-
-    def _log10(self, codes: np.ndarray) -> np.ndarray:
         byte, context = (codes & np.uint64(255)).astype(np.int64), codes >> np.uint64(8)
         total = np.zeros(len(codes))
         for bit in range(8):
@@ -232,11 +229,13 @@ class ByteModel:
             one, left = np.zeros(len(codes)), np.ones(len(codes))
             estimate, open_ = np.full(len(codes), 0.5), np.ones(len(codes), dtype=bool)
             for depth, (keys, estimates, weights) in enumerate(self.levels):
+                if not len(keys):
+                    break
                 wanted = context >> np.uint64(8 * (DEPTH - depth)) << np.uint64(8) | so_far
-                at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-                open_ &= (keys[at] == wanted) if len(keys) else False
-                weight = np.where(open_, weights[at], 0.0) if len(keys) else 0.0
-                estimate = np.where(open_, estimates[at], estimate) if len(keys) else estimate
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                open_ &= keys[at] == wanted
+                weight = np.where(open_, weights[at], 0.0)
+                estimate = np.where(open_, estimates[at], estimate)
                 one += left * weight * estimate
                 left *= 1 - weight
             one += left * estimate  # longer contexts were never seen: the last estimate stands
@@ -244,44 +243,82 @@ class ByteModel:
         return total
 
 
-def fit_tree(docs: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Learn the levels of a ByteModel from all the given texts."""
-    spark = docs.sparkSession
-    path = fresh_path(spark, "byte-sequences")
-    count_sequences(docs).write.parquet(path)
-    sequences = spark.read.parquet(path)
-    least = max((sequences.agg(F.sum("n")).first()[0] or 0) * RARE, 1.0)
-
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([("code", pa.int64()), ("n", pa.int64())]))
-        codes, counts = (table.column(i).to_numpy() for i in range(2))
-        keys, zeros, ones = binary_nodes(codes.view(np.uint64), counts)
-        yield from build_levels(keys, zeros, ones, np.zeros(len(keys)), DEPTH, 1, least)
+def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes and counts of some subtrees at a time, from sequences in number order."""
+    last_two = np.uint64(8 * (DEPTH - 1))
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        codes, counts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+        if rows >= SUBTREE_ROWS:
+            end = np.searchsorted(codes >> last_two, held[-1][0][-1] >> last_two, side="right")
+            if end < len(codes):
+                held.append((codes[:end], counts[:end]))
+                yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+                held, rows, codes, counts = [], 0, codes[end:], counts[end:]
+        held.append((codes, counts))
+        rows += len(codes)
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+
+
+def sequence_log10(sequences: DataFrame) -> DataFrame:
+    """(code, n, log10) of all counted sequences, those with a count of 0 included."""
+
+    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, counts in _whole_subtrees(batches):
+            keys, zeros, ones, longer = fit_tree(codes, counts, stop=1)[1]
+            yield _batch(key=keys.view(np.int64), zeros=zeros, ones=ones, longer=longer)
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, counts in _whole_subtrees(batches):
+            model = ByteModel(short + fit_tree(codes, counts, stop=1)[0])
+            yield _batch(code=codes.view(np.int64), n=counts, log10=model.log10(codes))
 
     # The two bytes nearest to the predicted one decide the task, so subtrees stay whole.
-    last_two = F.shiftrightunsigned("code", 8 * (DEPTH - 1))
-    parts = sequences.repartition(last_two).mapInArrow(subtrees, _NODES).checkpoint()
-    levels = {
-        depth: parts.where(F.col("depth") == depth).select("key", "zeros", "ones", "weight").toArrow()
-        for depth in range(2, DEPTH + 1)
-    }
-    top = parts.where("depth = -1").groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toArrow()
-    arrays = [top.column(i).to_numpy() for i in range(4)]
-    for batch in build_levels(arrays[0].view(np.uint64), *arrays[1:], 1, -1, least):
-        if batch.num_rows and batch.column("depth")[0].as_py() >= 0:
-            levels[batch.column("depth")[0].as_py()] = pa.table(batch)
-    model = []
-    for depth in range(DEPTH + 1):
-        key, zeros, ones, weight = (levels[depth].column(c).to_numpy() for c in ("key", "zeros", "ones", "weight")) if depth in levels else [np.empty(0)] * 4
-        order = np.argsort(key.view(np.uint64))
-        model.append((key.view(np.uint64)[order], ((ones + 0.5) / (zeros + ones + 1))[order].astype(np.float32), weight[order].astype(np.float32)))
-    return model
-
-
-def text_log10(model: ByteModel, texts: list[bytes]) -> np.ndarray:
-    """log10 probability of each text."""
+    dealt = sequences.select("code", "n").repartition(F.shiftrightunsigned("code", 8 * (DEPTH - 1))).sortWithinPartitions("code")
+    top = (
+        dealt.mapInArrow(tops, "key long, zeros double, ones double, longer double")
+        .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toArrow()
+    )
+    keys, *values = (top.column(i).to_numpy() for i in range(4))
+    short = build_levels(keys.view(np.uint64), *values, 1, -1)[0]
+    return dealt.mapInArrow(answers, "code long, n long, log10 double")
+
+
+class FrequentSequences:
+    """log10 probabilities of the frequent byte sequences, given in number order."""
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        # Never empty: the last entry is no sequence.
+        self.codes, self.values = np.append(codes, np.iinfo(np.uint64).max), np.append(values, np.nan)
+        self.recent = SequenceTable()
+
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        """The value of each sequence, NaN for those that are not frequent."""
+        slots, own = self.recent.slots(codes)
+        result = self.recent.values[slots]
+        new, place = np.unique(codes[~own], return_inverse=True)
+        at = np.searchsorted(self.codes, new)
+        values = np.where(self.codes[at] == new, self.values[at], np.nan)
+        self.recent.keep(new, values)
+        result[~own] = values[place]
+        return result
+
+
+def text_log10(frequent: FrequentSequences, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """log10 probability of each text's frequent sequences, and the others as (text number, code, times)."""
     codes, starts = byte_sequences(texts)
-    return np.add.reduceat(model.log10(codes), starts)  # no text is empty: each has its end mark
+    values = frequent.log10(codes)
+    rare = np.flatnonzero(np.isnan(values))
+    values[rare] = 0
+    distinct, place = np.unique(codes[rare], return_inverse=True)
+    owner = np.searchsorted(starts, rare, side="right") - 1
+    pairs, times = np.unique(owner * max(len(distinct), 1) + place, return_counts=True)
+    owner, place = np.divmod(pairs, max(len(distinct), 1))
+    return np.add.reduceat(values, starts), owner, distinct[place], times  # no text is empty: each has its end mark
 
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -327,20 +364,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-_SCORED = "doc_id long, text_hash long, word long, n_tokens long, n_known long, logs double, score double"
+#: What a row of a scored document is about: the document itself, a rarer word or a rarer byte sequence.
+DOCUMENT, WORD, SEQUENCE = range(3)
+_SCORED = (
+    "doc_id long, text_hash long, kind int, item long, times long, n_tokens long, n_known long, logs double, score double"
+)
 
 
 def _score_documents(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """One row for each document, with its score and its common words added up, and one for each rarer word in it.
+    """One row for each document, with its common words and frequent sequences added up, and one for each rarer one in it.
 
-    A document's own row carries the hash of its text in place of a word, which
+    A document's own row carries the hash of its text as its item, which
     spreads those rows evenly.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, logs = shared.value["common"], shared.value["logs"]
         # Kept with the broadcast data, so later tasks of this worker find its table filled.
-        model = shared.value.setdefault("model", ByteModel(shared.value["levels"]))
+        frequent = shared.value.setdefault("frequent", FrequentSequences(*shared.value["sequences"]))
         for batch in batches:
             at = 0
             for texts in _chunks(_closed(batch.column(2))):
@@ -351,26 +392,34 @@ def _score_documents(docs: DataFrame, shared: Broadcast) -> DataFrame:
                 words, owner = np.concatenate([words, np.full(n, END)]), np.concatenate([owner, np.arange(n)])
                 place = np.minimum(np.searchsorted(common, words), len(common) - 1)
                 known = common[place] == words
+                scores, sequence_owner, codes, times = text_log10(frequent, texts)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids, hashes, hashes,
+                        ids, hashes, pa.array(np.full(n, DOCUMENT, np.int32)), hashes, pa.array(np.ones(n, np.int64)),
                         pa.array(np.bincount(owner, minlength=n)),
                         pa.array(np.bincount(owner[known], minlength=n)),
                         pa.array(np.bincount(owner[known], logs[place[known]], minlength=n)),
-                        pa.array(text_log10(model, texts)),
+                        pa.array(scores),
                     ],
                     names,
                 )
-                rare, owners = words[~known], pa.array(owner[~known])
-                nothing = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([ids.take(owners), hashes.take(owners), pa.array(rare), *nothing], names)
+                for kind, items, owners, counts in (
+                    (WORD, words[~known], owner[~known], np.ones((~known).sum(), np.int64)),
+                    (SEQUENCE, codes.view(np.int64), sequence_owner, times),
+                ):
+                    nothing = [pa.nulls(len(items), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(owners)), hashes.take(pa.array(owners)),
+                         pa.array(np.full(len(items), kind, np.int32)), pa.array(items), pa.array(counts), *nothing],
+                        names,
+                    )
 
     names = [field.split()[0] for field in _SCORED.split(", ")]
     keyed = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
     return keyed.mapInArrow(score, _SCORED)
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
     ``score`` is the byte model's log10 probability of the text; divided by
@@ -378,31 +427,45 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` is that of the word-unigram model with one added to every
     count, over ``n_tokens`` words of which training has seen ``n_known``.
     Null and empty texts consist of their end alone.  Repeated rows each get
-    their result.
+    their result.  ``others`` are the documents that are not in ``training``;
+    without it, all are read once more to find their byte sequences.
     """
     spark = docs.sparkSession
-    path = fresh_path(spark, "word-counts")
-    count_words(training).write.parquet(path)
-    counts = spark.read.parquet(path)
+    word_path, sequence_path, answer_path = (fresh_path(spark, n) for n in ("word-counts", "byte-sequences", "byte-model"))
+    count_words(training).write.parquet(word_path)
+    counts = spark.read.parquet(word_path)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     is_common = F.col("n") >= max(tokens * COMMON, 1)
     common = counts.where(is_common).orderBy("word").toArrow()
+    count_sequences(training, docs if others is None else others).write.parquet(sequence_path)
+    sequence_log10(spark.read.parquet(sequence_path)).write.parquet(answer_path)
+    sequences = spark.read.parquet(answer_path)
+    is_frequent = F.col("n") >= max((sequences.agg(F.sum("n")).first()[0] or 0) * FREQUENT, 1)
+    frequent = sequences.where(is_frequent).select("code", "log10").toArrow()
+    codes, values = (frequent.column(i).to_numpy() for i in range(2))
+    order = np.argsort(codes)
     shared = spark.sparkContext.broadcast({
         # Never empty: the last entry is no word's hash in practice and counts nothing.
         "common": np.append(common.column("word").to_numpy(), np.iinfo(np.int64).max),
         "logs": np.append(np.log10(common.column("n").to_numpy() + 1.0), 0.0),
-        "levels": fit_tree(training),
+        "sequences": (codes[order].view(np.uint64), values[order]),
     })
-    # A common word is in no row, so each word left has too few rows to burden one task.
-    joined = _score_documents(docs, shared).join(counts.where(~is_common).hint("shuffle_hash"), "word", "left")
-    seen = F.col("score").isNull() & F.col("n").isNotNull()
+    answers = counts.where(~is_common).select(
+        F.lit(WORD).alias("kind"), F.col("word").alias("item"), F.log10(F.col("n") + 1).alias("answer")
+    ).unionByName(sequences.where(~is_frequent).select(
+        F.lit(SEQUENCE).alias("kind"), F.col("code").alias("item"), F.col("log10").alias("answer")
+    ))
+    # What is common is in no row, so each item left has too few rows to burden one task.
+    joined = _score_documents(docs, shared).join(answers.hint("shuffle_hash"), ["kind", "item"], "left")
+    seen = (F.col("kind") == WORD) & F.col("answer").isNotNull()
     copies = F.count("score")
     sums = joined.groupBy("doc_id", "text_hash").agg(
         copies.alias("copies"),
         F.max("n_tokens").alias("n_tokens"),
         ((F.sum("n_known") + F.count_if(seen)) / copies).cast("long").alias("n_known"),
-        ((F.sum("logs") + F.sum(F.when(seen, F.log10(F.col("n") + 1)).otherwise(0.0))) / copies).alias("logs"),
-        F.max("score").alias("score"),
+        ((F.sum("logs") + F.sum(F.when(seen, F.col("answer")).otherwise(0.0))) / copies).alias("logs"),
+        ((F.sum("score") + F.sum(F.when(F.col("kind") == SEQUENCE, F.col("answer") * F.col("times")).otherwise(0.0))) / copies)
+        .alias("score"),
     )
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
@@ -415,5 +478,5 @@ def document_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under models learned from six sevenths of them."""
     docs = load(spark, data_dir, "documents")
     held_out = fold("doc_id", 7) == 2
-    scored = score_texts(docs.select("doc_id", "text"), docs.where(~held_out))
+    scored = score_texts(docs.select("doc_id", "text"), docs.where(~held_out), docs.where(held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -80,9 +80,15 @@ def test_segments_match_their_definition():
         assert [(a, b) for a, b, _ in maximal_segments(scored, 0.25)] == segments_by_definition(values)
 
 
-def test_byte_model_is_a_distribution_and_learns(spark, corpus):
+def model_of(texts):
+    """The whole tree of the texts, built in one piece."""
+    codes, counts = np.unique(byte_sequences([t.lower().encode() + b"\0" for t in texts])[0], return_counts=True)
+    return ByteModel(fit_tree(codes, counts)[0])
+
+
+def test_byte_model_is_a_distribution_and_learns(corpus):
     docs, _ = corpus
-    model = ByteModel(fit_tree(docs.where("doc_id < 240")))
+    model = model_of([r["text"] for r in docs.where("doc_id < 240").collect()])
     codes = byte_sequences([b"the river stone"])[0]
     for code in codes[[0, 3, 9]]:
         every = (code >> np.uint64(8) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
@@ -91,6 +97,16 @@ def test_byte_model_is_a_distribution_and_learns(spark, corpus):
     assert known < 3 < noise
 
 
+def test_rare_contexts_count_however_long_the_corpus(spark):
+    texts = ["river stone " * 150_000] * 5 + ["Quick zephyrs vex bold jump rope fans", "Jinxed wizards pluck ivy from my quilt"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    model = model_of(texts[:-1])
+    rows = {r["doc_id"]: r["score"] for r in score_texts(docs, docs.where("doc_id < 6")).collect()}
+    for i in (0, 5, 6):
+        expected = model.log10(byte_sequences([texts[i].lower().encode() + b"\0"])[0]).sum()
+        assert rows[i] == pytest.approx(expected, rel=1e-5)
+
+
 def test_byte_sequences_keep_texts_apart():
     codes, starts = byte_sequences([b"ab", b"", b"abc"])
     assert list(starts) == [0, 2, 2] and len(codes) == 5
