@@ -2,15 +2,18 @@
 
 Two searches run side by side.  Fixed phrases ("mit license") are located word
 by word.  Notices in other wordings are found by an exact set-similarity join
-between the lines of every document and a set of notice templates: a line
+between blocks of every document and a set of notice templates: a block
 matches a template when it holds at least ``containment`` of the template's
-distinct words.
+distinct words.  Each line is a block, and so is each line with the words that
+follow it, as many as the longest template has; of these only the words as near
+to the line's end as the template is long are compared.  A notice is so found
+however it is wrapped.
 
 The join orders words by how few lines of the corpus hold them, rarest first.
-Of a template that must share ``need`` words with a line, one of the first
-``size - need + 1`` words must then be in the line (prefix filter), the line
+Of a template that must share ``need`` words with a block, one of the first
+``size - need + 1`` words must then be in the block (prefix filter), the block
 must hold ``need`` template words at all (length filter), and enough words must
-follow the first shared one on both sides (positional filter).  Only lines that
+follow the first shared one on both sides (positional filter).  Only blocks that
 pass are compared in full, so no match is missed.
 
 Everything is built-in column functions; the only data sent to every task is
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from scalelab.llm.tables import load, lower_ascii, row_key
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 PHRASES = (
     ("mit license", "mit"),
@@ -51,17 +55,33 @@ TEMPLATES = (
 
 
 def _template_words(text: str) -> list[str]:
-    return sorted(set("".join(c if c.isalnum() else " " for c in text.lower()).split()))
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
 def _strings(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
 
-def _line_words(docs: DataFrame, text: str, words: list[str]) -> DataFrame:
-    """Every line's template words, in the order of ``words``."""
-    lines = docs.select(row_key(text).alias("key"), F.explode(F.split(lower_ascii(text), "\n")).alias("line"))
-    return lines.select("key", F.array_intersect(_strings(words), F.split("line", NOT_WORD)).alias("held"))
+def _block_words(docs: DataFrame, text: str, words: list[str], following: int = 0) -> DataFrame:
+    """Every line's template words, in the order of ``words``.
+
+    With ``following``, the same for each line joined with so many words after it.
+    """
+    lowered = lower_ascii(text)
+    blocks = F.split(lowered, "\n")
+    if following:
+        after = F.regexp_extract_all(lowered, F.lit(rf"\n(?=((?:{NOT_WORD[:-1]}*+{WORD}+){{0,{following}}}+))"), 1)
+        joined = F.zip_with(F.slice(blocks, 1, F.size(after)), after, lambda line, more: F.concat(line, F.lit("\n"), more))
+        blocks = F.concat(blocks, joined)
+    lines = docs.select(row_key(text).alias("key"), F.explode(blocks).alias("block"))
+    return lines.select("key", "block", F.array_intersect(_strings(words), F.split("block", NOT_WORD)).alias("held"))
+
+
+def _words_near_break(block: Column, length: Column) -> Column:
+    """The last ``length`` words before a block's first line break and as many after it."""
+    line = F.substring_index(block, "\n", 1)
+    before = F.slice(F.reverse(F.split(line, NOT_WORD)), F.lit(1), length)
+    return F.concat(before, F.slice(F.split(F.substring(block, F.length(line) + 2, F.length(block)), NOT_WORD), F.lit(1), length))
 
 
 def notice_matches(
@@ -70,15 +90,16 @@ def notice_matches(
     templates: tuple[tuple[str, str], ...] = TEMPLATES,
     containment: float = 0.9,
 ) -> DataFrame:
-    """(key, label, share) of every template that a line of a document contains."""
-    sets = [(label, _template_words(t)) for label, t in templates]
+    """(key, label, share) of every template that a block of a document contains."""
+    lengths = [len(_template_words(t)) for _, t in templates]
+    sets = [(label, sorted(set(_template_words(t)))) for label, t in templates]
     need = {i: math.ceil(containment * len(w) - 1e-9) for i, (_, w) in enumerate(sets)}
     fewest = min(need.values())
     vocabulary = sorted({w for _, words in sets for w in words})
 
     # Lines that hold each template word; one row per template word reaches the driver.
     counts = dict(
-        _line_words(docs, text, vocabulary)
+        _block_words(docs, text, vocabulary)
         .select(F.explode("held").alias("word")).groupBy("word").count().collect()
     )
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
@@ -90,21 +111,26 @@ def notice_matches(
         for at, word in enumerate(words[: len(words) - need[i] + 1]):
             prefixes.append(F.struct(
                 F.lit(word).alias("word"), F.lit(at).alias("template_at"), F.lit(label).alias("label"),
-                F.lit(need[i]).alias("need"), _strings(words).alias("template"),
+                F.lit(need[i]).alias("need"), F.lit(lengths[i]).alias("length"), _strings(words).alias("template"),
             ))
     index = docs.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
-    rare = _strings(sorted({w for i, (_, ws) in enumerate(sets)
-                            for w in sorted(ws, key=rank.get)[: len(ws) - need[i] + 1]}))
+    rare_words = sorted({w for i, (_, ws) in enumerate(sets)
+                         for w in sorted(ws, key=rank.get)[: len(ws) - need[i] + 1]})
+    rare = _strings(rare_words)
+    any_rare = rf"(?<!{WORD[:-1]})(?:{'|'.join(rare_words)})(?!{WORD[:-1]})"
+    # Most documents hold none of these words, which is quicker to see than to split them.
+    possible = docs.where(F.rlike(lower_ascii(text), F.lit(any_rare)))
 
     candidates = (
-        _line_words(docs, text, ordered)
+        _block_words(possible, text, ordered, max(lengths))
         .where((F.size("held") >= fewest) & F.arrays_overlap("held", rare))
-        .select("key", "held", F.posexplode("held").alias("held_at", "word"))
+        .select("key", "block", "held", F.posexplode("held").alias("held_at", "word"))
         .join(F.broadcast(index), "word")
         .where(F.size("held") >= F.col("need"))
         .where(F.least(F.size("template") - F.col("template_at"), F.size("held") - F.col("held_at")) >= F.col("need"))
     )
-    shared = F.size(F.array_intersect("template", "held"))
+    compared = F.when(F.contains("block", F.lit("\n")), _words_near_break(F.col("block"), F.col("length"))).otherwise(F.col("held"))
+    shared = F.size(F.array_intersect("template", compared))
     return (
         candidates.where(shared >= F.col("need"))
         .select("key", "label", (shared / F.size("template")).alias("share"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
 from scalelab.llm.credentials import redact_secrets, scan_secrets
 from scalelab.llm.decontaminate import best_match, find_benchmark_items, without_benchmark
-from scalelab.llm.licenses import notice_matches, scan_licenses
+from scalelab.llm.licenses import TEMPLATES, notice_matches, scan_licenses
 
 DOCS = "doc_id long, text string, source string, live string, copies int"
 
@@ -50,6 +51,19 @@ def test_notice_join_finds_what_comparing_all_pairs_finds(spark):
     assert got == expected and expected
 
 
+def test_notices_are_found_however_they_are_wrapped(spark):
+    cases = [
+        (label, "\n".join(f" * {line}" for line in textwrap.wrap(f"{'Some file. ' * lead}{notice}, as is.", width)))
+        for label, notice in TEMPLATES for width in (30, 70, 75, 80) for lead in (0, 3, 5)
+    ]
+    docs = docs_of(spark, [(i, text) for i, (_, text) in enumerate(cases)])
+    rows = {r["doc_id"]: r["labels"].split(",") for r in scan_licenses(docs).collect()}
+    assert [i for i, (label, _) in enumerate(cases) if label not in rows[i]] == []
+    # The words of a short notice, but far apart.
+    apart = docs_of(spark, [(1, f"licensed {'word ' * 30}\n{'word ' * 9}under cc by nc")])
+    assert scan_licenses(apart).first()["labels"] == ""
+
+
 # Made up for the test, like all credentials here.
 KEY = "0123456789abcdef0123456789abcdef"
 
