@@ -125,7 +125,7 @@ def main_text(page: str, costs: Mapping[str, float]) -> str:
         else:
             if part not in INLINE:
                 end_block()
-            total -= costs.get(part, UNKNOWN_TAG)
+            total -= costs.get(part, costs.get("", UNKNOWN_TAG))
     end_block()
 
     best, low, start, chosen = 0.0, math.inf, 0, (0, 0)
@@ -142,12 +142,16 @@ def tag_costs(pages: DataFrame, html_column: str = "html", rows: int = SAMPLE_PA
 
     A tag costs the logarithm of how much likelier it is outside articles than
     inside, but a hundredth of a word at least and ``MOST_COST`` words at most.
+    Skipped elements do not count, as their tags are never charged.  The entry
+    for ``""`` is for tags seen nowhere: the more pages had none of them outside
+    the article, the less they cost.
     The sample is the pages whose hash is lowest; the bound is found from the
     hashes alone, so no page is moved.
     """
     marked = pages.where(F.rlike(html_column, F.lit("(?i)<(article|main)[\\s>]")))
     page_hash = F.xxhash64(html_column)
-    bound = marked.select(page_hash.alias("hash")).distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    hashes = marked.select(page_hash.alias("hash")).distinct().orderBy("hash").limit(rows)
+    bound, n_pages = hashes.agg(F.max("hash"), F.count("hash")).first()
     sample = marked.where(page_hash <= F.lit(bound)).select(html_column)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +159,13 @@ def tag_costs(pages: DataFrame, html_column: str = "html", rows: int = SAMPLE_PA
         for batch in batches:
             for page in batch.column(0).to_pylist():
                 depth = 0
-                for tag in _TAG.finditer(page):
-                    name = (tag[2] or "").lower()
-                    if name in ("article", "main"):
-                        depth += -1 if tag[1] else 1
-                    elif name:
-                        (inside if depth > 0 else outside)[name] += 1
+                for kind, part in page_parts(page):
+                    if kind == "text":
+                        continue
+                    if part in ("article", "main"):
+                        depth += 1 if kind == "open" else -1
+                    else:
+                        (inside if depth > 0 else outside)[part] += 1
         names = sorted(inside.keys() | outside.keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), pa.array([inside[n] for n in names], pa.int64()),
@@ -174,7 +179,7 @@ def tag_costs(pages: DataFrame, html_column: str = "html", rows: int = SAMPLE_PA
         .orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(500).collect()
     )
     inside, outside = sum(r["inside"] for r in counts) + 1, sum(r["outside"] for r in counts) + 1
-    return {
+    return {"": max(0.01, UNKNOWN_TAG / (1 + n_pages))} | {
         r["tag"]: min(max(0.01, math.log((r["outside"] + 0.5) / outside * inside / (r["inside"] + 0.5))), MOST_COST)
         for r in counts
     }

@@ -100,6 +100,18 @@ def test_page_text_is_the_article(spark):
     assert [rows[i]["text"] for i in (2, 3, 4, 6)] == ["", "", "no markup at all", ""]
 
 
+def test_lists_and_links_of_an_article_stay(spark):
+    menu = "<nav><ul>" + "<li><a href=/>Menu</a></li>" * 20 + "</ul></nav>"
+    prose = "<p>" + "some words of an article " * 3 + "</p>"
+    items = "<ul>" + "<li>salt</li><li>warm water</li>" * 4 + "</ul>"
+    links = "<ul>" + "".join(f'<li><a href="#{i}">Part {i}</a></li>' for i in range(12)) + "</ul>"
+    bodies = [prose] * 60 + [b for extra in (items, links) for b in (extra + prose, prose + extra + prose, prose + extra)]
+    pages = [(i, "u", f"<html><body>{menu}<article>{body}</article></body></html>") for i, body in enumerate(bodies)]
+    rows = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i, body in enumerate(bodies):
+        assert len(rows[i].split("\n")) == body.count("<p>") + body.count("<li>")
+
+
 def test_rounding_keeps_the_words():
     rng = np.random.default_rng(1)
     sizes, parts = rng.integers(0, 50, 500), np.full(500, 0.3)
