@@ -43,8 +43,6 @@ LEAST = 1.0
 BEGINNINGS = (4, 5, 6, 7)
 #: What a word without a weight costs a segment.
 COST = 0.25
-#: Segments whose joint rarity is looked at; more add nothing to a certain verdict.
-MOST_TELLING = 20
 #: Documents scoring this or more are called toxic; passages must be as rare.
 TOXIC = 0.3
 
@@ -86,6 +84,26 @@ def maximal_segments(scored: list[tuple[int, float]], cost: float) -> list[tuple
     return [(start, end, right - left) for start, end, left, right in stack]
 
 
+def chance_of_at_most(count: int, log_mean: float) -> float:
+    """Chance that a Poisson variable is ``count`` or less.
+
+    The sum starts at ``count`` and runs away from the mean, so its terms fall
+    and few are needed; the first one is worked out in logarithms.
+    """
+    mean = math.exp(log_mean)
+    term, total = math.exp(count * log_mean - mean - math.lgamma(count + 1)), 0.0
+    if count < mean:
+        while term > total * 1e-17:
+            total += term
+            term *= count / mean
+            count -= 1
+        return min(total, 1.0)
+    while (term := term * mean / (count + 1)) > total * 1e-17:
+        total += term
+        count += 1
+    return max(1.0 - total, 0.0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights of telling words, and how fast segment scores fade in clean text."""
@@ -102,15 +120,11 @@ class ToxicityModel:
 
     def rarity(self, n_words: int, scores: list[float]) -> float:
         """Chance that clean text of this length has fewer segments this high."""
-        best = 0.0
-        for fewer, score in enumerate(sorted(scores, reverse=True)[:MOST_TELLING]):
-            expected = n_words * math.exp(-self.decay * score)
-            term = total = math.exp(-expected)
-            for k in range(1, fewer + 1):
-                term *= expected / k
-                total += term
-            best = max(best, total)
-        return min(best, 1.0)
+        return max(
+            (chance_of_at_most(fewer, math.log(n_words) - self.decay * score)
+             for fewer, score in enumerate(sorted(scores, reverse=True))),
+            default=0.0,
+        )
 
 
 def _telling(counts: DataFrame, n_toxic: float, n_clean: float) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from scalelab.llm.context_tree import DEPTH, ByteModel, byte_sequences, fit_tree, score_texts, word_hashes
 from scalelab.llm.quality import ACCEPT, keep_good, score_quality
-from scalelab.llm.toxicity import TOXIC, maximal_segments, score_toxicity
+from scalelab.llm.toxicity import TOXIC, ToxicityModel, chance_of_at_most, maximal_segments, score_toxicity
 
 WORDS = "river stone light garden window morning letter table summer winter paper music".split()
 
@@ -62,6 +62,17 @@ def test_toxicity_finds_rude_texts(corpus):
     assert {r["score"] for r in score_toxicity(docs, labels.where("false")).collect()} == {0.0}
 
 
+def test_many_weak_passages_make_a_long_text_toxic():
+    model = ToxicityModel({b"nitwit": 3.0}, 1.0)
+    n = 2_000  # clean text of this length is expected to have 100 such segments
+    assert model.rarity(n, [3.0] * 200) > 0.99 and model.rarity(n, [3.0] * 60) < 0.01
+    assert model.rarity(100_000, [3.0] * 6_000) > 0.99
+    for mean in (0.01, 3.0, 40.0):
+        terms = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(90)]
+        for k in (0, 2, 39, 80):
+            assert chance_of_at_most(k, math.log(mean)) == pytest.approx(sum(terms[: k + 1]))
+
+
 def segments_by_definition(values):
     """Take the highest-scoring stretch (first, then shortest), and go on to its left and right."""
     spans = [(sum(values[a:b]), a, b) for a, b in itertools.combinations(range(len(values) + 1), 2)]
