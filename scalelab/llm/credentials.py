@@ -3,8 +3,9 @@
 Three fixed patterns find assignments of passwords and tokens, cloud access
 keys and long hexadecimal strings.  A wider pattern finds any long string that
 mixes letters and digits.  How a string is shared tells what it is: the same
-value under many owners is an example copied from documentation, while a value
-that few owners have is most likely a live credential.  Values are therefore
+value under many owners, or in very many repositories of a few, is an example
+copied from documentation, while a value that few have is most likely a live
+credential.  Values are therefore
 hashed and counted over the whole corpus by distinct repositories and owners.
 
 Only documents with a find are shuffled, and of those only hashes and
@@ -103,11 +104,12 @@ def judged_secrets(
     owner: str = "source",
     repository: str = "doc_id",
     max_owners: int = 3,
+    max_repositories: int = 100,
 ) -> DataFrame:
     """(key, kind, start, end, value, rank, live) of every find.
 
-    ``live`` is true for values that at most ``max_owners`` owners have.  A
-    null owner or repository counts as one of its own.
+    ``live`` is true for values that at most ``max_owners`` owners have, in at
+    most ``max_repositories`` repositories.  A null owner or repository counts as one of its own.
     """
     patterns = (*FIXED_PATTERNS, OPAQUE)
     finds = (
@@ -122,7 +124,8 @@ def judged_secrets(
         .select("key", "owner", "repository", "find.*", F.sha2("find.value", 256).alias("value_hash"))
     )
     return finds.join(ownership(finds), "value_hash").select(
-        "key", "kind", "start", "end", "value", "rank", (F.col("n_owners") <= max_owners).alias("live")
+        "key", "kind", "start", "end", "value", "rank",
+        ((F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)).alias("live"),
     )
 
 
@@ -139,8 +142,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the finds of the fixed
     patterns and ``base_sha256`` is the hash of their list.  ``spans`` lists
-    those and, as ``opaque``, further strings that only few owners have.
-    ``n_live`` counts the distinct values that only few owners have.  Positions are code
+    those and, as ``opaque``, further live-looking strings.  ``n_live`` counts the
+    distinct live-looking values.  Positions are code
     points, the end exclusive.  Null and empty texts have no finds; repeated
     rows each get their own result.
     """
@@ -174,7 +177,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max
 def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max_owners: int = 3) -> DataFrame:
     """The documents with every live-looking secret replaced by ``[SECRET]``.
 
-    Examples that many owners share stay.  Documents without a find pass
+    Examples that many owners or very many documents share stay.  Documents without a find pass
     through untouched and unshuffled; columns keep their names and order.
     """
     any_find = F.coalesce(F.rlike(F.col(text), F.lit("|".join(p.pattern for p in (*FIXED_PATTERNS, OPAQUE)))), F.lit(False))

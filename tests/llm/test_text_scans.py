@@ -88,6 +88,16 @@ def test_secrets_are_judged_by_their_owners(spark):
     assert kept[11] == "mine [SECRET]" and KEY not in kept[10]
 
 
+def test_a_value_in_very_many_documents_is_an_example(spark):
+    # Both values are made up for the test.
+    copied, owned = "Xy12" * 8, "Zw98" * 8
+    docs = docs_of(spark, [(i, f"see {copied}") for i in range(150)] + [(i, f"mine {owned}") for i in range(200, 220)])
+    live = {r["doc_id"]: r["n_live"] for r in scan_secrets(docs).collect()}
+    assert live[0] == 0 and live[200] == 1
+    kept = {r["doc_id"]: r["text"] for r in redact_secrets(docs).collect()}
+    assert kept[0] == f"see {copied}" and kept[200] == "mine [SECRET]"
+
+
 def edits_by_table(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
