@@ -12,6 +12,9 @@ Each module holds one operator and the job that applies it to a whole table:
 * ``main_text``       - the article text of web pages.
 * ``digests``         - fingerprints from the rarest byte windows.
 * ``mixing``          - copies per document so that sources meet target weights.
+* ``conversations``   - cheapest edits that mend the structure of chat conversations.
+* ``whitening``       - leading components of embeddings, of unit variance.
+* ``packing``         - documents cut and packed into sequences of one length.
 
 Nothing outside this package imports it.
 """
