@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from scalelab.operators.clean import fill_numeric
 from scalelab.operators.features import standard_scale, to_vector
 from scalelab.operators.models import kmeans, kmeans_cost_sweep, kmeans_silhouette_sweep
+from scalelab.operators.timelines import fill_from_earlier, with_day
 from scalelab.sources.files import read_table
 
 MEASURES = (
@@ -135,6 +136,42 @@ FROM r GROUP BY station_id, day
 """
 
 
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose missing measurements take the station's latest earlier value, however old.
+
+    Zero would make a gap in the pressure look like a storm to the clustering.
+    A reading sent twice counts once.
+    """
+    readings = load_readings(spark, f"{data_dir}/weather_readings.parquet").select(
+        "row_id", "station_id", "reading_ts", *MEASURES
+    )
+    return fill_from_earlier(with_day(readings, "station_id", "reading_ts", "row_id"), "station_id", "reading_ts", "row_id", MEASURES)
+
+
+def _gap_fill_sql() -> str:
+    latest = "ORDER BY e.reading_ts DESC, e.row_id DESC) FILTER (WHERE e.{c} IS NOT NULL)"
+    value = lambda c: f"first(e.{c} {latest.format(c=c)}"
+    age = lambda c: f"CASE WHEN r.{c} IS NULL THEN first(e.reading_ts {latest.format(c=c)} END"
+    return f"""
+WITH r AS (
+  SELECT DISTINCT ON (row_id) row_id, station_id, reading_ts,
+         {", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in MEASURES)}
+  FROM weather_readings
+), filled AS (
+  SELECT r.row_id, r.station_id, r.reading_ts, {", ".join(f"coalesce(r.{c}, {value(c)}) AS {c}" for c in MEASURES)},
+         [{", ".join(age(c) for c in MEASURES)}] AS taken
+  FROM r LEFT JOIN r e ON e.station_id = r.station_id AND e.reading_ts < r.reading_ts
+  GROUP BY r.row_id, r.station_id, r.reading_ts, {", ".join(f"r.{c}" for c in MEASURES)}
+)
+SELECT * EXCLUDE (taken), CAST(list_count(taken) AS INT) AS n_filled,
+       date_diff('microsecond', list_min(taken), reading_ts) / 1e6 AS oldest_fill_seconds
+FROM filled
+"""
+
+
+WEATHER_GAP_FILL_SQL = _gap_fill_sql()
+
+
 def cost_sweep(spark: SparkSession, readings_path: str, ks=range(2, 10), seed: int = 1) -> DataFrame:
     """(k, cost) for each k on unscaled zero-filled readings."""
     points = feature_points(load_readings(spark, readings_path, spread=True))

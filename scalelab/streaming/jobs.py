@@ -11,22 +11,28 @@ checkpoint folder and can be stopped and restarted from it at any time:
   its value in the newest epoch that touched it.  :func:`snapshot_counts`
   folds the epochs written so far into one table, so reads of a
   long-running stream scan that table plus the epochs after it.
+* :func:`start_station_hours` and :func:`start_owner_sessions` report hourly
+  weather and bursts of questions the same way.  Each row counts for its own
+  time stamp, so late rows correct what was reported before, and copies of a
+  row count once however far apart they arrive.
 * :func:`start_prepared_posts` and :func:`start_post_predictions` append
   prepared questions, or their predicted close status, to a Parquet folder
   through the file sink, whose commit log makes each input row land exactly
   once.
 
-No watermark is set: counts and prepared rows do not depend on event time,
-so late rows are processed like any other.
+No watermark is set, so late rows are processed like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from scalelab.functions.arrays import argmax
@@ -100,8 +106,18 @@ def _newest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> int | Non
     return max(done) if done else None
 
 
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
+def _newest(updates: DataFrame, key: str | Sequence[str], value: str | Sequence[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*_names(value)), F.col("epoch")).alias("newest")
+    return updates.groupBy(*_names(key)).agg(newest).select(*_names(key), "newest.*")
+
+
 def latest_counts(
-    spark: SparkSession, output_dir: str, key: str, value: str, snapshot_dir: str | None = None
+    spark: SparkSession, output_dir: str, key: str | Sequence[str], value: str | Sequence[str],
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Current value per key: the one written by the newest epoch that updated it.
 
@@ -114,13 +130,15 @@ def latest_counts(
     upto = _newest_snapshot(spark, snapshot_dir)
     if upto is not None:
         snapshot = spark.read.parquet(f"{snapshot_dir}/upto={upto}").select(
-            key, value, F.lit(upto).cast(updates.schema["epoch"].dataType).alias("epoch")
+            *_names(key), *_names(value), F.lit(upto).cast(updates.schema["epoch"].dataType).alias("epoch")
         )
-        updates = updates.where(F.col("epoch") > F.lit(upto)).select(key, value, "epoch").unionByName(snapshot)
-    return updates.groupBy(key).agg(F.max_by(F.col(value), F.col("epoch")).alias(value))
+        updates = updates.where(F.col("epoch") > F.lit(upto)).select(*_names(key), *_names(value), "epoch").unionByName(snapshot)
+    return _newest(updates, key, value)
 
 
-def snapshot_counts(spark: SparkSession, output_dir: str, snapshot_dir: str, key: str, value: str) -> int:
+def snapshot_counts(
+    spark: SparkSession, output_dir: str, snapshot_dir: str, key: str | Sequence[str], value: str | Sequence[str]
+) -> int:
     """Fold every epoch written so far into one snapshot table; return the epoch it covers.
 
     The snapshot goes to ``<snapshot_dir>/upto=<epoch>`` and is read by
@@ -136,18 +154,123 @@ def snapshot_counts(spark: SparkSession, output_dir: str, snapshot_dir: str, key
         raise ValueError(f"no epoch written below {output_dir}")
     # Fold only the epochs up to ``upto`` (and the previous snapshot), so that
     # epochs committed while this runs never enter a snapshot labelled ``upto``.
-    parts = updates.where(F.col("epoch") <= F.lit(upto)).select(key, value, "epoch")
+    parts = updates.where(F.col("epoch") <= F.lit(upto)).select(*_names(key), *_names(value), "epoch")
     previous = _newest_snapshot(spark, snapshot_dir)
     if previous is not None:
         earlier = spark.read.parquet(f"{snapshot_dir}/upto={previous}").select(
-            key, value, F.lit(previous).cast(updates.schema["epoch"].dataType).alias("epoch")
+            *_names(key), *_names(value), F.lit(previous).cast(updates.schema["epoch"].dataType).alias("epoch")
         )
         parts = parts.where(F.col("epoch") > F.lit(previous)).unionByName(earlier)
-    folded = parts.groupBy(key).agg(F.max_by(F.col(value), F.col("epoch")).alias(value))
-    folded.write.mode("error").parquet(f"{snapshot_dir}/upto={upto}")
+    _newest(parts, key, value).write.mode("error").parquet(f"{snapshot_dir}/upto={upto}")
     return int(upto)
 
 
+# ---------------------------------------------------------------------------
+# Hourly weather and bursts of questions
+# ---------------------------------------------------------------------------
+
+HOUR_KEY = ("station_id", "hour_start")
+HOUR_VALUES = ("n_readings", "temp_mean", "pressure_mean", "humidity_mean", "wind_mean", "rain_total")
+
+
+def station_hours(readings: DataFrame) -> DataFrame:
+    """Readings and their means per station and clock hour; a missing measurement is skipped."""
+    present = lambda c: F.when(~F.isnan(c), F.col(c))
+    return readings.dropDuplicates(["row_id"]).groupBy("station_id", F.window("reading_ts", "1 hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.avg(present("air_temp")).alias("temp_mean"), F.avg(present("air_pressure")).alias("pressure_mean"),
+        F.avg(present("relative_humidity")).alias("humidity_mean"), F.avg(present("avg_wind_speed")).alias("wind_mean"),
+        F.sum(present("rain_accumulation")).alias("rain_total"),
+    ).select("station_id", F.col("hour.start").alias("hour_start"), *HOUR_VALUES)
+
+
+def start_station_hours(
+    spark: SparkSession, source_dir: str, schema: StructType, checkpoint_dir: str, output_dir: str,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep hourly means per station current; read them with ``latest_counts(..., HOUR_KEY, HOUR_VALUES)``."""
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _start_counts(station_hours(reader.load(source_dir)), checkpoint_dir, output_dir, available_now, "station_hours")
+
+
+SESSION_KEY = ("owner_user_id", "session_start")
+SESSION_VALUES = ("session_end", "n_questions", "n_closed")
+SESSION_STATE = "starts array<bigint>, ends array<bigint>, questions array<bigint>, closed array<bigint>"
+#: A pause this long ends a burst of questions.
+SESSION_PAUSE = "24 hours"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def join_sessions(sessions: np.ndarray, pause: int) -> np.ndarray:
+    """Sessions (rows start, end, questions, closed) joined wherever less than ``pause`` lies between them."""
+    starts, ends, questions, closed = sessions[:, np.argsort(sessions[0], kind="stable")]
+    reached = np.maximum.accumulate(ends)
+    first = np.flatnonzero(np.concatenate([[True], starts[1:] - reached[:-1] >= pause]))
+    last = np.concatenate([first[1:], [len(starts)]]) - 1
+    return np.stack([starts[first], reached[last], np.add.reduceat(questions, first), np.add.reduceat(closed, first)])
+
+
+def _update_sessions(pause: int):
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # An account has at most one session a day, so its state stays small however much it asks.
+        known = np.array(state.get, dtype=np.int64) if state.exists else np.empty((4, 0), dtype=np.int64)
+        joined = known
+        for batch in batches:
+            asked = batch["asked"].to_numpy(np.int64)
+            new = np.stack([asked, asked, np.ones_like(asked), batch["is_closed"].to_numpy(np.int64)])
+            joined = join_sessions(np.concatenate([joined, new], axis=1), pause)
+        state.update(tuple(row.tolist() for row in joined))
+        before = {tuple(s) for s in known.T.tolist()}
+        changed = [s for s in joined.T.tolist() if tuple(s) not in before]
+        # A session that another one took in is reported once more, without questions.
+        changed += [[start, start, 0, 0] for start in np.setdiff1d(known[0], joined[0]).tolist()]
+        rows = pd.DataFrame(changed, columns=["start", "end", "n_questions", "n_closed"], dtype="int64")
+        rows.insert(0, "owner_user_id", key[0])
+        yield rows
+
+    return update
+
+
+def owner_sessions(posts: DataFrame, pause: str = SESSION_PAUSE) -> DataFrame:
+    """New and changed sessions of each asker, from a stream of questions."""
+    micros = int(pd.Timedelta(pause).total_seconds() * 1_000_000)
+    questions = posts.where("owner_user_id IS NOT NULL").select(
+        "post_id", "owner_user_id", F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, post_creation_date)").alias("asked"),
+        F.col("post_closed_date").isNotNull().alias("is_closed"),
+    ).dropDuplicates(["post_id"])
+    sessions = questions.groupBy("owner_user_id").applyInPandasWithState(
+        _update_sessions(micros), "owner_user_id bigint, start bigint, end bigint, n_questions bigint, n_closed bigint",
+        SESSION_STATE, "update", GroupStateTimeout.NoTimeout,
+    )
+    time = lambda c: F.expr(f"timestampadd(MICROSECOND, {c}, {EPOCH})")
+    return sessions.select(
+        "owner_user_id", time("start").alias("session_start"), time("end").alias("session_end"), "n_questions", "n_closed"
+    )
+
+
+def start_owner_sessions(
+    spark: SparkSession, source_dir: str, schema: StructType, checkpoint_dir: str, output_dir: str,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep each asker's bursts of questions current; read them with :func:`latest_sessions`."""
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _start_counts(owner_sessions(reader.load(source_dir)), checkpoint_dir, output_dir, available_now, "owner_sessions")
+
+
+def latest_sessions(spark: SparkSession, output_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Every session as it stands now."""
+    return latest_counts(spark, output_dir, SESSION_KEY, SESSION_VALUES, snapshot_dir).where("n_questions > 0")
+
+
+# ---------------------------------------------------------------------------
+# Prepared questions and predictions
+# ---------------------------------------------------------------------------
+
+
 def prepared_stream(posts: DataFrame) -> DataFrame:
     """Questions with one of the five fixed statuses: key, prepared text and fixed code."""
     coded = posts.withColumn("status_code", map_labels("open_status"))
