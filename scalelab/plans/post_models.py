@@ -36,7 +36,7 @@ from scalelab.plans.posts import (
     status_code_column,
 )
 from scalelab.session import default_parallelism, fresh_path
-from scalelab.sources.files import table_version
+from scalelab.sources.files import stage_for_fitting, table_version
 
 N_STATUS = len(STATUS_CODES)
 SPLIT_SEED = 42
@@ -70,7 +70,8 @@ def text_model_predictions(posts: DataFrame, model_path: str, seed: int = SPLIT_
     ``model_path`` and loaded from there to score.  The post id rides along
     through scoring, so predictions stay attached to their question by key.
     """
-    rows = labelled_text(posts).withColumn("label", F.col("status_code").cast("double"))
+    labelled = labelled_text(posts).withColumn("label", F.col("status_code").cast("double"))
+    rows = stage_for_fitting(labelled, fresh_path(posts.sparkSession, "labelled_text"))
     split = exact_split(rows, 0.2, ["post_id"], seed)
     save_model(text_classifier("text", "label").fit(split.where("part = 'train'")), model_path)
     scored = load_pipeline(model_path).transform(split.where("part = 'test'"))
@@ -134,7 +135,7 @@ def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 #: Words are hashed into this many buckets, each with its own vector.  That bounds
 #: the model, which lives on the driver and goes to every executor; no word is dropped.
 WORD_BUCKETS = 1 << 18
-WORD_EPOCHS = 5
+WORD_EPOCHS = 2
 
 
 def word_buckets(text: str = "text") -> Column:
@@ -164,9 +165,8 @@ def post_word_vectors(spark: SparkSession, data_dir: str, seed: int = 1) -> Data
 def classify_posts_embedding_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Word vectors and a depth-5 tree fitted on ~70% of prepared questions; held-out error."""
     prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
-    rows = random_split(
-        prepared.select("post_id", "open_status_cat", word_buckets().alias("words")), [0.7, 0.3], ["post_id"], seed
-    )
+    words = prepared.select("post_id", "open_status_cat", word_buckets().alias("words"))
+    rows = random_split(stage_for_fitting(words, fresh_path(spark, "question_words")), [0.7, 0.3], ["post_id"], seed)
     vectors = fit_word_vectors(
         rows.where("part = 'train'"), "words", size=100, seed=1, partitions=default_parallelism(spark), max_iter=WORD_EPOCHS
     )

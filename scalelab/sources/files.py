@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from scalelab.session import default_parallelism
+
 # Options that make a CSV export round-trip exactly: quote with double quotes,
 # escape a quote by doubling it, keep surrounding spaces, and tell an empty
 # string ("" in the file) from a null (nothing between the commas).
@@ -133,6 +135,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stage_for_fitting(df: DataFrame, path: str) -> DataFrame:
+    """Write prepared rows to ``path`` and read them back, so that the passes of a fit don't prepare them again.
+
+    Rows read by fewer tasks than the session is sized for, as from a table in
+    one file, are dealt to that many; others stay where they are.
+    """
+    spark = df.sparkSession
+    tasks = default_parallelism(spark)
+    write_parquet(df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df, path)
+    return read_parquet(spark, path)
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Read every line of every file below ``path`` as a ``value`` column."""
     return spark.read.option("recursiveFileLookup", True).text(path)

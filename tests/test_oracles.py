@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from scalelab.plans import cars, corpus, diabetes, digits, documents, people, post_features, posts, weather
+from scalelab.plans import cars, corpus, diabetes, digits, documents, people, post_features, post_tags, post_trends, posts, weather
 from tests.conftest import DATA_ROOT, assert_matches_sql, data_dir
 
 CASES = [
@@ -17,6 +17,10 @@ CASES = [
     (documents.document_label_coverage, documents.DOCUMENT_LABEL_COVERAGE_SQL),
     (corpus.corpus_search_index, corpus.CORPUS_SEARCH_INDEX_SQL),
     (weather.weather_station_days, weather.WEATHER_STATION_DAYS_SQL),
+    (weather.weather_gap_fill, weather.WEATHER_GAP_FILL_SQL),
+    (post_trends.open_questions_over_time, post_trends.OPEN_QUESTIONS_OVER_TIME_SQL),
+    (post_trends.post_status_cube, post_trends.POST_STATUS_CUBE_SQL),
+    (post_tags.post_tag_rules, post_tags.POST_TAG_RULES_SQL),
     (post_features.clean_posts, post_features.CLEAN_POSTS_SQL),
     (post_features.post_owner_history, post_features.POST_OWNER_HISTORY_SQL),
     (post_features.post_status_words, post_features.POST_STATUS_WORDS_SQL),
