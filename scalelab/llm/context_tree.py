@@ -456,7 +456,7 @@ def score_texts(docs: DataFrame, training: DataFrame, others: DataFrame | None =
         F.lit(SEQUENCE).alias("kind"), F.col("code").alias("item"), F.col("log10").alias("answer")
     ))
     # What is common is in no row, so each item left has too few rows to burden one task.
-    joined = _score_documents(docs, shared).join(answers.hint("shuffle_hash"), ["kind", "item"], "left")
+    joined = _score_documents(docs, shared).join(answers, ["kind", "item"], "left")
     seen = (F.col("kind") == WORD) & F.col("answer").isNotNull()
     copies = F.count("score")
     sums = joined.groupBy("doc_id", "text_hash").agg(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.llm.tables import load, row_key
+from scalelab.session import fresh_path
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,10 @@ FIXED_PATTERNS = (
 #: Any string of 24 or more letters and digits that has both; words of prose have no digits.
 OPAQUE = SecretPattern("opaque", r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,23}[0-9])(?=[0-9]{0,23}[A-Za-z])[A-Za-z0-9]{24,}", 0, 24)
 
+#: A value that more owners have, or that is in more repositories, is an example.
+MAX_OWNERS = 3
+MAX_REPOSITORIES = 100
+
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -98,35 +103,51 @@ def ownership(finds: DataFrame) -> DataFrame:
     )
 
 
-def judged_secrets(
-    docs: DataFrame,
-    text: str = "text",
-    owner: str = "source",
-    repository: str = "doc_id",
-    max_owners: int = 3,
-    max_repositories: int = 100,
+def with_secrets(docs: DataFrame, text: str, owner: str, repository: str) -> DataFrame:
+    """(row, key, owner, repository, finds): the documents with what any pattern finds in them, staged.
+
+    The patterns are the costly part, so they run once over each text.  A
+    document's own columns stay together in ``row``, where none can clash.  A
+    null owner or repository counts as one of its own.
+    """
+    name = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
+    path = fresh_path(docs.sparkSession, "secret_finds")
+    docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key(text).alias("key"),
+        name(owner).alias("owner"), name(repository).alias("repository"),
+        find_secrets(docs, text, (*FIXED_PATTERNS, OPAQUE)).alias("finds"),
+    ).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def live_secrets(
+    searched: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES
 ) -> DataFrame:
-    """(key, kind, start, end, value, rank, live) of every find.
+    """(key, start, rank, end, kind, value_hash) of every find whose value few have.
 
-    ``live`` is true for values that at most ``max_owners`` owners have, in at
-    most ``max_repositories`` repositories.  A null owner or repository counts as one of its own.
+    Few are ``max_owners`` owners at most, with it in ``max_repositories``
+    repositories at most.
     """
-    patterns = (*FIXED_PATTERNS, OPAQUE)
     finds = (
-        docs.select(
-            row_key(text, "doc_id").alias("key"),
-            F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-            F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-            find_secrets(docs, text, patterns).alias("finds"),
-        )
-        .where(F.size("finds") > 0)
-        .select("key", "owner", "repository", F.explode("finds").alias("find"))
+        searched.where(F.size("finds") > 0).select("key", "owner", "repository", F.explode("finds").alias("find"))
         .select("key", "owner", "repository", "find.*", F.sha2("find.value", 256).alias("value_hash"))
     )
-    return finds.join(ownership(finds), "value_hash").select(
-        "key", "kind", "start", "end", "value", "rank",
-        ((F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)).alias("live"),
-    )
+    few = ownership(finds).where((F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories))
+    return finds.join(few, "value_hash").select("key", "start", "rank", "end", "kind", "value", "value_hash")
+
+
+def attach_by_document(searched: DataFrame, found: DataFrame) -> DataFrame:
+    """``searched`` with the columns of ``found``, null where a document has no row there.
+
+    Documents without a find, by far the most, are passed by and not shuffled.
+    """
+    suspects = searched.where(F.size("finds") > 0).alias("d")
+    columns = [c for c in found.columns if c != "key"]
+    joined = suspects.join(
+        found.alias("f"),
+        F.col("d.key.id").eqNullSafe(F.col("f.key.id")) & (F.col("d.key.text_hash") == F.col("f.key.text_hash")), "left",
+    ).select("d.*", *[F.col(f"f.{c}") for c in columns])
+    return searched.where(F.size("finds") == 0).unionByName(joined, allowMissingColumns=True)
 
 
 def _joined(spans: Column) -> Column:
@@ -137,7 +158,7 @@ def _count(kind: str) -> Column:
     return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
 
 
-def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max_owners: int = 3) -> DataFrame:
+def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
     """One row per document with its secrets.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the finds of the fixed
@@ -147,57 +168,46 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max
     points, the end exclusive.  Null and empty texts have no finds; repeated
     rows each get their own result.
     """
-    fixed = docs.select("doc_id", row_key(text).alias("key"), find_secrets(docs, text, FIXED_PATTERNS).alias("base"))
-    base = fixed.select(
-        "doc_id", "key",
-        *[_count(p.kind).alias(f"n_{p.kind}") for p in FIXED_PATTERNS],
-        F.transform("base", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"])).alias("base"),
-    )
-    judged = judged_secrets(docs, text, owner, max_owners=max_owners).where("live")
-    more = judged.groupBy("key").agg(
+    # Only the id is taken along from the documents.
+    searched = with_secrets(docs.select("doc_id", text, owner), text, owner, "doc_id").withColumn("row", F.col("row.doc_id"))
+    live = live_secrets(searched, max_owners).groupBy("key").agg(
         F.collect_set(F.when(F.col("kind") == OPAQUE.kind, F.struct("start", "rank", "end", "kind"))).alias("more"),
-        F.count_distinct("value").alias("n_live"),
-    )
-    joined = base.alias("b").join(
-        more.alias("m"),
-        F.col("b.key.id").eqNullSafe(F.col("m.key.id")) & (F.col("b.key.text_hash") == F.col("m.key.text_hash")),
-        "left",
+        F.count_distinct("value_hash").alias("n_live"),
     )
+    plain = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))
+    base = attach_by_document(searched, live).withColumn("base", plain(F.filter("finds", lambda s: s["kind"] != OPAQUE.kind)))
     # An opaque string that a fixed pattern has already covered is not listed twice.
     new = F.filter(F.coalesce("more", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")), lambda s: ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return joined.select(
-        "doc_id", "n_assign", "n_access", "n_hex",
+    return base.select(
+        F.col("row").alias("doc_id"), *[_count(p.kind).alias(f"n_{p.kind}") for p in FIXED_PATTERNS],
         F.sha2(_joined(F.col("base")), 256).alias("base_sha256"),
         _joined(F.array_sort(F.concat("base", new))).alias("spans"),
         F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
     )
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max_owners: int = 3) -> DataFrame:
+def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
     """The documents with every live-looking secret replaced by ``[SECRET]``.
 
-    Examples that many owners or very many documents share stay.  Documents without a find pass
-    through untouched and unshuffled; columns keep their names and order.
+    Only the value is replaced, and only where it was found: the same word
+    elsewhere in the text stays.  So do examples that many owners or very many
+    documents share.  Columns keep their names and order.
     """
-    any_find = F.coalesce(F.rlike(F.col(text), F.lit("|".join(p.pattern for p in (*FIXED_PATTERNS, OPAQUE)))), F.lit(False))
-    suspects = docs.where(any_find)
-    live = (
-        judged_secrets(suspects, text, owner, max_owners=max_owners).where("live")
-        .groupBy("key").agg(F.array_sort(F.collect_set("value")).alias("live"))
-    )
-    joined = suspects.withColumn("_key", row_key(text)).alias("d").join(
-        live.alias("l"),
-        F.col("d._key.id").eqNullSafe(F.col("l.key.id")) & (F.col("d._key.text_hash") == F.col("l.key.text_hash")),
-        "left",
-    )
-    # Longer values first, so that none is cut by a shorter one inside it.
-    values = F.array_sort("l.live", lambda a, b: F.length(b) - F.length(a))
-    clean = F.when(F.col("l.live").isNull(), F.col(f"d.{text}")).otherwise(
-        F.aggregate(values, F.col(f"d.{text}"), lambda t, v: F.replace(t, v, F.lit("[SECRET]")))
+    searched = with_secrets(docs, text, owner, "doc_id")
+    value = F.struct((F.col("end") - F.length("value")).alias("start"), "end")  # a find ends with its value
+    live = live_secrets(searched, max_owners).groupBy("key").agg(F.array_sort(F.collect_set(value)).alias("live"))
+    whole = F.col(f"row.`{text}`")
+    # What comes before each secret: from the furthest end so far, as finds of two patterns may overlap.
+    ends_before = lambda i: F.coalesce(F.array_max(F.transform(F.slice("live", 1, i), lambda s: s["end"])), F.lit(0))
+    before = F.transform("live", lambda s, i: F.struct(ends_before(i).alias("from"), s["start"].alias("to")))
+    kept = F.transform(
+        F.filter(before, lambda gap: (gap["from"] <= gap["to"])), lambda gap: F.substring(whole, gap["from"] + 1, gap["to"] - gap["from"])
     )
-    redacted = joined.select(*[clean.alias(c) if c == text else F.col(f"d.`{c}`") for c in docs.columns])
-    return docs.where(~any_find).unionByName(redacted)
+    rest = F.substring(whole, F.array_max(F.transform("live", lambda s: s["end"])) + 1, F.length(whole))
+    clean = F.when(F.col("live").isNull(), whole).otherwise(F.array_join(F.concat(kept, F.array(rest)), "[SECRET]"))
+    redacted = attach_by_document(searched, live)
+    return redacted.select(*[(clean if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ the document unchanged (pigeonhole principle).  One automaton finds all pieces
 of all items in a single pass over the text, and only around such hits is the
 edit distance computed, with Myers' bit-parallel algorithm.
 
-Case, punctuation and spacing are ignored on both sides.
+Case, punctuation and spacing are ignored on both sides, and an item begins and
+ends with whole words: where it starts or ends inside one, that is an edit.
 """
 
 from __future__ import annotations
@@ -64,16 +65,20 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """A block of test items as (item id, plain text)."""
+    """A block of test items as (item id, plain text between spaces); several may have no id."""
 
-    items: tuple[tuple[int, str], ...]
+    items: tuple[tuple[int | None, str], ...]
     error_rate: float = ERROR_RATE
 
+    def budget(self, item: str) -> int:
+        """Edits allowed in an item; the spaces around it don't count."""
+        return int((len(item) - 2) * self.error_rate)
+
     def pieces(self) -> ahocorasick.Automaton:
         """All pieces of all items, each with its places (item number, offset)."""
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(self.items):
-            n = int(len(text) * self.error_rate) + 1
+            n = self.budget(text) + 1
             cuts = [len(text) * i // n for i in range(n + 1)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 places.setdefault(text[start:end], []).append((number, start))
@@ -94,19 +99,20 @@ def benchmark_hits(text: Column, benchmark: Benchmark) -> Column:
         match = lru_cache(maxsize=20_000)(best_match)  # common passages recur
         rows = []
         for raw in byte_texts(texts):
-            document, best, seen = plain(raw), {}, set()
+            document, best, seen = f" {plain(raw)} ", {}, set()
             for end, (length, places) in automaton.iter(document) if len(automaton) else ():
                 for number, offset in places:
                     item_id, item = benchmark.items[number]
-                    budget = int(len(item) * benchmark.error_rate)
+                    budget = benchmark.budget(item)
                     start = end + 1 - length - offset
-                    if best.get(item_id) == 0 or (number, start) in seen:
+                    key = (item_id is not None, number if item_id is None else item_id)
+                    if best.get(key) == 0 or (number, start) in seen:
                         continue
                     seen.add((number, start))
                     edits, _ = match(item, document[max(start - budget, 0) : start + len(item) + budget])
-                    if edits <= budget and edits < best.get(item_id, budget + 1):
-                        best[item_id] = edits
-            rows.append([{"item_id": i, "edits": e} for i, e in sorted(best.items())])
+                    if edits <= budget and edits < best.get(key, budget + 1):
+                        best[key] = edits
+            rows.append([{"item_id": i if known else None, "edits": e} for (known, i), e in sorted(best.items())])
         return pa.array(rows, found_type)
 
     return search(text)
@@ -115,16 +121,17 @@ def benchmark_hits(text: Column, benchmark: Benchmark) -> Column:
 def benchmark_blocks(benchmark: DataFrame, error_rate: float = ERROR_RATE, size: int = ITEMS_PER_BLOCK) -> list[Benchmark]:
     """The benchmark's items in blocks small enough to send to every task.
 
-    Items without any letter or digit, or without an id, cannot be found and are left out.
+    Items without any letter or digit cannot be found and are left out.  Items
+    without an id are searched for like the others.
     """
-    rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator()
-    items = sorted({(r["item_id"], plain(r["text"].encode())) for r in rows})
-    items = [i for i in items if i[1]]
+    rows = benchmark.where("text IS NOT NULL").select("item_id", "text").toLocalIterator()
+    plain_items = {(r["item_id"], plain(r["text"].encode())) for r in rows}
+    items = sorted(((i, f" {text} ") for i, text in plain_items if text), key=lambda i: (i[0] is not None, i[0] or 0, i[1]))
     return [Benchmark(tuple(items[at : at + size]), error_rate) for at in range(0, len(items), size)]
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """(doc_id, item_id, edits) for every document and test item found in it.
+    """(doc_id, item_id, edits) for every document and test item found in it; a found item without an id has a null one.
 
     Null and empty texts contain nothing; a repeated document is listed again.
     """

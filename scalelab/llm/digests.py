@@ -29,6 +29,10 @@ from scalelab.llm.tables import load
 #: Bytes of a window, and how many windows to either side a feature must outrank.
 WINDOW = 24
 REACH = 32
+#: Texts of up to so many bytes also get features from shorter windows and neighbourhoods.
+SHORT_TEXT = 256
+SHORT_WINDOW = 6
+SHORT_REACH = 4
 #: Bits and most features of one filter, and bits set for each feature.
 FILTER_BITS = 1024
 FILTER_FEATURES = 64
@@ -46,9 +50,12 @@ def byte_information(docs: DataFrame, text: str = "text") -> np.ndarray:
         for batch in batches:
             column = batch.column(0).cast(pa.binary())
             data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
-            start, end = (np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset + i] for i in (0, len(column)))
-            data = data[start:end].astype(np.uint16)
-            pairs += np.bincount(data[:-1] << 8 | data[1:], minlength=65536)
+            ends = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1]
+            data = data[ends[0] : ends[-1]].astype(np.uint16)
+            within = np.ones(max(len(data) - 1, 0), dtype=bool)
+            border = ends - ends[0]
+            within[border[(border > 0) & (border < len(data))] - 1] = False  # a pair across two texts
+            pairs += np.bincount((data[:-1] << 8 | data[1:])[within], minlength=65536)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
@@ -71,16 +78,23 @@ def _highest_around(values: np.ndarray, reach: int) -> np.ndarray:
     return np.maximum(padded[: len(values)], padded[1 : len(values) + 1])
 
 
+def _rarest_windows(text: bytes, cost: np.ndarray, window: int, reach: int) -> list[int]:
+    """64-bit hashes of the windows that outrank ``reach`` others on either side; ``cost`` adds up the bytes' bits."""
+    rank = cost[window - 1 :] - cost[: len(cost) - window + 1]
+    chosen = np.flatnonzero(rank == _highest_around(rank, reach))
+    return [zlib.crc32(text[i : i + window]) | int(rank[i]) << 32 for i in chosen]
+
+
 def features(text: bytes, information: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the windows that outrank their neighbourhood, in text order."""
+    """64-bit hashes of the text's rare windows, in text order; of the whole text if it is shorter than a window."""
     data = np.frombuffer(text, dtype=np.uint8)
-    if len(data) <= WINDOW:
+    if len(data) <= SHORT_WINDOW:
         return np.array([zlib.crc32(text) | len(text) << 32], dtype=np.uint64) if text else np.empty(0, dtype=np.uint64)
-    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-    total = np.concatenate([[0], np.cumsum(information[pairs])])
-    rank = total[WINDOW - 1 :] - total[: len(total) - WINDOW + 1]
-    chosen = np.flatnonzero(rank == _highest_around(rank, REACH))
-    return np.array([zlib.crc32(text[i : i + WINDOW]) | int(rank[i]) << 32 for i in chosen], dtype=np.uint64)
+    cost = np.concatenate([[0], np.cumsum(information[data[:-1].astype(np.uint16) << 8 | data[1:]])])
+    found = _rarest_windows(text, cost, WINDOW, REACH) if len(data) > WINDOW else []
+    if len(data) <= SHORT_TEXT:
+        found += _rarest_windows(text, cost, SHORT_WINDOW, SHORT_REACH)
+    return np.array(found, dtype=np.uint64)
 
 
 def digest(text: bytes, information: np.ndarray) -> bytes:

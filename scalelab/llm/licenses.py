@@ -53,6 +53,9 @@ TEMPLATES = (
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
 )
 
+#: In a long line, a notice's words count only where they stand within so many words.
+NEAR_WORDS = 60
+
 
 def _template_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
@@ -84,6 +87,12 @@ def _words_near_break(block: Column, length: Column) -> Column:
     return F.concat(before, F.slice(F.split(F.substring(block, F.length(line) + 2, F.length(block)), NOT_WORD), F.lit(1), length))
 
 
+def _most_shared(words: Column, template: Column, span: Column) -> Column:
+    """Most template words within any ``span`` words; a stretch is tried from each template word on."""
+    starts = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(template, w), i + 1)), lambda i: i.isNotNull())
+    return F.array_max(F.transform(starts, lambda start: F.size(F.array_intersect(template, F.slice(words, start, span)))))
+
+
 def notice_matches(
     docs: DataFrame,
     text: str = "text",
@@ -129,10 +138,14 @@ def notice_matches(
         .where(F.size("held") >= F.col("need"))
         .where(F.least(F.size("template") - F.col("template_at"), F.size("held") - F.col("held_at")) >= F.col("need"))
     )
-    compared = F.when(F.contains("block", F.lit("\n")), _words_near_break(F.col("block"), F.col("length"))).otherwise(F.col("held"))
-    shared = F.size(F.array_intersect("template", compared))
+    # A notice's words stand together, however long the line they are in.
+    template, length = F.col("template"), F.col("length")
+    shared = F.when(
+        F.contains("block", F.lit("\n")), F.size(F.array_intersect(template, _words_near_break(F.col("block"), length)))
+    ).otherwise(_most_shared(F.split("block", NOT_WORD), template, F.greatest(2 * length, F.lit(NEAR_WORDS))))
     return (
-        candidates.where(shared >= F.col("need"))
+        candidates.where(F.size(F.array_intersect("template", "held")) >= F.col("need"))
+        .where(shared >= F.col("need"))
         .select("key", "label", (shared / F.size("template")).alias("share"))
     )
 

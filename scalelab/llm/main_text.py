@@ -12,7 +12,8 @@ stands mostly outside, like ``li``, costs several words.
 
 Elements that never hold article text are left out before the scan: scripts,
 styles, forms, navigation, headers, footers, sidebars, and any element whose
-class, id or role names it as an advert, menu, notice or comment section.
+class, id or role is the name of an advert, menu, notice or comment section.  An
+element that is the page itself, such as a form around all of it, stays.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -41,6 +42,10 @@ SKIPPED = frozenset(
     "nav header footer aside form dialog menu script style noscript template svg math iframe object canvas "
     "audio video map button select textarea fieldset label head title".split()
 )
+# Of those, the ones that never hold a whole page.
+_NEVER_ALL = SKIPPED - {"form", "header", "fieldset", "label"}
+# Elements that are the page or its article, whatever their class.
+_PAGE = frozenset("html body article main".split())
 # Their content is not markup and ends only at their own closing tag.
 RAW = frozenset("script style textarea title noscript iframe template".split())
 # Never closed, so they hold nothing.
@@ -50,58 +55,112 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-# Words in class, id or role that name something other than the article.
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|nav|navbar|navigation|"
-    r"menu|breadcrumbs?|sidebar|side|footer|header|masthead|topbar|cookies?|consent|notices?|alert|popup|modal|overlay|"
-    r"comments?|replies|respond|disqus|share|sharing|social|related|recommended|newsletter|subscribe|subscription|"
-    r"signup|login|widget|pagination|pager|toolbar|search|contentinfo|complementary|dialog|form)(?:$|[\s_-]|\d)",
-    re.IGNORECASE,
+# Classes, ids and roles of page furniture.  A name made of several words counts if
+# all of them are here or say only where and how: "cookie-notice", "site-footer", but
+# not "has-sidebar" or "share-price".
+_ASIDE = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promos promotion promotions "
+    "banner nav navbar navigation menu breadcrumb breadcrumbs sidebar side footer header masthead topbar cookie cookies "
+    "consent notice notices alert popup modal overlay share sharing social related recommended newsletter subscribe "
+    "subscription signup login widget widgets pagination pager toolbar search contentinfo complementary dialog form".split()
 )
-_NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:[\s=>/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|$)""", re.DOTALL)
+_COMMENTS = frozenset("comment comments reply replies respond disqus".split())
+_PLACES = frozenset("site global top bottom left right primary secondary list section box area container wrapper block bar".split())
+#: An element with this share of the page's words and a text of so many words is the page itself.
+WHOLE_PAGE = 0.9
+RUNNING_TEXT = 20
+
+_MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
+_TAG_START = re.compile(r"</?[a-zA-Z]")
+# Quantifiers that never give back what they took keep this linear on broken markup.
+_TAG = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+)*+)>"""
+)
+_NAMED = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""\shidden(?:[\s=>/]|$)|display\s*+:\s*+none|aria-hidden\s*+=\s*+["']?true""", re.IGNORECASE)
+_NAME_PARTS = re.compile(r"[^\W\d_]+")
 
 
-def _is_aside(attributes: str) -> bool:
+def _furniture(attributes: str) -> str:
+    """"comments", "aside" or "" by an element's attributes."""
     if "=" not in attributes and "hidden" not in attributes:
-        return False
-    named = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
-    return bool(_ASIDE.search(named) or _HIDDEN.search(attributes))
+        return ""
+    for name in " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split():
+        parts = set(_NAME_PARTS.findall(name)) - _PLACES
+        if parts and parts <= _ASIDE | _COMMENTS:
+            return "comments" if parts & _COMMENTS else "aside"
+    return "aside" if _HIDDEN.search(attributes) else ""
+
+
+def read_markup(page: str) -> Iterator[tuple[str, str, str]]:
+    """("text", text, ""), ("open", tag, furniture) and ("close", tag, "") in page order, each character read once.
+
+    Comments, declarations and the content of scripts and the like are left out.
+    As in a browser, what is never closed reaches to the end of the page.
+    """
+    at = text_from = 0
+    while markup := _MARKUP.search(page, at):
+        start = markup.start()
+        tag = _TAG.match(page, start)
+        if start > text_from:
+            yield "text", page[text_from:start], ""
+        if tag:
+            at, name = tag.end(), tag[2].lower()
+            if tag[1]:
+                yield "close", name, ""
+            elif name in RAW:
+                end = re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+            else:
+                yield "open", name, "aside" if name in SKIPPED else "" if name in _PAGE else _furniture(tag[3])
+        elif _TAG_START.match(page, start):
+            return  # a tag that the page ends in
+        else:
+            close = "-->" if page.startswith("<!--", start) else ">"
+            end = page.find(close, start + 2)
+            at = end + len(close) if end >= 0 else len(page)
+        text_from = at
+    if text_from < len(page):
+        yield "text", page[text_from:], ""
 
 
 def page_parts(page: str) -> Iterator[tuple[str, str]]:
     """The page without its skipped elements as ("text", text), ("open", tag) and ("close", tag)."""
-    at, skipping, depth = 0, "", 0
-    while at < len(page):
-        tag = _TAG.search(page, at)
-        if not skipping and (text := page[at : tag.start() if tag else len(page)]):
-            yield "text", text
-        if not tag:
-            return
-        at = tag.end()
-        if tag[2] is None:
-            continue
-        name, closing = tag[2].lower(), bool(tag[1])
-        if not closing and name in RAW:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if skipping:
-            if name == skipping:
-                depth += -1 if closing else 1
-                skipping = skipping if depth else ""
-            # An unclosed element cannot reach past the article or the page around it.
-            elif name in ("article", "main") and not closing or name == "body" and closing:
-                skipping, depth = "", 0
-                yield "close" if closing else "open", name
-            continue
-        if not closing and name not in VOID and (
-            name in SKIPPED or name not in ("html", "body", "article", "main") and _is_aside(tag[3])
-        ):
-            skipping, depth = name, 1
-            continue
-        yield "close" if closing else "open", name
+    parts = list(read_markup(page))
+    ends, opened = [len(parts)] * len(parts), defaultdict(list)
+    for i, (kind, name, _) in enumerate(parts):
+        if kind == "open":
+            opened[name].append(i)
+        elif kind == "close" and opened[name]:
+            ends[opened[name].pop()] = i
+    # An unclosed element cannot reach past the article or the page around it.
+    limit, limits = len(parts), [0] * len(parts)
+    for i in range(len(parts) - 1, -1, -1):
+        limits[i] = limit
+        if parts[i][:2] in (("open", "article"), ("open", "main"), ("close", "body")):
+            limit = i
+    never = [f == "comments" or f and name in _NEVER_ALL and name not in VOID for _, name, f in parts]
+
+    # Words and running texts before each part, without those of elements that are skipped in any case.
+    words, running, skipped_to = [0], [0], 0
+    for i, (kind, text, _) in enumerate(parts):
+        if never[i]:
+            skipped_to = max(skipped_to, min(ends[i], limits[i]))
+        count = len(text.split()) if kind == "text" and i >= skipped_to else 0
+        words.append(words[-1] + count)
+        running.append(running[-1] + (count >= RUNNING_TEXT))
+
+    at = 0
+    while at < len(parts):
+        kind, name, furniture = parts[at]
+        if furniture and name not in VOID:
+            end = min(ends[at], limits[at])
+            whole = words[end] - words[at] >= WHOLE_PAGE * words[-1] and running[end] > running[at]
+            if never[at] or not whole:
+                at = end + 1 if end == ends[at] else end
+                continue
+        yield kind, name
+        at += 1
 
 
 def main_text(page: str, costs: Mapping[str, float]) -> str:
@@ -176,7 +235,7 @@ def tag_costs(pages: DataFrame, html_column: str = "html", rows: int = SAMPLE_PA
     counts = (
         sample.mapInArrow(count, "tag string, inside long, outside long")
         .groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(500).collect()
+        .collect()  # the tag names of the sample
     )
     inside, outside = sum(r["inside"] for r in counts) + 1, sum(r["outside"] for r in counts) + 1
     return {"": max(0.01, UNKNOWN_TAG / (1 + n_pages))} | {

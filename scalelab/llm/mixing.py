@@ -163,13 +163,13 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
         mix_sources(docs, weights, share).groupBy("doc_id", "text_hash")
         .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
     )
-    keyed = docs.withColumn("_text_hash", row_key()["text_hash"]).alias("d")
+    # The document's own columns stay together under one name, so none can clash.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key().alias("key")).alias("d")
     joined = keyed.join(
-        copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d._text_hash") == F.col("c.text_hash"))
+        copies.alias("c"), F.col("d.key.id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.key.text_hash") == F.col("c.text_hash"))
     )
-    return joined.where("c.copies > 0").select(
-        *[F.col(f"d.`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("c.copies").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    times = F.array_repeat(F.lit(0), F.col("c.copies").cast("int"))
+    return joined.where("c.copies > 0").select("d.row", F.explode(times)).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

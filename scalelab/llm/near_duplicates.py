@@ -16,8 +16,8 @@ equal.  Every pair within the radius therefore meets in at least one of the
 Equal fingerprints are reduced to one before the search, so copies cost
 nothing.  A table entry that more than ``BLOCK`` different fingerprints share
 is not compared pair by pair: two fingerprints within the radius have a common
-neighbour halfway, so each lists its neighbours up to half the radius away and
-meets the others there.  That work grows with the number of fingerprints, not
+neighbour halfway, so each lists its neighbours up to half the radius away
+(rounded down and up) and meets the others there.  That work grows with the number of fingerprints, not
 with their square.
 """
 
@@ -28,7 +28,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.llm.components import connected_components
@@ -108,24 +108,22 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, block: int
     listing every pair.
     """
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(covering_masks(radius))])
-    met = (
-        fingerprints.select("fingerprint", F.explode(keys).alias("entry"))
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("entry"))).where("n > 1")
-    )
+    entries = fingerprints.select("fingerprint", F.explode(keys).alias("entry"))
+    met = entries.join(entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "entry")
     direct = (
         met.where(F.col("n") <= block).groupBy("entry").agg(F.collect_list("fingerprint").alias("members"))
         .select(F.inline(_block_links(radius)(F.col("members"))))
     )
     half = [sum(1 << b for b in bits) for k in range((radius + 1) // 2 + 1) for bits in combinations(range(BITS), k)]
     steps = F.array(*[F.lit(s - (1 << BITS) if s >> (BITS - 1) else s) for s in half])
-    halfway = (
+    places = (
         met.where(F.col("n") > block).select("fingerprint").distinct()
         .select("fingerprint", F.explode(steps).alias("step"))
-        .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("step")).alias("between"))
-        .withColumn("b", F.min("fingerprint").over(Window.partitionBy("between")))
-        .where("b < fingerprint").where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("b"))) <= radius)
-        .select(F.col("fingerprint").alias("a"), "b")
+        .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("step")).alias("between"), F.bit_count("step").alias("away"))
     )
+    # With an odd radius, one of two linked fingerprints is a step nearer to the point between them.
+    nearest = places.where(F.col("away") <= radius // 2).groupBy("between").agg(F.min("fingerprint").alias("b"))
+    halfway = places.join(nearest, "between").where("b <> fingerprint").select(F.col("fingerprint").alias("a"), "b")
     return direct.unionByName(halfway).distinct()
 
 
@@ -166,11 +164,14 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     chosen = (
         group_near_duplicates(docs).groupBy("component")
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
-        .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+        .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    )
+    # The document's own columns stay together under one name, so none can clash.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key().alias("key"))
+    kept = keyed.select("row", "key.*").join(
+        chosen, (F.col("text_hash") == F.col("first_hash")) & F.col("id").eqNullSafe(F.col("first_id")), "left_semi"
     )
-    keyed = docs.withColumn("_text_hash", row_key()["text_hash"])
-    kept = keyed.join(chosen, (F.col("_text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
+    return kept.dropDuplicates(["id", "text_hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import textwrap
@@ -62,6 +63,9 @@ def test_notices_are_found_however_they_are_wrapped(spark):
     # The words of a short notice, but far apart.
     apart = docs_of(spark, [(1, f"licensed {'word ' * 30}\n{'word ' * 9}under cc by nc")])
     assert scan_licenses(apart).first()["labels"] == ""
+    line = docs_of(spark, [(1, f"licensed {'word ' * 200} under {'word ' * 200} cc {'word ' * 200} by nc"),
+                           (2, f"{'word ' * 300} licensed under cc by-nc {'word ' * 300}")])
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(line).collect()} == {1: "", 2: "cc-by-nc"}
 
 
 # Made up for the test, like all credentials here.
@@ -98,6 +102,42 @@ def test_a_value_in_very_many_documents_is_an_example(spark):
     assert kept[0] == f"see {copied}" and kept[200] == "mine [SECRET]"
 
 
+def test_only_the_secret_itself_is_replaced(spark):
+    # Made up: an ordinary word in the place of a token, and two patterns that find the same value.
+    rows = [
+        (1, "The winter was long. token: winter comes; midwinters are cold.", "a", 0),
+        (2, f"é key {KEY}, api_key={KEY}; end", "a", 1), (None, None, None, 2), (3, "", "b", 3),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _key int")
+    redacted = redact_secrets(docs)
+    assert redacted.columns == docs.columns
+    assert {r["_key"]: r["text"] for r in redacted.collect()} == {
+        0: "The winter was long. token: [SECRET] comes; midwinters are cold.",
+        1: "é key [SECRET], api_key=[SECRET]; end", 2: None, 3: "",
+    }
+    assert scan_secrets(docs.where("false")).count() == redact_secrets(docs.where("false")).count() == 0
+
+
+def test_fixed_patterns_find_what_plain_expressions_find(spark):
+    rng = random.Random(9)
+    # Made-up scraps that are, contain or nearly are secrets.
+    scraps = ["password", "Secret", "api-key", "APIKEY", " : ", "=", "'", '"', "abc123", "hunter2hunter2", "é", "\n", " ",
+              "AKIA" + "Z9" * 9, "AKIA" + "Z9" * 3, KEY, KEY[:20], "word", "=="]
+    texts = [(i, "".join(rng.choices(scraps, k=rng.randint(0, 14)))) for i in range(400)]
+    patterns = [
+        ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24),
+    ]
+    got = {r["doc_id"]: r for r in scan_secrets(docs_of(spark, texts)).collect()}
+    for doc_id, text in texts:
+        found = [
+            (m.start(), rank, m.end(), kind) for rank, (kind, pattern, group, least) in enumerate(patterns)
+            for m in re.finditer(pattern, text) if len(m[group]) >= least
+        ]
+        spans = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+        assert got[doc_id]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def edits_by_table(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
@@ -127,3 +167,11 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert {tuple(r) for r in find_benchmark_items(docs, benchmark).collect()} == {(1, 1, 0), (2, 1, 2), (6, 1, 0), (7, 1, 0)}
     assert sorted(r["doc_id"] for r in without_benchmark(docs, benchmark).collect()) == [3, 4, 5]
     assert find_benchmark_items(docs, benchmark.where(F.lit(False))).count() == 0
+
+
+def test_items_without_an_id_are_found_and_words_are_whole(spark):
+    benchmark = spark.createDataFrame([(None, "cat"), (None, "green door"), (4, "dog")], "item_id long, text string")
+    docs = docs_of(spark, [(1, "concatenate dogma"), (2, "A cat, a dog."), (3, "green door, cat")])
+    found = sorted((tuple(r) for r in find_benchmark_items(docs, benchmark).collect()), key=str)
+    assert found == [(2, 4, 0), (2, None, 0), (3, None, 0), (3, None, 0)]
+    assert [r["doc_id"] for r in without_benchmark(docs, benchmark).collect()] == [1]

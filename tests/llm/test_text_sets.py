@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -33,8 +34,8 @@ def groups_by_pairs(values, radius):
     return root
 
 
-@pytest.mark.parametrize("block", [2, 1000])
-def test_links_connect_what_comparing_all_pairs_connects(spark, block):
+@pytest.mark.parametrize(("block", "radius"), [(2, 4), (1000, 4), (2, 1), (2, 3), (1000, 3)])
+def test_links_connect_what_comparing_all_pairs_connects(spark, block, radius):
     rng = random.Random(7)
     values = {0}
     for _ in range(6):
@@ -44,8 +45,8 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, block):
             for bit in rng.sample(range(62), rng.randint(1, 4)):
                 value ^= 1 << bit
     table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
-    found = {r["node"]: r["component"] for r in connected_components(fingerprint_links(table, block=block)).collect()}
-    assert {v: found.get(v, v) for v in values} == groups_by_pairs(values, 4)
+    found = {r["node"]: r["component"] for r in connected_components(fingerprint_links(table, radius, block)).collect()}
+    assert {v: found.get(v, v) for v in values} == groups_by_pairs(values, radius)
 
 
 def test_a_chain_is_one_component(spark):
@@ -86,6 +87,20 @@ def test_documents_are_compared_with_the_next_lower_id(spark):
     assert fingerprint_documents(docs.where("false"), tasks=2).count() == 0
 
 
+def test_digests_depend_on_the_texts_alone(spark):
+    rng = random.Random(10)
+    docs = spark.createDataFrame([(i, "".join(rng.choices("abc é", k=rng.randint(0, 90)))) for i in range(100)], "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["fingerprint"] for r in fingerprint_documents(docs.repartition(n), tasks=2).collect()} for n in (1, 16))
+    assert one == many
+
+
+def test_short_texts_that_share_half_are_alike():
+    information = np.full(65536, 100)
+    a, b = b"the quick brown fox jumps", b"the quick brown cat sleeps"
+    assert likeness(digest(a, information), digest(b, information)) > 0.1
+    assert likeness(digest(a, information), digest(b"nothing else is like it", information)) < 0.1
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><main><h1>Head &amp; more</h1><p>First   para
 graph with words.<p>Second <b>bold</b>.</main><div id="comments"><p>I disagree with all of this</p></div>
@@ -100,6 +115,24 @@ def test_page_text_is_the_article(spark):
     assert [rows[i]["text"] for i in (2, 3, 4, 6)] == ["", "", "no markup at all", ""]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">%s</div>', '<div id="page" class="site-header-fixed">%s</div>', "<a title=it's>%s",
+    '<div class="search-page">%s</div>', '<form id=all><div class="header">%s</div></form>', "<div class='a' \">%s</div>",
+])
+def test_wrappers_do_not_take_the_article_with_them(wrapper):
+    article = f"<h1>A title</h1><p>{'Some words of text. ' * 9}</p><p class='side-effects'>It's done.</p><div class=share-price>Up 3.</div>"
+    page = f'<body><nav><a>Home</a></nav>{wrapper % article}<div class="site-footer">Imprint</div><div id=comments>{"No! " * 900}</div></body>'
+    lines = main_text(page, {}).split("\n")
+    assert lines[0].endswith("A title") and lines[2:] == ["It's done.", "Up 3."]
+
+
+@pytest.mark.parametrize("scrap", ["<a ", "<", '<a b="', "<!--", "<form>", "<script>", "<div class='ad'>", "</", "<a =\"'"])
+def test_broken_markup_takes_linear_time(scrap):
+    start = time.process_time()
+    main_text(scrap * (1_000_000 // len(scrap)), {})
+    assert time.process_time() - start < 5
+
+
 def test_lists_and_links_of_an_article_stay(spark):
     menu = "<nav><ul>" + "<li><a href=/>Menu</a></li>" * 20 + "</ul></nav>"
     prose = "<p>" + "some words of an article " * 3 + "</p>"
