@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scalelab.functions.arrays import argmax, has_shape, one_hot, scale_tensor
 from scalelab.operators.metrics import accuracy, confusion_matrix, log_loss
 from scalelab.operators.models import perceptron_scorer, save_model, tensor_classifier
+from scalelab.operators.neighbours import nearest_neighbours
 from scalelab.operators.ordering import resample
 from scalelab.session import fresh_path
 from scalelab.sources.files import read_table, table_version, write_parquet
@@ -163,3 +164,15 @@ def digit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, _ = tensor_sets(load_images(spark, data_dir, spread=True))
     test = valid.where((F.col("split") == "test") & F.col("label").isNotNull())
     return confusion_matrix(score_images(test, path), "label", "predicted", N_CLASSES)
+
+
+def digit_nearest_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten training images most similar to each test image, by distance between their grey values.
+
+    They help to explain a prediction, and to find wrong labels.
+    """
+    images = load_images(spark, data_dir, spread=True).where(has_shape("pixels", SIDE, SIDE)).select(
+        F.col("image_id").alias("id"), "split", F.transform("pixels", lambda p: F.coalesce(p, F.lit(0))).alias("vector")
+    )
+    test, train = (images.where(F.col("split") == split).drop("split") for split in ("test", "train"))
+    return nearest_neighbours(test, train).withColumnRenamed("query_id", "image_id")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.feature import HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.functions.arrays import explode_elements
 from scalelab.operators.models import save_model
 from scalelab.operators.ordering import row_index
 from scalelab.plans.posts import TAG_COLS, TEXT_COLS, load_posts, sequence_rows, tidy_tags
-from scalelab.session import fresh_path
+from scalelab.session import checkpoint_root, fresh_path
 from scalelab.sources.files import read_parquet, stage_for_fitting, write_parquet
 
 # ---------------------------------------------------------------------------
@@ -22,7 +22,7 @@ from scalelab.sources.files import read_parquet, stage_for_fitting, write_parque
 
 N_TOPICS = 10
 #: Words are hashed into this many buckets, which bounds the model; no word is dropped.
-TOPIC_BUCKETS = 1 << 18
+TOPIC_BUCKETS = 1 << 16
 TOP_WORDS = 20
 
 
@@ -32,26 +32,27 @@ def question_words(posts: DataFrame) -> DataFrame:
     return sequence_rows(once).select("post_id", "tokens").where(F.size("tokens") > 0)
 
 
-def fit_topics(words: DataFrame, topics: int = N_TOPICS, passes: int = 10, seed: int = 1) -> LDAModel:
-    """Latent Dirichlet allocation over hashed word counts, in ``passes`` times over all questions."""
-    share = 0.1  # of the questions in each update
-    return LDA(
-        k=topics, featuresCol="counts", optimizer="online", subsamplingRate=share, maxIter=round(passes / share), seed=seed,
-        optimizeDocConcentration=True,
-    ).fit(words)
+def fit_topics(questions: DataFrame, topics: int = N_TOPICS, rounds: int = 20, seed: int = 1) -> LocalLDAModel:
+    """Latent Dirichlet allocation over hashed word counts, by expectation maximisation over all questions.
+
+    Updates from samples of the questions would be cheaper, but end with one
+    topic for everything, since most words are common to all questions.
+    """
+    checkpoint_root(questions.sparkSession)  # the rounds' lineage is cut there
+    return LDA(k=topics, featuresCol="counts", optimizer="em", maxIter=rounds, seed=seed).fit(questions).toLocal().setFeaturesCol("counts")
 
 
-def topic_words(model: LDAModel, words: DataFrame, top: int = TOP_WORDS) -> DataFrame:
+def topic_words(model: LocalLDAModel, questions: DataFrame, top: int = TOP_WORDS) -> DataFrame:
     """(topic, rank, word, weight): each topic's most probable words; of a shared bucket, the most frequent word."""
-    buckets = model.describeTopics(top).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "term"))
-    wanted = buckets.select("topic", (F.col("rank") + 1).alias("rank"), F.col("term.termIndices").alias("bucket"), F.col("term.termWeights").alias("weight"))
-    counts = explode_elements(words, "tokens", "word").groupBy("word").count().select(F.array("word").alias("one"), "word", "count")
-    hashed = HashingTF(numFeatures=TOPIC_BUCKETS, inputCol="one", outputCol="place").transform(counts)
-    bucket = F.array_position(vector_to_array("place"), 1.0) - 1
-    # Only words of the wanted buckets are looked up: a few hundred.
-    named = hashed.withColumn("bucket", bucket.cast("int")).join(F.broadcast(wanted.select("bucket").distinct()), "bucket")
-    named = named.groupBy("bucket").agg(F.max_by("word", F.struct("count", "word")).alias("word"))
-    return wanted.join(named, "bucket").select("topic", "rank", "word", "weight")
+    terms = model.describeTopics(top).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term"))
+    terms = terms.select("topic", (F.col("place") + 1).alias("rank"), F.col("term.termIndices").alias("bucket"), F.col("term.termWeights").alias("weight"))
+    buckets = sorted({row["bucket"] for row in terms.select("bucket").collect()})  # ``top`` per topic at most
+    counts = explode_elements(questions, "tokens", "word").groupBy("word").count()
+    hashed = HashingTF(numFeatures=TOPIC_BUCKETS, inputCol="one", outputCol="all").transform(counts.withColumn("one", F.array("word")))
+    wanted = VectorSlicer(inputCol="all", outputCol="wanted", indices=buckets).transform(hashed)
+    place = F.array_position(vector_to_array("wanted"), F.lit(1.0))
+    named = wanted.withColumn("place", place).where("place > 0").groupBy(F.lit(buckets)[F.col("place").cast("int") - 1].alias("bucket"))
+    return terms.join(named.agg(F.max_by("word", F.struct("count", "word")).alias("word")), "bucket").select("topic", "rank", "word", "weight")
 
 
 def post_topics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -87,41 +88,47 @@ def suggest_tags(uses: DataFrame, owners: DataFrame, tags: DataFrame, top: int =
     ratings = uses.groupBy("owner_user_id", "tag").agg(F.count(F.lit(1)).cast("float").alias("uses"))
     numbered = ratings.join(owners, "owner_user_id").join(tags, "tag").select("owner", "item", "uses")
     model = ALS(
-        userCol="owner", itemCol="item", ratingCol="uses", implicitPrefs=True, rank=30, alpha=20.0, regParam=0.05, maxIter=10, seed=seed,
+        userCol="owner", itemCol="item", ratingCol="uses", implicitPrefs=True, rank=10, alpha=5.0, regParam=0.5, maxIter=10, seed=seed,
     ).fit(numbered)
     ranked = model.recommendForAllUsers(top).select("owner", F.posexplode("recommendations").alias("place", "r"))
     named = ranked.select("owner", (F.col("place") + 1).alias("rank"), F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     return model, named.join(tags, "item").join(owners, "owner").select("owner_user_id", "rank", "tag", F.col("score").cast("double"))
 
 
+def tag_uses(posts: DataFrame) -> DataFrame:
+    """(owner_user_id, tag, is_latest) for every tag of an asker's questions; the last tells those of the latest one."""
+    asked = posts.where("owner_user_id IS NOT NULL").select("post_id", "owner_user_id", "post_creation_date", *TAG_COLS)
+    tagged = asked.dropDuplicates(["post_id"]).withColumn("tags", tidy_tags()).where(F.size("tags") > 0)
+    latest = tagged.groupBy("owner_user_id").agg(F.max(F.struct("post_creation_date", "post_id")).alias("latest"))
+    marked = tagged.join(latest, "owner_user_id").withColumn("is_latest", F.col("post_id") == F.col("latest.post_id"))
+    return marked.select("owner_user_id", F.explode("tags").alias("tag"), "is_latest")
+
+
 def owner_tag_suggestions(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The ten tags each asker is most likely to use next.
 
     The model is first learned without each asker's latest question.  How many of
     that question's tags are then among the suggestions, and among the ten most
-    used tags, is written to ``model_path``/report beside the final model.
+    used tags, is written to ``model_path``/report.  The final model is saved
+    there too, with the numbers it knows accounts and tags by.
     """
     path = model_path or fresh_path(spark, "tag_suggestions")
-    posts = load_posts(spark, data_dir).where("owner_user_id IS NOT NULL")
-    asked = posts.select("post_id", "owner_user_id", "post_creation_date", *TAG_COLS).dropDuplicates(["post_id"])
-    tagged = asked.select("post_id", "owner_user_id", "post_creation_date", tidy_tags().alias("tags")).where(F.size("tags") > 0)
-    latest = tagged.groupBy("owner_user_id").agg(F.max(F.struct("post_creation_date", "post_id")).alias("latest"))
-    marked = tagged.join(latest, "owner_user_id").withColumn("is_latest", F.col("post_id") == F.col("latest.post_id"))
-    uses = stage_for_fitting(marked.select("owner_user_id", "is_latest", F.explode("tags").alias("tag")), fresh_path(spark, "tag_uses"))
-    number = lambda c, out: row_index(uses.select(c).distinct(), [c], out=out, unique=True).withColumn(out, F.col(out).cast("int"))
-    owners, tags = number("owner_user_id", "owner"), number("tag", "item")
+    uses = stage_for_fitting(tag_uses(load_posts(spark, data_dir)), f"{path}/uses")
+    if uses.isEmpty():
+        return spark.createDataFrame([], "owner_user_id bigint, rank int, tag string, score double")
+    for key, number in (("owner_user_id", "owner"), ("tag", "item")):
+        numbered = row_index(uses.select(key).distinct(), [key], out=number, unique=True)
+        write_parquet(numbered.withColumn(number, F.col(number).cast("int")), f"{path}/{number}s")
+    owners, tags = read_parquet(spark, f"{path}/owners"), read_parquet(spark, f"{path}/items")
 
-    earlier, held_out = uses.where("NOT is_latest"), uses.where("is_latest")
-    known = held_out.join(earlier.select("owner_user_id").distinct(), "owner_user_id")  # askers with an earlier question
-    popular = earlier.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(SUGGESTIONS).select("tag", F.lit(True).alias("popular"))
+    earlier, latest = uses.where("NOT is_latest"), uses.where("is_latest")
     if not earlier.isEmpty():
         _, trial = suggest_tags(earlier, owners, tags)
-        hits = known.join(trial, ["owner_user_id", "tag"], "left").join(F.broadcast(popular), "tag", "left").agg(
-            F.count(F.lit(1)).alias("tags"), F.count("rank").alias("suggested"), F.count("popular").alias("popular")
-        )
-        write_parquet(hits, f"{path}/report")
-    if uses.isEmpty():
-        return spark.createDataFrame([], "owner_user_id bigint, rank int, tag string, score double")
+        popular = earlier.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(SUGGESTIONS).select("tag", F.lit(1).alias("popular"))
+        known = latest.join(earlier.select("owner_user_id").distinct(), "owner_user_id")  # askers with an earlier question
+        hits = known.join(trial, ["owner_user_id", "tag"], "left").join(F.broadcast(popular), "tag", "left")
+        counts = {"tags": F.lit(1), "suggested": F.col("rank"), "popular": F.col("popular")}
+        write_parquet(hits.agg(*[F.count(c).alias(name) for name, c in counts.items()]), f"{path}/report")
     model, suggestions = suggest_tags(uses, owners, tags)
     save_model(model, f"{path}/model")
     write_parquet(suggestions, f"{path}/suggestions")
