@@ -1,10 +1,11 @@
 """Nearest neighbours of vectors by Euclidean distance, from an index of cells.
 
-Items are dealt to cells around k-means centres, and a query searches the cells
-nearest to it.  How many it needs is measured, not guessed: a few queries are
-first compared with all items, which shows in which cells their true neighbours
-lie.  Cells are searched in blocks of bounded size on both sides, so a cell with
-a large part of the items, such as copies of one image, is spread over tasks.
+Items are dealt to cells around some of them, chosen at random, and a query
+searches the cells nearest to it.  How many it needs is measured, not guessed: a
+few queries are first compared with all items, which shows in which cells their
+true neighbours lie.  Cells are searched in blocks of bounded size on both sides,
+so a cell with a large part of the items, such as copies of one image, is spread
+over tasks.
 """
 
 from __future__ import annotations
@@ -15,16 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scalelab.operators.models import kmeans
 from scalelab.session import fresh_path
 from scalelab.sources.files import read_parquet, write_parquet
 
-#: Items the cells are fitted on; every item is then indexed.
-SAMPLE_ROWS = 20_000
+#: Items chosen as centres at most: they are sent to every task.
 MAX_CELLS = 1024
 #: Queries compared with all items to find how many cells to search.
 TRIAL_QUERIES = 100
@@ -96,11 +94,9 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, k: int = 10, recall
     total = items.count()
     if not total:
         return spark.createDataFrame([], "query_id bigint, rank int, neighbour_id bigint, distance double")
-    sample = items.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select(array_to_vector(F.col("vector").cast("array<double>")).alias("features"))
-    path = fresh_path(spark, "neighbour_sample")
-    write_parquet(sample, path)
-    cells = max(2, min(MAX_CELLS, int(total**0.5)))
-    centres = np.array(kmeans(cells, seed=seed, max_iter=5).fit(read_parquet(spark, path)).clusterCenters())
+    cells = max(1, min(MAX_CELLS, int(total**0.5)))
+    chosen = items.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(cells).select("vector").toPandas()
+    centres = np.unique(matrix(chosen["vector"]), axis=0)
 
     @F.pandas_udf("int")
     def nearest_cell(vectors: pd.Series) -> pd.Series:
