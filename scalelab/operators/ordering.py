@@ -22,6 +22,7 @@ on the seed and the row key, never on partitioning or task scheduling.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -124,26 +125,32 @@ def random_split(
 
 
 _DIGITS = ((47, 0xFFFF), (31, 0xFFFF), (15, 0xFFFF), (0, 0x7FFF))  # 63 bits, highest first
+_FEW = 1 << 16  # hashes read to the driver at once; a pass of counts returns as many at most
 
 
-def _hash_at_rank(hashes: DataFrame, c: str, rank: int) -> tuple[int, int]:
-    """The value at a 0-based rank among non-negative 63-bit hashes, and how many are smaller.
+def _hash_at_rank(hashes: DataFrame, c: str, rank: int) -> tuple[int, int, int]:
+    """The value at a 0-based rank among non-negative 63-bit hashes, how many are smaller and how many equal.
 
     Works like looking up a number digit by digit: each pass counts the rows
-    per 16-bit digit, at most 65,536 counts, and keeps the digit that holds the
-    rank.
+    per 16-bit digit and keeps the digit that holds the rank.  Once that holds
+    few rows, their hashes are read instead.
     """
-    value, smaller = 0, 0
+    value, smaller, held = 0, 0, None
     for shift, mask in _DIGITS:
-        same = F.shiftright(F.col(c), shift + mask.bit_length()) == (value >> (shift + mask.bit_length()))
+        known = shift + mask.bit_length()
+        same = hashes.where(F.shiftright(F.col(c), known) == (value >> known))
+        if held is not None and held <= _FEW:
+            found = sorted(row[0] for row in same.select(c).collect())
+            value = found[rank - smaller]
+            return value, smaller + bisect_left(found, value), found.count(value)
         digit = F.shiftright(F.col(c), shift).bitwiseAND(F.lit(mask))
-        counts = hashes.where(same).groupBy(digit.alias("digit")).count().collect()
-        for row in sorted(counts):
-            if smaller + row["count"] > rank:
+        for row in sorted(same.groupBy(digit.alias("digit")).count().collect()):
+            held = row["count"]
+            if smaller + held > rank:
                 value |= row["digit"] << shift
                 break
-            smaller += row["count"]
-    return value, smaller
+            smaller += held
+    return value, smaller, held
 
 
 def exact_split(
@@ -167,12 +174,11 @@ def exact_split(
     if n_test <= 0 or n_test >= n:
         return df.withColumn(out, F.lit("train" if n_test <= 0 else "test"))
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), 1)
-    edge, smaller = _hash_at_rank(df.select(order.alias("_order")), "_order", n_test - 1)
-    at_edge = df.where(order == edge)
+    edge, smaller, equal = _hash_at_rank(df.select(order.alias("_order")), "_order", n_test - 1)
     marked = F.when(order <= edge, F.lit("test")).otherwise(F.lit("train"))
-    if smaller + at_edge.count() == n_test:
+    if smaller + equal == n_test:
         return df.withColumn(out, marked)
-    numbered = row_index(at_edge, list(key), out="_split_rank")
+    numbered = row_index(df.where(order == edge), list(key), out="_split_rank")
     part = F.when(F.col("_split_rank") < n_test - smaller, F.lit("test")).otherwise(F.lit("train"))
     return df.where(order != edge).withColumn(out, marked).unionByName(numbered.withColumn(out, part).drop("_split_rank"))
 
