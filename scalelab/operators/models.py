@@ -17,7 +17,7 @@ from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark import StorageLevel, cloudpickle
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -115,11 +115,20 @@ def kmeans_silhouette_sweep(
     )
 
 
+def text_features(text: str, out: str, num_features: int = 1 << 14) -> list[Transformer]:
+    """Stages that hash the counts of a text's words and word pairs into one sparse vector."""
+    return [
+        RegexTokenizer(inputCol=text, outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
+        NGram(n=2, inputCol="_words", outputCol="_bigrams"),
+        SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__"),
+        HashingTF(inputCol="_terms", outputCol=out, numFeatures=num_features),
+    ]
+
+
 def text_classifier(
     text: str, label: str, num_features: int = 1 << 14, max_iter: int = 30, reg: float = 0.01
 ) -> Pipeline:
-    """Multiclass text model: word unigrams and bigrams hashed into one sparse vector,
-    then multinomial logistic regression.
+    """Multiclass text model: multinomial logistic regression over hashed words and word pairs.
 
     The coefficient matrix is dense (classes x ``num_features``) and is
     aggregated across partitions on every iteration, so the hashing width
@@ -127,10 +136,7 @@ def text_classifier(
     """
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol=text, outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
-            NGram(n=2, inputCol="_words", outputCol="_bigrams"),
-            SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__"),
-            HashingTF(inputCol="_terms", outputCol="_features", numFeatures=num_features),
+            *text_features(text, "_features", num_features),
             LogisticRegression(
                 featuresCol="_features", labelCol=label, family="multinomial", maxIter=max_iter,
                 regParam=reg, elasticNetParam=0.0, standardization=False,
