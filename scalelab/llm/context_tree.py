@@ -201,7 +201,7 @@ def build_levels(
         if depth == stop:
             return levels, (keys, zeros, ones, longer)
         total, weight = weigh_level(keys, zeros, ones, longer, depth == DEPTH)
-        levels.insert(0, (keys, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), weight.astype(np.float32)))
+        levels.insert(0, (keys, (ones + 0.5) / (zeros + ones + 1), weight))
         # Dropping the farthest byte of the context leads to the parent.
         keys = keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255)
         longer, depth = total, depth - 1
@@ -226,7 +226,8 @@ class ByteModel:
         total = np.zeros(len(codes))
         for bit in range(8):
             so_far = (1 << bit | byte >> (8 - bit)).astype(np.uint64)
-            one, left = np.zeros(len(codes)), np.ones(len(codes))
+            is_one = (byte >> (7 - bit) & 1).astype(bool)
+            chance, left = np.zeros(len(codes)), np.ones(len(codes))
             estimate, open_ = np.full(len(codes), 0.5), np.ones(len(codes), dtype=bool)
             for depth, (keys, estimates, weights) in enumerate(self.levels):
                 if not len(keys):
@@ -235,11 +236,12 @@ class ByteModel:
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 open_ &= keys[at] == wanted
                 weight = np.where(open_, weights[at], 0.0)
-                estimate = np.where(open_, estimates[at], estimate)
-                one += left * weight * estimate
+                # Added up for the bit itself: what a frequent context never had keeps its small chance.
+                estimate = np.where(open_, np.where(is_one, estimates[at], 1 - estimates[at]), estimate)
+                chance += left * weight * estimate
                 left *= 1 - weight
-            one += left * estimate  # longer contexts were never seen: the last estimate stands
-            total += np.log10(np.where(byte >> (7 - bit) & 1, one, 1 - one))
+            chance += left * estimate  # longer contexts were never seen: the last estimate stands
+            total += np.log10(chance)
         return total
 
 

@@ -108,6 +108,14 @@ def test_byte_model_is_a_distribution_and_learns(corpus):
     assert known < 3 < noise
 
 
+def test_bytes_new_to_a_very_frequent_context_keep_a_finite_score():
+    known, new = byte_sequences([b"aaaaao"])[0][-1:], byte_sequences([b"aaaaa "])[0][-1:]
+    for times in (10**6, 10**8, 10**11):
+        model = ByteModel(fit_tree(known, np.array([times]))[0])
+        assert model.log10(new)[0] == pytest.approx(-math.log10(times), abs=3)
+        assert -1e-5 < model.log10(known)[0] <= 0
+
+
 def test_rare_contexts_count_however_long_the_corpus(spark):
     texts = ["river stone " * 150_000] * 5 + ["Quick zephyrs vex bold jump rope fans", "Jinxed wizards pluck ivy from my quilt"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
