@@ -15,6 +15,7 @@ from scalelab.operators.features import fit_word_vectors
 from scalelab.operators.models import kmeans, kmeans_cost
 from scalelab.operators.ordering import exact_split, random_split
 from scalelab.plans import cars, corpus, diabetes, post_features, post_models, posts, weather
+from scalelab.sources.files import write_parquet
 from tests.conftest import data_dir
 
 D = data_dir("sf0.01")
@@ -344,3 +345,17 @@ def test_rejected_questions_keep_their_status(spark, tmp_path):
     assert clean | set(rejected) == {r[0] for r in posts_table.select("post_id").distinct().collect()}
     stored = {tuple(r) for r in posts_table.select("post_id", "open_status").collect()}
     assert rejected and set(rejected.items()) <= stored
+
+
+def test_cross_validation_writes_each_fold_before_fitting_the_next(spark, monkeypatch):
+    written = []
+
+    def write(df, path, **options):
+        written.append({row["fold"] for row in df.select("fold").distinct().collect()})
+        write_parquet(df, path, **options)
+
+    monkeypatch.setattr(diabetes, "write_parquet", write)
+    monkeypatch.setattr(diabetes, "model_estimators", lambda: {"logistic": diabetes.logistic_regression("features", "outcome")})
+    scores = diabetes.cross_validated(diabetes.load_exams(spark, D))
+    assert written == [{0}, {1}, {2}, {3}, {4}]
+    assert scores.count() == diabetes.load_exams(spark, D).count()
