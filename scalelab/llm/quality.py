@@ -24,14 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from scalelab.llm.tables import byte_texts, fold, labelled_sample, load
+from scalelab.llm.tables import byte_texts, fold, load
+from scalelab.operators.ordering import row_index
+from scalelab.operators.profile import exact_quantiles
+from scalelab.session import fresh_path
 
-#: Most labelled documents the model is fitted on, and opponents drawn for each.
-SAMPLE_ROWS = 40_000
+#: Opponents drawn for each labelled document.
 PAIRS_PER_DOCUMENT = 4
 #: A document is kept if its score reaches this value.
 ACCEPT = 0.3
@@ -91,56 +93,51 @@ class QualityModel:
         return 1 / (1 + F.exp(-(total - self.cut + math.log(ACCEPT / (1 - ACCEPT)))))
 
 
-def preference_pairs(sample: DataFrame, per_document: int = PAIRS_PER_DOCUMENT) -> DataFrame:
+def preference_pairs(examples: DataFrame, per_document: int = PAIRS_PER_DOCUMENT) -> DataFrame:
     """Feature differences of good and bad documents, half of them turned round.
 
-    Each document of either class meets ``per_document`` of the other class:
+    Each document of the larger class meets ``per_document`` of the other one:
     the classes are numbered by id hash, and pairs meet on equal numbers, so
-    no product of the classes is formed.  The sample is bounded, which is what
-    lets one task number it.
+    no product of the classes is formed.
     """
-    numbered = sample.withColumn(
-        "n", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
+    by_hash = [F.xxhash64("doc_id"), "doc_id"]
+    good, bad = (
+        row_index(examples.where(F.col("label") == x).select("doc_id", F.col("features").alias(name)), by_hash, out="n").drop("doc_id")
+        for x, name in ((1.0, "good"), (0.0, "bad"))
     )
-    good, bad = (numbered.where(F.col("label") == x).select("n", F.col("features").alias(name))
-                 for x, name in ((1.0, "good"), (0.0, "bad")))
-    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    n_good, n_bad = sizes.get(1.0, 0), sizes.get(0.0, 0)
+    n_good, n_bad = good.count(), bad.count()
     rounds = F.explode(F.sequence(F.lit(0), F.lit(per_document - 1))).alias("round")
-    shifted = lambda n: F.col("n") + F.col("round") * 7919 if n else F.col("n")
     many, few, size = (good, bad, n_bad) if n_good >= n_bad else (bad, good, n_good)
     pairs = (
-        many.select("*", rounds).withColumn("n", shifted(size) % max(size, 1)).join(few, "n")
+        many.select("*", rounds).withColumn("n", (F.col("n") + F.col("round") * 7919) % max(size, 1)).join(few, "n")
         .withColumn("turned", F.xxhash64("n", "round", "good") % 2 == 0)
     )
     difference = F.zip_with("good", "bad", lambda g, b: F.when(F.col("turned"), b - g).otherwise(g - b))
     return pairs.select(difference.alias("difference"), F.when(F.col("turned"), 0.0).otherwise(1.0).alias("preferred"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training: Column, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn weights and cut from at most ``rows`` labelled documents.
+def fit_quality(docs: DataFrame, labels: DataFrame, training: Column) -> QualityModel:
+    """Learn weights and cut from every labelled document that ``training`` admits.
 
     Without both good and bad examples there is nothing to prefer: every
     weight is 0 and every document is accepted.
     """
-    sample = (
-        labelled_sample(docs, labels, "quality", training, rows)
-        .select("doc_id", "label", features(F.col("text")).alias("features")).persist()
-    )
-    bad_share, classes = sample.agg(F.avg(1 - F.col("label")), F.count_distinct("label")).first()
+    spark = docs.sparkSession
+    known = labels.where(F.col("quality").isNotNull() & training).select("doc_id", F.col("quality").cast("double").alias("label"))
+    path = fresh_path(spark, "quality-examples")
+    # Features are taken before the join, so that no text is moved.
+    docs.select("doc_id", features(F.col("text")).alias("features")).join(known, "doc_id").write.parquet(path)
+    examples = spark.read.parquet(path)
+    bad_share, classes = examples.agg(F.avg(1 - F.col("label")), F.count_distinct("label")).first()
     if classes != 2:
-        sample.unpersist()
         return QualityModel((0.0,) * len(FEATURES), 0.0)
-    pairs = preference_pairs(sample).select(array_to_vector("difference").alias("features"), "preferred")
-    fitted = LogisticRegression(
-        labelCol="preferred", fitIntercept=False, regParam=1e-4, maxIter=60
-    ).fit(pairs.coalesce(4).persist())
+    pairs = preference_pairs(examples).select(array_to_vector("difference").alias("features"), "preferred")
+    fitted = LogisticRegression(labelCol="preferred", fitIntercept=False, regParam=1e-4, maxIter=60).fit(pairs)
     weights = tuple(float(w) for w in fitted.coefficients)
     totals = F.aggregate(
         F.zip_with("features", F.array(*map(F.lit, weights)), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x
     )
-    cut = sample.agg(F.percentile(totals, F.lit(bad_share))).first()[0]
-    sample.unpersist()
+    cut = exact_quantiles(examples.select(totals.alias("total")), ["total"], [bad_share]).first()["value"]
     return QualityModel(weights, float(cut))
 
 

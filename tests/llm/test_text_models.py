@@ -8,9 +8,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from scalelab.llm import quality
 from scalelab.llm.context_tree import DEPTH, ByteModel, byte_sequences, fit_tree, score_texts, word_hashes
-from scalelab.llm.quality import ACCEPT, keep_good, score_quality
+from scalelab.llm.quality import ACCEPT, keep_good, preference_pairs, score_quality
 from scalelab.llm.toxicity import TOXIC, ToxicityModel, chance_of_at_most, maximal_segments, score_toxicity
 
 WORDS = "river stone light garden window morning letter table summer winter paper music".split()
@@ -48,6 +50,17 @@ def test_quality_tells_junk_from_prose(corpus):
     assert keep_good(docs, docs, labels).columns == docs.columns
 
 
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "preference_pairs", lambda examples: seen.append(examples.count()) or preference_pairs(examples))
+    n = 50_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "Fair words.").otherwise("B!D #").alias("text"))
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = quality.fit_quality(docs, labels, F.lit(True))
+    assert seen == [n]
+    assert [r[0] >= ACCEPT for r in docs.where("doc_id < 2").orderBy("doc_id").select(model.score()).collect()] == [True, False]
+
+
 def test_quality_without_labels_accepts_everything(corpus):
     docs, labels = corpus
     assert {r["predicted"] for r in score_quality(docs, labels.where("false")).collect()} == {1}
