@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import HashingTF, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.functions.arrays import explode_elements
 from scalelab.operators.models import save_model
 from scalelab.operators.ordering import row_index
+from scalelab.operators.topics import fit_topics, mix_topics, save_topics
 from scalelab.plans.posts import TAG_COLS, TEXT_COLS, load_posts, sequence_rows, tidy_tags
-from scalelab.session import checkpoint_root, fresh_path
+from scalelab.session import fresh_path
 from scalelab.sources.files import read_parquet, stage_for_fitting, write_parquet
 
 # ---------------------------------------------------------------------------
@@ -32,44 +31,35 @@ def question_words(posts: DataFrame) -> DataFrame:
     return sequence_rows(once).select("post_id", "tokens").where(F.size("tokens") > 0)
 
 
-def fit_topics(questions: DataFrame, topics: int = N_TOPICS, rounds: int = 20, seed: int = 1) -> LocalLDAModel:
-    """Latent Dirichlet allocation over hashed word counts, by expectation maximisation over all questions.
-
-    Updates from samples of the questions would be cheaper, but end with one
-    topic for everything, since most words are common to all questions.
-    """
-    checkpoint_root(questions.sparkSession)  # the rounds' lineage is cut there
-    return LDA(k=topics, featuresCol="counts", optimizer="em", maxIter=rounds, seed=seed).fit(questions).toLocal().setFeaturesCol("counts")
+def word_bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(TOPIC_BUCKETS)).cast("int")
 
 
-def topic_words(model: LocalLDAModel, questions: DataFrame, top: int = TOP_WORDS) -> DataFrame:
+def topic_words(topics: np.ndarray, questions: DataFrame, top: int = TOP_WORDS) -> DataFrame:
     """(topic, rank, word, weight): each topic's most probable words; of a shared bucket, the most frequent word."""
-    terms = model.describeTopics(top).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term"))
-    terms = terms.select("topic", (F.col("place") + 1).alias("rank"), F.col("term.termIndices").alias("bucket"), F.col("term.termWeights").alias("weight"))
-    buckets = sorted({row["bucket"] for row in terms.select("bucket").collect()})  # ``top`` per topic at most
-    counts = explode_elements(questions, "tokens", "word").groupBy("word").count()
-    hashed = HashingTF(numFeatures=TOPIC_BUCKETS, inputCol="one", outputCol="all").transform(counts.withColumn("one", F.array("word")))
-    wanted = VectorSlicer(inputCol="all", outputCol="wanted", indices=buckets).transform(hashed)
-    place = F.array_position(vector_to_array("wanted"), F.lit(1.0))
-    named = wanted.withColumn("place", place).where("place > 0").groupBy(F.lit(buckets)[F.col("place").cast("int") - 1].alias("bucket"))
+    best = np.argsort(-topics, axis=0, kind="stable")[:top]
+    terms = questions.sparkSession.createDataFrame(
+        [(k, i + 1, int(b), float(topics[b, k])) for k in range(topics.shape[1]) for i, b in enumerate(best[:, k])],
+        "topic int, rank int, bucket int, weight double",
+    )
+    counts = explode_elements(questions, "tokens", "word").groupBy("word").count().withColumn("bucket", word_bucket(F.col("word")))
+    named = counts.join(F.broadcast(terms.select("bucket").distinct()), "bucket").groupBy("bucket")
     return terms.join(named.agg(F.max_by("word", F.struct("count", "word")).alias("word")), "bucket").select("topic", "rank", "word", "weight")
 
 
 def post_topics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each question's mixture of ten topics.
 
-    The model and the topics' words are written below ``model_path``, by default
-    a fresh folder, so that new questions can be placed among the same topics.
+    The topics and their words are written below ``model_path``, by default a
+    fresh folder, so that new questions can be placed among the same topics.
     """
     path = model_path or fresh_path(spark, "post_topics")
-    counter = HashingTF(numFeatures=TOPIC_BUCKETS, inputCol="tokens", outputCol="counts")
-    words = stage_for_fitting(counter.transform(question_words(load_posts(spark, data_dir))), fresh_path(spark, "question_counts"))
-    model = fit_topics(words)
-    save_model(model, f"{path}/model")
-    write_parquet(topic_words(model, words), f"{path}/words")
-    return model.transform(words.select("post_id", "counts")).select(
-        "post_id", vector_to_array("topicDistribution").alias("topics")
-    )
+    words = question_words(load_posts(spark, data_dir)).withColumn("buckets", F.transform("tokens", word_bucket))
+    questions = stage_for_fitting(words, fresh_path(spark, "question_words"))
+    topics = fit_topics(questions, "buckets", TOPIC_BUCKETS, N_TOPICS)
+    save_topics(spark, topics, f"{path}/model")
+    write_parquet(topic_words(topics, questions), f"{path}/words")
+    return mix_topics(questions, "post_id", "buckets", topics)
 
 
 # ---------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from scalelab.operators import neighbours
+from scalelab.operators import neighbours, topics
 from scalelab.plans import post_topics
 from scalelab.plans.posts import load_posts
 
@@ -63,6 +63,18 @@ def test_topic_mixtures_fit_their_questions(spark, tmp_path):
     assert (words.groupby("topic").word.nunique() >= 15).all() and words.topic.nunique() == 10
 
 
+def test_topics_separate_texts_of_different_words_and_can_be_saved(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    texts = [(i, (rng.integers(0, 20, 400) + 20 * (i % 2)).tolist()) for i in range(60)]
+    df = spark.createDataFrame(texts, "id long, words array<int>").repartition(3)
+    found = topics.fit_topics(df, "words", 50, topics=2)
+    assert found.shape == (50, 2) and np.allclose(found.sum(axis=0), 1)
+    topics.save_topics(spark, found, f"{tmp_path}/topics")
+    mixed = topics.mix_topics(df, "id", "words", topics.load_topics(spark, f"{tmp_path}/topics")).toPandas().sort_values("id")
+    main = np.stack(mixed.topics).argmax(axis=1)
+    assert len(set(main[::2])) == len(set(main[1::2])) == 1 and main[0] != main[1]
+
+
 def test_suggested_tags_suit_their_askers(spark, tmp_path):
     got = post_topics.owner_tag_suggestions(spark, D, f"{tmp_path}/tags").toPandas().sort_values(["owner_user_id", "rank"])
     used = post_topics.tag_uses(load_posts(spark, D)).toPandas().groupby("owner_user_id").tag.agg(set)
