@@ -9,7 +9,8 @@ empty strings against nulls) survive a write and a read unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,6 +136,31 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).parquet(path)
 
 
+#: Questions or other rows with text that one task takes: some 30 MB.
+TASK_ROWS = 20_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """Number of tasks to deal a table's rows to.
+
+    As many as the session is sized for, and more for a large table, so that a
+    task's share stays the same however many rows there are.
+    """
+    return max(default_parallelism(table.sparkSession), -(-table.count() // TASK_ROWS))
+
+
+@contextmanager
+def shuffles_sized_for(*tables: DataFrame) -> Iterator[None]:
+    """Jobs run within the block shuffle into as many partitions as the largest of the tables needs."""
+    spark = tables[0].sparkSession
+    before = default_parallelism(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", max(tasks_for(table) for table in tables))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def stage_for_fitting(df: DataFrame, path: str) -> DataFrame:
     """Write prepared rows to ``path`` and read them back, so that the passes of a fit don't prepare them again.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.session import fresh_path
-from scalelab.sources.files import read_parquet, write_parquet
+from scalelab.sources.files import read_parquet, shuffles_sized_for, write_parquet
 
 #: Neighbouring values of a whole-number key that share a block.
 BLOCK_KEYS = 1_000_000
@@ -45,7 +45,8 @@ def stage_table(rows: DataFrame, path: str, key: str) -> None:
     later, so they are refused.
     """
     write_parquet(rows.limit(0), f"{path}/{_VERSION}=-1/{_BLOCK}=0")  # names the columns even if there are no rows
-    _write_version(_one_per_key(rows, key), path, key, 0)
+    with shuffles_sized_for(rows):
+        _write_version(_one_per_key(rows, key), path, key, 0)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
@@ -74,13 +75,16 @@ def update_table(spark: SparkSession, path: str, export: DataFrame, key: str) ->
     same = F.col("new").eqNullSafe(F.col("old"))
     change = F.when(F.col("old").isNull(), "added").when(same, "unchanged").otherwise("changed")
     changes_path = fresh_path(spark, "table_changes")
-    write_parquet(new.join(old, key, "left").select(key, change.alias("change"), "new"), changes_path)
+    with shuffles_sized_for(table, export):
+        write_parquet(new.join(old, key, "left").select(key, change.alias("change"), "new"), changes_path)
     changes = read_parquet(spark, changes_path)
 
     changed = changes.where("change <> 'unchanged'")
     if not changed.isEmpty():
         touched = changed.select(_block(key).alias(_BLOCK)).distinct()
-        kept = table.join(touched, _BLOCK, "left_semi").join(changed, key, "left_anti").select(*columns)
+        # Few blocks: were they shuffled, one task would take all rows of a block.
+        kept = table.join(F.broadcast(touched), _BLOCK, "left_semi").join(changed, key, "left_anti").select(*columns)
         version = table.agg(F.max(_VERSION)).first()[0] or 0
-        _write_version(kept.unionByName(changed.select("new.*")), path, key, version + 1)
+        with shuffles_sized_for(table, export):
+            _write_version(kept.unionByName(changed.select("new.*")), path, key, version + 1)
     return changes.select(key, "change")

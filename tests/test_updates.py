@@ -5,10 +5,11 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scalelab.plans import post_forecast
 from scalelab.plans.posts import load_posts
-from scalelab.sources import updates
+from scalelab.sources import files, updates
 
 from .conftest import data_dir
 
@@ -81,3 +82,25 @@ def test_forecast_is_made_for_the_newest_questions_and_ranks_them(spark, tmp_pat
     wins = (closed[:, None] > left_open).mean() + (closed[:, None] == left_open).mean() / 2
     assert abs(spark.read.parquet(f"{tmp_path}/forecast/report").first()[0] - wins) < 1e-9
     assert wins > 0.5
+
+
+def recorded_partitions(spark, monkeypatch, module, name) -> list[int]:
+    """Shuffle partitions in force whenever ``module.name`` is called."""
+    monkeypatch.setattr(files, "TASK_ROWS", 10, raising=False)
+    seen, write = [], getattr(module, name)
+
+    def record(*args):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        write(*args)
+
+    monkeypatch.setattr(module, name, record)
+    return seen
+
+
+def test_updates_of_large_tables_use_more_tasks(spark, tmp_path, monkeypatch):
+    seen = recorded_partitions(spark, monkeypatch, updates, "_write_version")
+    table = spark.range(200).withColumn("name", F.lit("a"))
+    updates.stage_table(table, f"{tmp_path}/table", "id")
+    updates.update_table(spark, f"{tmp_path}/table", table.where("id < 5").withColumn("name", F.lit("b")), "id")
+    assert seen == [20, 20]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
