@@ -20,7 +20,7 @@ from scalelab.operators.ordering import row_index
 from scalelab.plans.post_features import clean_question_sets, owner_history
 from scalelab.plans.posts import load_posts
 from scalelab.session import fresh_path
-from scalelab.sources.files import stage_for_fitting, write_parquet
+from scalelab.sources.files import read_parquet, shuffles_sized_for, tasks_for, write_parquet
 
 ASKED = ("post_creation_date", "post_id")
 RECORD = ("earlier_posts", "earlier_closed", "seconds_since_last")
@@ -89,11 +89,14 @@ def post_status_forecast(spark: SparkSession, data_dir: str, model_path: str | N
     question leaves nothing to learn from and gets 0.5.
     """
     path = model_path or fresh_path(spark, "closing_forecast")
-    questions = newest_as_test(stage_for_fitting(questions_with_record(load_posts(spark, data_dir)), f"{path}/questions"))
+    posts = load_posts(spark, data_dir)
+    with shuffles_sized_for(posts):
+        write_parquet(questions_with_record(posts), f"{path}/questions")
+    questions = newest_as_test(read_parquet(spark, f"{path}/questions"))
     train, test = questions.where("part = 'train'"), questions.where("part = 'test'")
     if train.isEmpty():
         return test.select("post_id", "closed", F.lit(0.5).alias("p_closed"))
-    save_model(closing_model().fit(train), f"{path}/model")
+    save_model(closing_model().fit(train.repartition(tasks_for(train))), f"{path}/model")
     scored = load_pipeline(f"{path}/model").transform(test)
     forecast = scored.select("post_id", "closed", probabilities_array("probability")[1].alias("p_closed"))
     write_parquet(forecast, f"{path}/forecast")

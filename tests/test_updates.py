@@ -104,3 +104,11 @@ def test_updates_of_large_tables_use_more_tasks(spark, tmp_path, monkeypatch):
     updates.update_table(spark, f"{tmp_path}/table", table.where("id < 5").withColumn("name", F.lit("b")), "id")
     assert seen == [20, 20]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_forecast_of_large_tables_uses_more_tasks(spark, tmp_path, monkeypatch):
+    seen = recorded_partitions(spark, monkeypatch, post_forecast, "write_parquet")
+    posts = load_posts(spark, data_dir("sf0.001")).limit(120)
+    posts.write.parquet(f"{tmp_path}/forum_posts.parquet")
+    post_forecast.post_status_forecast(spark, str(tmp_path))
+    assert seen[0] == 12
