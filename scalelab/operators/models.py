@@ -17,7 +17,7 @@ from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark import StorageLevel, cloudpickle
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -125,26 +125,6 @@ def text_features(text: str, out: str, num_features: int = 1 << 14) -> list[Tran
     ]
 
 
-def text_classifier(
-    text: str, label: str, num_features: int = 1 << 14, max_iter: int = 30, reg: float = 0.01
-) -> Pipeline:
-    """Multiclass text model: multinomial logistic regression over hashed words and word pairs.
-
-    The coefficient matrix is dense (classes x ``num_features``) and is
-    aggregated across partitions on every iteration, so the hashing width
-    is the main cost knob.
-    """
-    return Pipeline(
-        stages=[
-            *text_features(text, "_features", num_features),
-            LogisticRegression(
-                featuresCol="_features", labelCol=label, family="multinomial", maxIter=max_iter,
-                regParam=reg, elasticNetParam=0.0, standardization=False,
-            ),
-        ]
-    )
-
-
 def tensor_classifier(
     n_inputs: int, n_classes: int, features: str = "features", label: str = "label",
     hidden: Sequence[int] = (64,), max_iter: int = 100, seed: int = 1,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scalelab.functions.arrays import probability_columns
+from scalelab.functions.arrays import argmax, probability_columns
 from scalelab.functions.text import split_whitespace
 from scalelab.operators.clean import STATUS_CODES
 from scalelab.operators.features import (
@@ -26,8 +26,9 @@ from scalelab.operators.features import (
     vocabulary_lookup,
 )
 from scalelab.operators.metrics import accuracy, classification_report, confusion_matrix
-from scalelab.operators.models import decision_tree, load_pipeline, probabilities_array, save_model, text_classifier
+from scalelab.operators.models import decision_tree
 from scalelab.operators.ordering import exact_split, random_split
+from scalelab.operators.text_model import fit_text_model, load_text_model, save_text_model, text_terms
 from scalelab.plans.posts import (
     load_posts,
     post_text_with_tags,
@@ -36,7 +37,7 @@ from scalelab.plans.posts import (
     status_code_column,
 )
 from scalelab.session import default_parallelism, fresh_path
-from scalelab.sources.files import stage_for_fitting, table_version
+from scalelab.sources.files import read_parquet, stage_for_fitting, table_version, tasks_for, write_parquet
 
 N_STATUS = len(STATUS_CODES)
 SPLIT_SEED = 42
@@ -70,17 +71,18 @@ def text_model_predictions(posts: DataFrame, model_path: str, seed: int = SPLIT_
     ``model_path`` and loaded from there to score.  The post id rides along
     through scoring, so predictions stay attached to their question by key.
     """
-    labelled = labelled_text(posts).withColumn("label", F.col("status_code").cast("double"))
-    rows = stage_for_fitting(labelled, fresh_path(posts.sparkSession, "labelled_text"))
-    split = exact_split(rows, 0.2, ["post_id"], seed)
-    save_model(text_classifier("text", "label").fit(split.where("part = 'train'")), model_path)
-    scored = load_pipeline(model_path).transform(split.where("part = 'test'"))
-    return scored.select(
-        "post_id",
-        F.col("status_code").alias("label"),
-        F.col("prediction").cast("int").alias("prediction"),
-        probabilities_array("probability").alias("p"),
-    )
+    spark = posts.sparkSession
+    labelled = labelled_text(posts)
+    tasks = tasks_for(posts)
+    # Few tasks may read the table; the terms are found in all of them.
+    spread = labelled.repartition(tasks) if labelled.rdd.getNumPartitions() < tasks else labelled
+    path = fresh_path(spark, "labelled_terms")
+    write_parquet(spread.select("post_id", F.col("status_code").alias("label"), text_terms("text").alias("terms")), path)
+    split = exact_split(read_parquet(spark, path), 0.2, ["post_id"], seed)
+    save_text_model(spark, fit_text_model(split.where("part = 'train'"), "terms", "label", N_STATUS), model_path)
+    score = load_text_model(spark, model_path)
+    scored = split.where("part = 'test'").select("post_id", "label", score("terms").alias("p"))
+    return scored.select("post_id", "label", argmax("p").alias("prediction"), "p")
 
 
 _TRAINED: dict[tuple[str, str, int], tuple[str, DataFrame]] = {}

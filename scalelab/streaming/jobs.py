@@ -37,8 +37,8 @@ from pyspark.sql.types import StructType
 
 from scalelab.functions.arrays import argmax
 from scalelab.operators.clean import map_labels
-from scalelab.operators.models import load_pipeline, probabilities_array
 from scalelab.operators.profile import word_count
+from scalelab.operators.text_model import load_text_model, text_terms
 from scalelab.plans.posts import post_text, post_text_with_tags
 
 
@@ -309,9 +309,9 @@ def start_prepared_posts(
 def predicted_stream(posts: DataFrame, model_path: str) -> DataFrame:
     """Questions with title and body: key, most probable status code (lowest on ties) and its probability."""
     rows = posts.where(F.col("title").isNotNull() & F.col("body_markdown").isNotNull())
-    scored = load_pipeline(model_path).transform(rows.select("post_id", post_text_with_tags().alias("text")))
-    p = probabilities_array("probability")
-    return scored.select("post_id", argmax(p).alias("prediction"), F.array_max(p).alias("probability"))
+    score = load_text_model(posts.sparkSession, model_path)
+    scored = rows.select("post_id", score(text_terms(post_text_with_tags())).alias("p"))
+    return scored.select("post_id", argmax("p").alias("prediction"), F.array_max("p").alias("probability"))
 
 
 def start_post_predictions(
