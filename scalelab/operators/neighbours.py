@@ -28,6 +28,8 @@ MAX_CELLS = 1024
 TRIAL_QUERIES = 100
 #: Rows of either side compared at once.
 BLOCK_ROWS = 4_000
+#: Vectors whose distances to all of a block or to all centres a task holds at a time.
+STEP_ROWS = 250
 
 FOUND = "query_id bigint, neighbour_id bigint, cell int, squared bigint"
 
@@ -36,6 +38,12 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def in_steps(vectors: pd.Series) -> Iterator[np.ndarray]:
+    """The vectors as matrices of few rows."""
+    for at in range(0, len(vectors), STEP_ROWS):
+        yield matrix(vectors.iloc[at : at + STEP_ROWS])
+
+
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Between all rows of both; exact for whole numbers."""
     return (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
@@ -44,11 +52,13 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def nearest_in_block(queries: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest items of each query, smaller ids first among equally near ones."""
     items = items.sort_values("id")
-    squared = squared_distances(matrix(queries["vector"]), matrix(items["vector"])).round().astype(np.int64)
-    k = min(k, len(items))
-    # Distance and place in one number, which leaves no ties.
-    best = np.partition(squared * len(items) + np.arange(len(items)), k - 1, axis=1)[:, :k].ravel()
-    squared, place = np.divmod(best, len(items))
+    vectors, k = matrix(items["vector"]), min(k, len(items))
+    best = []
+    for some in in_steps(queries["vector"]):
+        squared = squared_distances(some, vectors).round().astype(np.int64)
+        # Distance and place in one number, which leaves no ties.
+        best.append(np.partition(squared * len(items) + np.arange(len(items)), k - 1, axis=1)[:, :k].ravel())
+    squared, place = np.divmod(np.concatenate(best), len(items))
     return pd.DataFrame({
         "query_id": np.repeat(queries["id"].to_numpy(), k), "neighbour_id": items["id"].to_numpy()[place],
         "cell": items["cell"].to_numpy()[place], "squared": squared,
@@ -100,7 +110,7 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, k: int = 10, recall
 
     @F.pandas_udf("int")
     def nearest_cell(vectors: pd.Series) -> pd.Series:
-        return pd.Series(cells_by_distance(centres, matrix(vectors))[:, 0])
+        return pd.Series([cell for some in in_steps(vectors) for cell in cells_by_distance(centres, some)[:, 0]])
 
     path = fresh_path(spark, "neighbour_index")
     write_parquet(items.select("id", "vector", nearest_cell("vector").alias("cell")), path)
@@ -112,10 +122,13 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, k: int = 10, recall
 
     @F.pandas_udf("array<int>")
     def near_cells(vectors: pd.Series) -> pd.Series:
-        order = cells_by_distance(centres, matrix(vectors))
-        # More cells where the nearest ones hold fewer than k items.
-        enough = (sizes[order].cumsum(axis=1) < k).sum(axis=1) + 1
-        return pd.Series([cells[: max(searched, n)] for cells, n in zip(order, enough)])
+        found = []
+        for some in in_steps(vectors):
+            order = cells_by_distance(centres, some)
+            # More cells where the nearest ones hold fewer than k items.
+            enough = (sizes[order].cumsum(axis=1) < k).sum(axis=1) + 1
+            found += [cells[: max(searched, n)].copy() for cells, n in zip(order, enough)]
+        return pd.Series(found)
 
     path = fresh_path(spark, "neighbour_queries")
     write_parquet(queries.select("id", "vector", F.explode(near_cells("vector")).alias("cell")), path)

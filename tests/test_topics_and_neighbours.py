@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from scalelab.operators import neighbours, topics
@@ -19,6 +22,19 @@ def vectors(spark, first: int, points: np.ndarray):
     return spark.createDataFrame([(first + i, p.tolist()) for i, p in enumerate(points)], VECTORS).repartition(3)
 
 
+def test_memory_of_a_comparison_does_not_grow_with_both_blocks():
+    points = np.random.default_rng(1).integers(0, 256, (3000, 4))
+    block = pd.DataFrame({"id": range(3000), "vector": list(points), "cell": 0})
+    tracemalloc.start()
+    try:
+        found = neighbours.nearest_in_block(block, block, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found["squared"] == 0).all()
+    assert peak < 3000 * 3000 * 8  # one matrix of all distances
+
+
 def test_nearest_neighbours_equal_those_among_all(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 30)  # so that cells are split
     rng = np.random.default_rng(1)
