@@ -8,6 +8,11 @@ from pyspark.ml.classification import LogisticRegression
 
 from scalelab.operators.models import probabilities_array, text_features
 from scalelab.operators.text_model import BUCKETS, INTERCEPT, fit_text_model, load_text_model, save_text_model, text_terms
+from scalelab.plans import post_models
+from scalelab.plans.posts import load_posts
+from scalelab.sources import files
+
+from .conftest import data_dir
 
 # Made up for the test.
 TEXTS = ["", " ...", "a", "Ünïcode straße 漢字, don't", "one two  two\tthree one two", "x" * 300 + " y"]
@@ -36,3 +41,16 @@ def test_fit_equals_logistic_regression(spark, tmp_path):
     p, q = (np.array([row[c] for row in both.collect()]) for c in ("p", "q"))
     assert np.allclose(p.sum(axis=1), 1)
     assert np.abs(p - q).max() < 0.02
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "TASK_ROWS", 10)
+    seen, write = [], post_models.write_parquet
+
+    def record(rows, path):
+        seen.append(rows.rdd.getNumPartitions())
+        write(rows, path)
+
+    monkeypatch.setattr(post_models, "write_parquet", record)
+    post_models.text_model_predictions(load_posts(spark, data_dir("sf0.001")).limit(120), f"{tmp_path}/model")
+    assert seen == [12]
