@@ -8,7 +8,6 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql.types import IntegralType
 from scalelab.functions.arrays import explode_elements, pad_left
 from scalelab.functions.text import sequence_tokens
 from scalelab.operators.ordering import row_index
+from scalelab.operators.word_vectors import fit_word_vectors as fit_word_vectors
 from scalelab.session import fresh_path
 
 
@@ -177,27 +177,6 @@ def tokens_for_sequences(text: str | Column) -> Column:
     return sequence_tokens(text)
 
 
-def fit_word_vectors(
-    df: DataFrame,
-    words: str,
-    size: int = 100,
-    min_count: int = 0,
-    seed: int = 1,
-    partitions: int = 1,
-    max_iter: int = 1,
-):
-    """Learn skip-gram word vectors; the fitted model averages them per row."""
-    return Word2Vec(
-        vectorSize=size,
-        minCount=min_count,
-        seed=seed,
-        inputCol=words,
-        outputCol="_w2v",
-        numPartitions=partitions,
-        maxIter=max_iter,
-    ).fit(df)
-
-
 def to_array(c: str) -> Column:
     """A vector column as an array of doubles."""
     return vector_to_array(F.col(c), "float64")

@@ -44,18 +44,22 @@ def murmur3(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int
     return h ^ h >> np.uint32(16)
 
 
+def word_ranges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of each word: a run of bytes that are ``inside`` a word, within one text."""
+    edge = np.zeros(len(inside) + 1, dtype=bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
+    ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
+    return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
+
+
 def buckets_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket numbers of all terms, text by text, and how many each text has.
 
     Text i is ``data[offsets[i]:offsets[i + 1]]``, its words separated by spaces.
     """
     n = len(offsets) - 1
-    inside = data != 32
-    edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
-    ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
-    text = np.searchsorted(offsets, starts, side="right") - 1
+    starts, ends, text = word_ranges(data != 32, offsets)
     pair = np.flatnonzero(text[1:] == text[:-1])
     starts, ends = np.concatenate([starts, starts[pair]]), np.concatenate([ends, ends[pair + 1]])
     terms = (murmur3(data, starts, ends - starts) & np.uint32(BUCKETS - 1)).astype(np.uint16)
@@ -64,7 +68,7 @@ def buckets_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return terms[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=n)
 
 
-def _ranges(array: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_ranges(array: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes and offsets of a text or binary column, some rows at a time; null is empty."""
     array = array.cast(pa.large_binary()).fill_null(b"")
     for at in range(0, len(array), SLICE):
@@ -81,7 +85,7 @@ def text_terms(text: str | Column) -> Column:
 
     @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
-        parts = [buckets_of(*part) for part in _ranges(texts)]
+        parts = [buckets_of(*part) for part in text_ranges(texts)]
         values = [t[s : s + n].tobytes() for t, size in parts for s, n in zip(np.cumsum(size) - size, size)]
         return pa.array(values, pa.binary())
 
@@ -90,7 +94,7 @@ def text_terms(text: str | Column) -> Column:
 
 def _terms(array: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bucket numbers and each text's first place among them, some texts at a time."""
-    for data, offsets in _ranges(array):
+    for data, offsets in text_ranges(array):
         yield np.frombuffer(data.tobytes(), np.uint16).astype(np.intp), offsets // 2
 
 

@@ -12,23 +12,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalelab.functions.arrays import argmax, probability_columns
-from scalelab.functions.text import split_whitespace
 from scalelab.operators.clean import STATUS_CODES
 from scalelab.operators.features import (
     fit_vocabulary,
-    fit_word_vectors,
     pad_to_power_of_two,
-    to_array,
+    to_vector,
     vocabulary_lookup,
 )
 from scalelab.operators.metrics import accuracy, classification_report, confusion_matrix
 from scalelab.operators.models import decision_tree
 from scalelab.operators.ordering import exact_split, random_split
 from scalelab.operators.text_model import fit_text_model, load_text_model, save_text_model, text_terms
+from scalelab.operators.word_vectors import fit_word_vectors, word_buckets
 from scalelab.plans.posts import (
     load_posts,
     post_text_with_tags,
@@ -37,7 +38,7 @@ from scalelab.plans.posts import (
     status_code_column,
 )
 from scalelab.session import default_parallelism, fresh_path
-from scalelab.sources.files import read_parquet, stage_for_fitting, table_version, tasks_for, write_parquet
+from scalelab.sources.files import read_parquet, table_version, tasks_for, write_parquet
 
 N_STATUS = len(STATUS_CODES)
 SPLIT_SEED = 42
@@ -134,46 +135,42 @@ def post_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-#: Words are hashed into this many buckets, each with its own vector.  That bounds
-#: the model, which lives on the driver and goes to every executor; no word is dropped.
-WORD_BUCKETS = 1 << 18
 WORD_EPOCHS = 2
 
 
-def word_buckets(text: str = "text") -> Column:
-    """Each word of the text as the number of its bucket, in order."""
-    return F.transform(split_whitespace(text), lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("string"))
-
+def question_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prepared question's words as bucket numbers, written once for the passes that read them."""
+    prepared = prepare_posts(load_posts(spark, data_dir), text_only=True)
+    tasks = default_parallelism(spark)
+    # Few tasks may read the table; the words are found in all of them.
+    spread = prepared.repartition(tasks) if prepared.rdd.getNumPartitions() < tasks else prepared
+    path = fresh_path(spark, "question_words")
+    write_parquet(spread.select("post_id", "open_status_cat", word_buckets("text").alias("words")), path)
+    return read_parquet(spark, path)
 
-def embed(model, rows: DataFrame) -> DataFrame:
-    """Add the mean vector of each row's words.
 
-    The words are sorted first, so rows with the same words get equal vectors
-    to the last digit.
-    """
-    return model.transform(rows.withColumn("words", F.sort_array("words")))
+def embed(model: Callable[[str], Column], rows: DataFrame) -> DataFrame:
+    """Add the mean vector of each row's words; rows with the same words get equal vectors."""
+    return rows.withColumn("_w2v", model("words"))
 
 
 def post_word_vectors(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """100-dimensional skip-gram vectors over all prepared text, averaged per question."""
-    prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
-    words = prepared.select("post_id", word_buckets().alias("words"))
-    model = fit_word_vectors(
-        words, "words", size=100, seed=seed, partitions=default_parallelism(spark), max_iter=WORD_EPOCHS
-    )
-    return embed(model, words).select("post_id", to_array("_w2v").alias("embedding"))
+    words = question_words(spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    model = fit_word_vectors(words, "words", size=100, seed=seed, partitions=cores, max_iter=WORD_EPOCHS)
+    return embed(model, words).select("post_id", F.col("_w2v").alias("embedding"))
 
 
 def classify_posts_embedding_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Word vectors and a depth-5 tree fitted on ~70% of prepared questions; held-out error."""
-    prepared = prepare_posts(load_posts(spark, data_dir, spread=True), text_only=True)
-    words = prepared.select("post_id", "open_status_cat", word_buckets().alias("words"))
-    rows = random_split(stage_for_fitting(words, fresh_path(spark, "question_words")), [0.7, 0.3], ["post_id"], seed)
+    rows = random_split(question_words(spark, data_dir), [0.7, 0.3], ["post_id"], seed)
+    cores = spark.sparkContext.defaultParallelism
     vectors = fit_word_vectors(
-        rows.where("part = 'train'"), "words", size=100, seed=1, partitions=default_parallelism(spark), max_iter=WORD_EPOCHS
+        rows.where("part = 'train'"), "words", size=100, seed=1, partitions=cores, max_iter=WORD_EPOCHS
     )
     # The tree reads its input several times; each text is embedded once.
-    embedded = embed(vectors, rows).select("part", "open_status_cat", "_w2v").persist()
+    embedded = embed(vectors, rows).select("part", "open_status_cat", to_vector("_w2v").alias("_w2v")).persist()
     try:
         tree = decision_tree("_w2v", "open_status_cat", depth=5, seed=1).fit(embedded.where("part = 'train'"))
         acc = accuracy(tree.transform(embedded.where("part = 'test'")), "open_status_cat", "prediction")
