@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 #: Bucket number that every text holds once: its coefficients are the intercepts.
 INTERCEPT = BUCKETS
-#: Texts worked on at once, which bounds a task's memory.
-SLICE = 1_000
+#: Texts worked on at once, few enough for a processor's cache.
+SLICE = 250
+#: Bytes within a word of a lower-case text: letters, digits, apostrophes and all beyond ASCII.
+IN_WORD = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789'")) | (np.arange(256) > 127)
 
 
 def murmur3(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 42) -> np.ndarray:
     """32-bit MurmurHash3 of many byte ranges of ``data``."""
     rotate = lambda x, r: (x << np.uint32(r)) | (x >> np.uint32(32 - r))
     mixed = lambda k: rotate(k * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593)
-    padded = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.uint32)
-    words = padded[:-3] | padded[1:-2] << np.uint32(8) | padded[2:-1] << np.uint32(16) | padded[3:] << np.uint32(24)
+    padded = np.concatenate([data, np.zeros(4, np.uint8)])
+    # The four bytes from each place on, as one number.
+    words = np.ndarray(len(data) + 1, "<u4", padded, strides=(1,)).astype(np.uint32)
     h = np.full(len(starts), seed, dtype=np.uint32)
     whole = lengths // 4
     left = np.arange(len(starts))
@@ -68,6 +71,13 @@ def buckets_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return terms[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=n)
 
 
+def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with one space for each run of ASCII characters between words."""
+    inside = IN_WORD[data]
+    kept = inside | np.append(inside[1:], False)
+    return np.where(inside, data, np.uint8(32))[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
 def text_ranges(array: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes and offsets of a text or binary column, some rows at a time; null is empty."""
     array = array.cast(pa.large_binary()).fill_null(b"")
@@ -85,11 +95,12 @@ def text_terms(text: str | Column) -> Column:
 
     @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
-        parts = [buckets_of(*part) for part in text_ranges(texts)]
+        parts = [buckets_of(*single_spaced(*part)) for part in text_ranges(texts)]
         values = [t[s : s + n].tobytes() for t, size in parts for s, n in zip(np.cumsum(size) - size, size)]
         return pa.array(values, pa.binary())
 
-    return terms(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}']+", " "))
+    # Only separators beyond ASCII, which are rare, need a regular expression.
+    return terms(F.regexp_replace(F.lower(text), r"[^\x00-\x7F\p{L}\p{N}]+", " "))
 
 
 def _terms(array: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

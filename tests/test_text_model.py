@@ -7,7 +7,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
 from scalelab.operators.models import probabilities_array, text_features
-from scalelab.operators.text_model import BUCKETS, INTERCEPT, fit_text_model, load_text_model, save_text_model, text_terms
+from scalelab.operators.text_model import (
+    BUCKETS, INTERCEPT, fit_text_model, load_text_model, save_text_model, single_spaced, text_terms,
+)
 from scalelab.plans import post_models
 from scalelab.plans.posts import load_posts
 from scalelab.sources import files
@@ -28,6 +30,16 @@ def test_terms_are_the_hashed_words_and_pairs_in_two_bytes_each(spark):
         assert len(row["terms"]) == 2 * (1 + row["f"].toArray().sum())
 
 
+def test_ascii_separators_need_no_pattern():
+    # Made up for the test.
+    texts = ["  it's (one), two\t\n3! ", "", "--", "é:x"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0] + [len(t.encode()) for t in texts])
+    data, offsets = single_spaced(data, offsets)
+    found = [data[a:b].tobytes().decode().strip() for a, b in zip(offsets, offsets[1:])]
+    assert found == ["it's one two 3", "", "", "é x"]
+
+
 def test_fit_equals_logistic_regression(spark, tmp_path):
     rng = np.random.default_rng(1)
     labels = rng.integers(0, 3, 300).tolist()
