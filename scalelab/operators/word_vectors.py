@@ -136,6 +136,11 @@ def improve(vectors: np.ndarray, contexts: np.ndarray, noise: np.ndarray, words:
         _move(contexts, np.concatenate([context, drawn]), np.concatenate([v_slope[: len(context)], -(far.T @ u)]))
 
 
+def even_shares(texts: DataFrame, tasks: int) -> DataFrame:
+    """The texts dealt evenly to ``tasks`` tasks: a pass takes as long as the largest share."""
+    return texts.repartition(tasks) if tasks > 1 else texts.coalesce(1)
+
+
 def fit_word_vectors(
     df: DataFrame, words: str, size: int = 100, seed: int = 1, partitions: int = 1, max_iter: int = 1
 ) -> Callable[[str | Column], Column]:
@@ -146,7 +151,7 @@ def fit_word_vectors(
     """
     _by_value()
     spark = df.sparkSession
-    texts = df.select(F.col(words).alias("words")).coalesce(partitions)
+    texts = df.select(F.col(words).alias("words"))
     counts = sum_over_rows(texts, lambda batch: np.bincount(_words(batch.column(0))[0], minlength=WORD_BUCKETS).astype(float))
     counts = np.zeros(WORD_BUCKETS) + counts
     known = np.flatnonzero(counts)
@@ -181,7 +186,7 @@ def fit_word_vectors(
                 yield pa.RecordBatch.from_pydict({"at": [at], "change": [mean.tobytes()]})
 
         parts = "at long, change binary"
-        changes = texts.coalesce(tasks).mapInArrow(learn, parts).repartition(tasks, "at").mapInArrow(average, parts)
+        changes = even_shares(texts, tasks).mapInArrow(learn, parts).repartition(tasks, "at").mapInArrow(average, parts)
         for at, change in changes.collect():
             model[at : at + PART] += np.frombuffer(change, np.float32).reshape(-1, size + 1)
         shared.unpersist()

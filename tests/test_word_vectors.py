@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scalelab.functions.text import split_whitespace
 from scalelab.operators import word_vectors
-from scalelab.operators.word_vectors import fit_word_vectors, word_buckets
+from scalelab.operators.word_vectors import even_shares, fit_word_vectors, word_buckets
 
 
 def test_words_are_split_at_white_space_and_numbered_alike(spark):
@@ -33,6 +33,12 @@ def test_a_step_sums_the_slopes_of_repeated_words():
     assert np.allclose(table, np.hstack([word_vectors.RATE * total / np.sqrt(squares + 1e-12), squares]), atol=1e-3)
 
 
+def test_texts_of_uneven_files_are_dealt_evenly(spark):
+    uneven = spark.range(0, 900, 1, 1).union(spark.range(0, 100, 1, 7))
+    sizes = [row["count"] for row in even_shares(uneven, 4).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 300
+
+
 @pytest.mark.parametrize("tasks", [1, 4])
 def test_words_used_together_get_similar_vectors(spark, monkeypatch, tasks):
     monkeypatch.setattr(word_vectors, "TASK_WORDS", 10_000)
